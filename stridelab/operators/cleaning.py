@@ -34,8 +34,9 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     are computed with mergeable aggregates, so loader doubles collapse in the
     map-side partial aggregation before the shuffle.
     """
-    order_key = F.struct("received_at", "chunk_id")
-    kept = F.max_by(F.struct("chunk_id", "received_at", *MEASURES), order_key)
+    # Struct ordering is field by field, so the maximum is the latest
+    # received_at, then the largest chunk_id; rows tied on both are copies.
+    kept = F.max(F.struct("received_at", "chunk_id", *MEASURES))
     stats = []
     for c in MEASURES:
         stats += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
@@ -56,6 +57,62 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+# SQL (DuckDB dialect) over the table accel_samples stating the same results;
+# the tests compare the DataFrame functions with them.
+CURRENT_LINES_CTE = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY file_path, line_no
+                            ORDER BY received_at DESC, chunk_id DESC) AS rn,
+         count(*) OVER (PARTITION BY file_path, line_no) AS versions
+  FROM accel_samples
+), variants AS (
+  SELECT file_path, line_no,
+         count(DISTINCT struct_pack(t := time, x := ax, y := ay, z := az, a := atotal)) AS kinds
+  FROM accel_samples GROUP BY file_path, line_no
+), current AS (
+  SELECT r.file_path, r.line_no, r.chunk_id, r.received_at, r.time, r.ax, r.ay, r.az, r.atotal,
+         r.versions, v.kinds > 1 AS conflicting,
+         regexp_replace(regexp_extract(r.file_path, '[^/]*$'), '\\.[^.]*$', '') AS recording
+  FROM ranked r JOIN variants v USING (file_path, line_no)
+  WHERE r.rn = 1
+)
+"""
+
+DEDUPE_SAMPLES_SQL = CURRENT_LINES_CTE + """
+SELECT file_path, line_no, chunk_id, received_at, time, ax, ay, az, atotal, versions, conflicting
+FROM current
+"""
+
+DROP_INCOMPLETE_SQL = CURRENT_LINES_CTE + """
+SELECT recording, file_path, line_no, time, ax, ay, az
+FROM current
+WHERE ax IS NOT NULL AND NOT isnan(ax) AND ay IS NOT NULL AND NOT isnan(ay)
+  AND az IS NOT NULL AND NOT isnan(az)
+"""
+
+NUMBER_SAMPLES_SQL = CURRENT_LINES_CTE + """
+SELECT recording,
+       row_number() OVER (PARTITION BY recording ORDER BY file_path, line_no) AS sample_no,
+       file_path, line_no, time, ax, ay, az
+FROM current
+WHERE ax IS NOT NULL AND NOT isnan(ax) AND ay IS NOT NULL AND NOT isnan(ay)
+  AND az IS NOT NULL AND NOT isnan(az)
+"""
+
+TRIM_SAMPLES_SQL = "SELECT * FROM (" + NUMBER_SAMPLES_SQL + ") WHERE sample_no > 400 AND sample_no < 6400"
+
+QUARANTINE_INCOMPLETE_SQL = CURRENT_LINES_CTE + """
+SELECT recording, file_path, line_no,
+       list_filter([CASE WHEN ax IS NULL OR isnan(ax) THEN 'ax' END,
+                    CASE WHEN ay IS NULL OR isnan(ay) THEN 'ay' END,
+                    CASE WHEN az IS NULL OR isnan(az) THEN 'az' END], lambda x: x IS NOT NULL) AS missing,
+       (time IS NULL AND ax IS NULL AND ay IS NULL AND az IS NULL AND atotal IS NULL) AS all_empty
+FROM current
+WHERE ax IS NULL OR isnan(ax) OR ay IS NULL OR isnan(ay) OR az IS NULL OR isnan(az)
+"""
+
+
 def complete_condition(axes=AXES) -> Column:
     cond = F.lit(True)
     for a in axes:
