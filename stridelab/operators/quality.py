@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from stridelab.config import AXES, STANDARD_FIELDS
 from stridelab.functions.names import header_names, recording_name
 
-_STANDARD = F.array(*[F.lit(f) for f in STANDARD_FIELDS])
+
+
+def _standard():
+    """The usual field names as an array column."""
+    return F.array(*[F.lit(f) for f in STANDARD_FIELDS])
+
 _NEEDED = ("time", "ax", "ay", "az")
 
 
@@ -24,8 +29,8 @@ def header_check(files: DataFrame) -> DataFrame:
     for c in _NEEDED:
         has_all_needed = has_all_needed & F.array_contains(n, c)
     verdict = (F.when(n.isNull(), "missing")
-               .when(n == _STANDARD, "standard")
-               .when((F.size(n) == len(STANDARD_FIELDS)) & (F.array_sort(n) == F.array_sort(_STANDARD)),
+               .when(n == _standard(), "standard")
+               .when((F.size(n) == len(STANDARD_FIELDS)) & (F.array_sort(n) == F.array_sort(_standard())),
                      "reordered")
                .when(~has_all_needed, "incomplete")
                .otherwise("extra"))
@@ -36,7 +41,7 @@ def file_fields(files: DataFrame) -> DataFrame:
     """(file_path, names) with the header's field names; the usual order for
     a null header."""
     return files.select("file_path", F.coalesce(
-        F.when(F.col("header").isNotNull(), header_names("header")), _STANDARD).alias("names"))
+        F.when(F.col("header").isNotNull(), header_names("header")), _standard()).alias("names"))
 
 
 def scan_positional(current: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def scan_positional(current: DataFrame, files: DataFrame) -> DataFrame:
     """
     fields = file_fields(files)
     rows = current.join(fields, "file_path", "left")
-    names = F.coalesce(F.col("names"), _STANDARD)
+    names = F.coalesce(F.col("names"), _standard())
 
     def field(i: int):
         name = F.get(names, i)
