@@ -57,7 +57,7 @@ def _finite(c: str):
 
 
 def zero_phase_lowpass(signals: DataFrame, cutoffs: DataFrame, keys=("recording", "axis"),
-                       carry=(), params: GaitParams = DEFAULT) -> DataFrame:
+                       carry=(), params: GaitParams = DEFAULT, single_chunk: bool = False) -> DataFrame:
     """Forward-backward Butterworth low-pass of every signal.
 
     ``signals`` holds keys, ``axis``, ``pos`` (0 .. n-1 without gaps) and
@@ -69,7 +69,9 @@ def zero_phase_lowpass(signals: DataFrame, cutoffs: DataFrame, keys=("recording"
     ``params.overlap`` samples with each neighbour; each chunk is filtered
     alone and keeps only its own samples, so a task never holds more than
     chunk_size + 2 * overlap rows however long the recording is.  Signals
-    that fit in one chunk are filtered exactly.
+    that fit in one chunk are filtered exactly.  ``single_chunk`` declares
+    that no signal is longer than chunk_size (for example after the trim),
+    which lets each signal be filtered as one group.
     """
     keys = list(keys)
     carry = list(carry)
@@ -81,14 +83,19 @@ def zero_phase_lowpass(signals: DataFrame, cutoffs: DataFrame, keys=("recording"
     cut = F.broadcast(cutoffs.where(F.col("axis").isin(*params.axes))
                       .select("axis", "cutoff", "filter_order"))
     rows = signals.join(cut, "axis")
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.bool_and(_finite("value")).alias("_ok"))
-    rows = rows.join(stats, keys)
-    k = F.floor(F.col("pos") / F.lit(C)).cast("long")
-    prev_ = F.when((F.col("pos") - k * C < W) & (k > 0), k - 1)
-    next_ = F.when(((k + 1) * C - F.col("pos") <= W) & ((k + 1) * C < F.col("_n")), k + 1)
-    rows = rows.withColumn("_chunk", F.explode(F.filter(F.array(k, prev_, next_), lambda c: c.isNotNull())))
+    if single_chunk:
+        # Every signal fits one group: length and validity are seen whole
+        # inside the group, so no per-signal statistics pass is needed.
+        rows = rows.withColumn("_chunk", F.lit(0).cast("long"))
+    else:
+        stats = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.bool_and(_finite("value")).alias("_ok"))
+        rows = rows.join(stats, keys)
+        k = F.floor(F.col("pos") / F.lit(C)).cast("long")
+        prev_ = F.when((F.col("pos") - k * C < W) & (k > 0), k - 1)
+        next_ = F.when(((k + 1) * C - F.col("pos") <= W) & ((k + 1) * C < F.col("_n")), k + 1)
+        rows = rows.withColumn("_chunk", F.explode(F.filter(F.array(k, prev_, next_), lambda c: c.isNotNull())))
 
     fields = {f.name: f for f in rows.schema.fields}
     out_fields = [fields[c] for c in keys + ["pos"] + carry + ["value"]]
@@ -97,30 +104,39 @@ def zero_phase_lowpass(signals: DataFrame, cutoffs: DataFrame, keys=("recording"
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos", kind="stable")
-        chunk = int(pdf["_chunk"].iat[0])
-        n = int(pdf["_n"].iat[0])
         order = int(pdf["filter_order"].iat[0])
         cutoff = float(pdf["cutoff"].iat[0])
         pos = pdf["pos"].to_numpy()
-        own = (pos // C) == chunk
-        filtered = np.full(len(pdf), np.nan)
-        ok = bool(pdf["_ok"].iat[0]) and n > pad_length(order)
+        x = pdf["value"].to_numpy(dtype=np.float64)
+        if single_chunk:
+            chunk, n = 0, len(pdf)
+            own = np.ones(len(pdf), dtype=bool)
+            ok = bool(np.isfinite(x).all()) and n > pad_length(order)
+        else:
+            chunk = int(pdf["_chunk"].iat[0])
+            n = int(pdf["_n"].iat[0])
+            own = (pos // C) == chunk
+            ok = bool(pdf["_ok"].iat[0]) and n > pad_length(order)
+        result = pdf.loc[own, out_cols[:-1]].copy()
         if ok:
-            x = pdf["value"].to_numpy(dtype=np.float64)
             filtered = zero_phase(x, cutoff, order, pad_left=pos[0] == 0, pad_right=pos[-1] == n - 1)
-        result = pdf.loc[own, out_cols[:-1]].copy()
-        result["filtered"] = pd.array(filtered[own], dtype="Float64")
-        if not ok:
+            result["filtered"] = pd.array(filtered[own], dtype="Float64")
+        else:
             result["filtered"] = pd.array([None] * int(own.sum()), dtype="Float64")
         return result
 
     return rows.groupBy(*keys, "_chunk").applyInPandas(kernel, out_schema)
 
 
+def fits_one_chunk(params: GaitParams) -> bool:
+    """True when the trim bounds every signal to one filter chunk."""
+    return params.hi is not None and params.hi - (params.lo or 0) - 1 <= params.chunk_size
+
+
 def lowpass_filter(split: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT) -> DataFrame:
     """Filter every (recording, axis) signal of split_axes output."""
     out = zero_phase_lowpass(split.select("recording", "axis", "pos", "value"), cutoffs,
-                             params=params)
+                             params=params, single_chunk=fits_one_chunk(params))
     return out.select("recording", "axis", "pos", "value", "filtered")
 
 
@@ -159,10 +175,11 @@ def excerpt(current: DataFrame, start: int = 1000, stop: int = 1600, axis: str =
 
 
 def raw_vs_filtered(excerpt_rows: DataFrame, cutoffs: DataFrame, axis: str = "ax",
-                    start: int = 1000, params: GaitParams = DEFAULT) -> DataFrame:
+                    start: int = 1000, stop: int = 1600, params: GaitParams = DEFAULT) -> DataFrame:
     """Raw and filtered values of each excerpt, the excerpt filtered alone."""
     sig = excerpt_rows.select(
         "recording", F.lit(axis).alias("axis"),
         (F.col("idx") - F.lit(start)).alias("pos"), "idx", "time", "value")
-    out = zero_phase_lowpass(sig, cutoffs, carry=("idx", "time"), params=params.with_(axes=(axis,)))
+    out = zero_phase_lowpass(sig, cutoffs, carry=("idx", "time"), params=params.with_(axes=(axis,)),
+                             single_chunk=stop - start <= params.chunk_size)
     return out.select("recording", "axis", "idx", "time", "value", "filtered")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stridelab.config import DEFAULT, GaitParams
 from stridelab.operators import cleaning, cohorts, signals, significance
+from stridelab.sources.storage import checkpoint_root
 from stridelab.sources.tables import Tables
 
 
@@ -25,18 +26,35 @@ class GaitStudy:
 
     ``samples`` may be given to run on a subset or a transformed copy of
     the received lines (for example the lines received by some moment);
-    ``complete`` replaces the cleaned lines and ``trimmed`` the trimmed,
-    numbered samples (for example a table written earlier).
+    ``complete`` replaces the cleaned lines, ``trimmed`` the trimmed,
+    numbered samples and ``moments`` the per-signal moments (for example
+    tables written earlier).  With
+    ``materialise`` the cleaned lines and the per-signal moments, each read
+    by several branches, are checkpointed once when first used.
     """
 
     def __init__(self, tables: Tables, params: GaitParams = DEFAULT,
                  samples: DataFrame | None = None, complete: DataFrame | None = None,
-                 trimmed: DataFrame | None = None):
+                 trimmed: DataFrame | None = None, moments: DataFrame | None = None,
+                 materialise: bool = True):
         self.tables = tables
         self.params = params
         self._samples = samples
         self._complete = complete
         self._trimmed = trimmed
+        self._moments: dict[int, DataFrame] = {}
+        if moments is not None:
+            self._moments[params.segment_size] = moments
+        self.materialise = materialise
+
+    def _checkpointed(self, df: DataFrame) -> DataFrame:
+        """Write a stage read by several branches of a plan once to the
+        shared checkpoint folder; Catalyst prunes each branch differently,
+        so without this every branch would recompute the stage."""
+        if not self.materialise:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -54,7 +72,7 @@ class GaitStudy:
     def complete(self) -> DataFrame:
         if self._complete is not None:
             return self._complete
-        return cleaning.drop_incomplete(self.current)
+        return self._checkpointed(cleaning.drop_incomplete(self.current))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -89,12 +107,20 @@ class GaitStudy:
         return signals.segment_variance(self.segmented(size))
 
     def moments(self, size: int | None = None) -> DataFrame:
-        return signals.signal_moments(self.variances(size))
+        size = size or self.params.segment_size
+        if size not in self._moments:
+            self._moments[size] = self._checkpointed(signals.signal_moments(self.variances(size)))
+        return self._moments[size]
 
     @cached_property
     def recordings(self) -> DataFrame:
-        """Recordings with at least one sample inside the trim."""
-        return self.trimmed.select("recording").distinct()
+        """Recordings with at least one sample inside the trim.
+
+        Taken from the per-signal moments (every trimmed recording has a row
+        there), so the tests' plan shares one filtered subtree instead of
+        renumbering samples a second time for the cohorts.
+        """
+        return self.moments().select("recording").distinct()
 
     @cached_property
     def cohorts(self) -> DataFrame:
