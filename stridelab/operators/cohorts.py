@@ -70,3 +70,44 @@ def cohort_counts(cohorts: DataFrame, comparisons: DataFrame) -> DataFrame:
     cb = F.coalesce(F.col("b_recordings"), F.lit(0)).cast("long")
     return out.select("comparison", ca.alias("a_recordings"), cb.alias("b_recordings"),
                       F.least(ca, cb).alias("pairs"))
+
+
+# SQL (DuckDB dialect) stating the cohorts and pairs over the trimmed samples;
+# the tests compare the DataFrame functions with them.
+def _with_recordings(trimmed_sql: str) -> str:
+    return "WITH recs AS (SELECT DISTINCT recording FROM (" + trimmed_sql + "))\n"
+
+
+def recording_cohorts_sql(trimmed_sql: str) -> str:
+    return _with_recordings(trimmed_sql) + """
+SELECT r.recording, a.activity, s.side
+FROM recs r, (VALUES ('regular'), ('injury'), ('hand')) a(activity), (VALUES ('L'), ('R')) s(side)
+WHERE contains(r.recording, a.activity) AND contains(r.recording, s.side)
+"""
+
+
+def pair_recordings_sql(trimmed_sql: str) -> str:
+    return """
+WITH coh AS (""" + recording_cohorts_sql(trimmed_sql) + """),
+ranked AS (
+  SELECT recording, activity, side,
+         row_number() OVER (PARTITION BY activity, side ORDER BY recording) AS rk
+  FROM coh
+)
+SELECT c.comparison, a.rk AS pair_no, a.recording AS a_recording, b.recording AS b_recording
+FROM comparisons c
+JOIN ranked a ON a.activity = c.a_activity AND a.side = c.a_side
+JOIN ranked b ON b.activity = c.b_activity AND b.side = c.b_side AND b.rk = a.rk
+"""
+
+
+def cohort_counts_sql(trimmed_sql: str) -> str:
+    return """
+WITH coh AS (""" + recording_cohorts_sql(trimmed_sql) + """),
+sizes AS (SELECT activity, side, count(DISTINCT recording) AS n FROM coh GROUP BY 1, 2)
+SELECT c.comparison, coalesce(a.n, 0) AS a_recordings, coalesce(b.n, 0) AS b_recordings,
+       least(coalesce(a.n, 0), coalesce(b.n, 0)) AS pairs
+FROM comparisons c
+LEFT JOIN sizes a ON a.activity = c.a_activity AND a.side = c.a_side
+LEFT JOIN sizes b ON b.activity = c.b_activity AND b.side = c.b_side
+"""

@@ -305,3 +305,83 @@ def approx_distinct_files_per_day(samples: DataFrame, rsd: float = 0.01) -> Data
     day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     return samples.groupBy(day.alias("day")).agg(
         F.approx_count_distinct("file_path", rsd).cast("long").alias("files"))
+
+
+# SQL (DuckDB dialect) over the upload tables stating the same results; the
+# tests compare the DataFrame functions with them.
+_NAME_SQL = "regexp_replace(regexp_extract({p}, '[^/]*$'), '\\.[^.]*$', '')"
+
+FILE_RECONCILIATION_SQL = """
+WITH lines AS (
+  SELECT file_path, count(DISTINCT line_no) AS received, max(line_no) AS max_line,
+         count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS positive
+  FROM accel_samples GROUP BY file_path
+), listed AS (
+  SELECT file_path, line_count - 1 AS declared FROM recording_files
+)
+SELECT coalesce(l.file_path, s.file_path) AS file_path,
+       l.file_path IS NOT NULL AS listed,
+       s.file_path IS NOT NULL AS has_lines,
+       l.declared,
+       coalesce(s.received, 0) AS received,
+       s.max_line,
+       CASE WHEN greatest(l.declared, s.max_line) IS NULL THEN 0
+            ELSE greatest(greatest(l.declared, s.max_line) - coalesce(s.positive, 0), 0) END AS missing
+FROM listed l FULL OUTER JOIN lines s ON l.file_path = s.file_path
+"""
+
+CHUNK_COMPLETENESS_SQL = """
+WITH per_chunk AS (
+  SELECT chunk_id, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines
+  FROM accel_samples GROUP BY chunk_id
+)
+SELECT c.chunk_id, c.file_path, c.line_count,
+       coalesce(p.rows, 0) AS rows, coalesce(p.distinct_lines, 0) AS distinct_lines,
+       coalesce(p.rows, 0) - coalesce(p.distinct_lines, 0) AS doubled,
+       coalesce(p.distinct_lines, 0) < c.line_count AS truncated,
+       EXISTS (SELECT 1 FROM upload_chunks o
+               WHERE o.file_path = c.file_path AND o.first_line = c.first_line
+                 AND (o.received_at < c.received_at
+                      OR (o.received_at = c.received_at AND o.chunk_id < c.chunk_id))) AS resend
+FROM upload_chunks c LEFT JOIN per_chunk p USING (chunk_id)
+"""
+
+UPLOAD_LAG_SQL = """
+SELECT c.chunk_id, c.file_path, c.received_at, f.modified_at,
+       (epoch_us(c.received_at) - epoch_us(f.modified_at)) / 1e6 AS lag_seconds
+FROM upload_chunks c LEFT JOIN recording_files f USING (file_path)
+"""
+
+HEADER_CHECK_SQL = """
+WITH named AS (
+  SELECT file_path,
+         CASE WHEN header IS NULL THEN NULL ELSE
+           list_transform(string_split(header, ','),
+             lambda n: CASE WHEN regexp_replace(n, '^[ \\x{FEFF}]+|[ ]+$', '', 'g') = 'aT' THEN 'atotal'
+                       ELSE regexp_replace(n, '^[ \\x{FEFF}]+|[ ]+$', '', 'g') END)
+         END AS names
+  FROM recording_files
+)
+SELECT file_path, names,
+       CASE WHEN names IS NULL THEN 'missing'
+            WHEN names = ['time', 'ax', 'ay', 'az', 'atotal'] THEN 'standard'
+            WHEN len(names) = 5 AND list_sort(names) = list_sort(['time', 'ax', 'ay', 'az', 'atotal']) THEN 'reordered'
+            WHEN NOT (list_contains(names, 'time') AND list_contains(names, 'ax')
+                      AND list_contains(names, 'ay') AND list_contains(names, 'az')) THEN 'incomplete'
+            ELSE 'extra' END AS verdict
+FROM named
+"""
+
+SHARED_STEM_RECORDINGS_SQL = """
+WITH paths AS (
+  SELECT DISTINCT file_path FROM (SELECT file_path FROM accel_samples UNION ALL SELECT file_path FROM recording_files)
+), stems AS (
+  SELECT """ + _NAME_SQL.format(p="file_path") + """ AS recording, list_sort(list(file_path)) AS file_paths
+  FROM paths GROUP BY 1 HAVING count(*) >= 2
+), lines AS (
+  SELECT """ + _NAME_SQL.format(p="file_path") + """ AS recording, count(*) AS lines
+  FROM (SELECT DISTINCT file_path, line_no FROM accel_samples) GROUP BY 1
+)
+SELECT s.recording, s.file_paths, coalesce(l.lines, 0) AS lines
+FROM stems s LEFT JOIN lines l USING (recording)
+"""

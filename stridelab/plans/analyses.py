@@ -302,3 +302,11 @@ def axis_matrix(spark: SparkSession, tables_dir: str, axis: str = "ax") -> DataF
     rows = st.filtered.where(F.col("axis") == axis)
     wide = rows.groupBy("axis", "pos").pivot("recording").agg(F.first("filtered"))
     return wide
+
+
+# SQL (DuckDB dialect) stating recording_names; the tests compare with it.
+RECORDING_NAMES_SQL = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
+       regexp_replace(regexp_extract(file_path, '[^/]*$'), '\\.[^.]*$', '') AS recording
+FROM (SELECT file_path FROM accel_samples UNION SELECT file_path FROM recording_files)
+"""
