@@ -365,42 +365,49 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, watermark: s
 
 # -- resumable runs over chunks in arrival order ------------------------------------
 
-def chunk_runs(chunks: DataFrame, chunks_per_run: int) -> DataFrame:
-    """(chunk_id, run): chunks in (received_at, chunk_id) order cut into runs."""
-    order = Window.orderBy("received_at", "chunk_id")
-    return chunks.select("chunk_id", (F.floor((F.row_number().over(order) - 1) / F.lit(chunks_per_run)))
-                         .cast("long").alias("run"))
-
-
-def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int | None = None,
-                     chunks_per_run: int | None = None,
+def run_cuts(chunks: DataFrame, runs: int) -> list[int]:
+    """Arrival-time cut points (microseconds) splitting the chunks into about
+    ``runs`` runs of similar size, from a mergeable quantile sketch rather
+    than a global sort; the last cut is the latest arrival."""
+    qs = [i / runs for i in range(1, runs)]
+    row = chunks.agg(F.percentile_approx(F.unix_micros("received_at"), qs, 10000).alias("q"),
+                     F.max(F.unix_micros("received_at")).alias("last")).first()
+    if row["last"] is None:
+        return []
+    return sorted(set([int(v) for v in (row["q"] or [])] + [int(row["last"])]))
+
+
+def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int = 4,
+                     max_runs: int | None = None,
                      on_run: Callable[[LineStore, DataFrame, int], None] | None = None) -> LineStore:
     """Apply the received chunks run by run, in arrival order.
 
-    Committed chunks are recorded in ``root``/commits after each run; a
-    restarted job skips them, so no chunk is applied twice.  ``runs`` limits
-    how many runs this call makes (None: until every chunk is applied).
+    Run r takes the pending chunks received up to the r-th cut point.  The
+    run's chunk ids are written before it is applied and appended to
+    ``root``/commits after it; a restarted job skips committed chunks, so no
+    chunk is applied twice, and merging keeps the latest version of each
+    line whatever the order.  ``max_runs`` stops early (None: run to the
+    end).
     """
     tables = Tables(spark, tables_dir)
     store = LineStore(spark, root)
     commits_path = f"{root}/commits"
     chunks = tables.chunks
-    if chunks_per_run is None:
-        total = chunks.count()
-        chunks_per_run = max(1, -(-total // 4))
     done = 0
-    while runs is None or done < runs:
-        pending = chunks
+    for cut in run_cuts(chunks, runs):
+        if max_runs is not None and done >= max_runs:
+            break
+        pending = chunks.where(F.unix_micros("received_at") <= F.lit(cut))
         if path_exists(spark, commits_path):
-            pending = chunks.join(spark.read.parquet(commits_path), "chunk_id", "left_anti")
+            pending = pending.join(spark.read.parquet(commits_path), "chunk_id", "left_anti")
         # The run's chunk list is written once, so the run reads a fixed
         # set even if it is recomputed after a lost executor.
         run_path = f"{root}/_runs/{uuid.uuid4().hex}"
-        chunk_runs(pending, chunks_per_run).where(F.col("run") == 0).select("chunk_id").write.parquet(run_path)
+        pending.select("chunk_id").write.parquet(run_path)
         batch_chunks = spark.read.parquet(run_path)
         if batch_chunks.isEmpty():
             remove_own_folder(spark, run_path)
-            break
+            continue
         lines = tables.samples.join(batch_chunks, "chunk_id", "left_semi")
         touched = store.apply(lines)
         if on_run is not None:

@@ -135,3 +135,16 @@ def test_incremental_ingest_and_report(spark, split_dir):
     report = streams.incremental_report(spark, whole)
     assert_same_rows(spark_rows(report), spark_rows(analyses.pvalue_report(spark, whole)), ["pair_no"],
                      rel=1e-9, abs_=1e-12)
+
+
+def test_incremental_resume_after_stop(spark, split_dir, scratch_dir):
+    """Stop after two runs, resume: the same table as one uninterrupted pass."""
+    whole = f"{split_dir}/whole"
+    root = f"{scratch_dir}/resume"
+    streams.incremental_runs(spark, whole, root, runs=5, max_runs=2)
+    store = streams.incremental_runs(spark, whole, root, runs=5)
+    committed = spark.read.parquet(f"{root}/commits")
+    assert committed.count() == committed.distinct().count() == spark.read.parquet(
+        f"{whole}/upload_chunks.parquet").count()
+    assert_same_rows(spark_rows(store.samples()), spark_rows(analyses.numbered_samples(spark, whole)),
+                     ["recording", "sample_no"])
