@@ -133,6 +133,51 @@ def fits_one_chunk(params: GaitParams) -> bool:
     return params.hi is not None and params.hi - (params.lo or 0) - 1 <= params.chunk_size
 
 
+FILTERED_SCHEMA = T.StructType([
+    T.StructField("recording", T.StringType()),
+    T.StructField("axis", T.StringType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("filtered", T.DoubleType()),
+])
+
+
+def lowpass_recordings(trimmed: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT) -> DataFrame:
+    """Filter every axis of every trimmed recording, one group per recording.
+
+    For trims that bound each signal to one chunk this is the same result as
+    split_axes followed by lowpass_filter, with a third of the rows shuffled
+    and a third of the groups: the samples travel wide (ax, ay, az per row)
+    and the kernel emits one long row per axis.  The cutoff table is a fixed
+    per-axis setting (one row per axis), read once into the task closure.
+    """
+    if not fits_one_chunk(params):
+        return lowpass_filter(split_axes(trimmed, params.lo, params.axes), cutoffs, params)
+    axes = list(params.axes)
+    settings = {r["axis"]: (float(r["cutoff"]), int(r["filter_order"]))
+                for r in cutoffs.where(F.col("axis").isin(*axes)).collect()}
+    axes = [a for a in axes if a in settings]
+    base = 0 if params.lo is None else params.lo
+    wide = trimmed.select("recording", (F.col("sample_no") - F.lit(base + 1)).cast("long").alias("pos"), *axes)
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="stable")
+        n = len(pdf)
+        parts = []
+        for a in axes:
+            cutoff, order = settings[a]
+            x = pdf[a].to_numpy(dtype=np.float64)
+            if n > pad_length(order) and np.isfinite(x).all():
+                filtered = pd.array(zero_phase(x, cutoff, order), dtype="Float64")
+            else:
+                filtered = pd.array([None] * n, dtype="Float64")
+            parts.append(pd.DataFrame({"recording": pdf["recording"].to_numpy(), "axis": a,
+                                       "pos": pdf["pos"].to_numpy(), "value": x, "filtered": filtered}))
+        return pd.concat(parts, ignore_index=True)
+
+    return wide.groupBy("recording").applyInPandas(kernel, FILTERED_SCHEMA)
+
+
 def lowpass_filter(split: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT) -> DataFrame:
     """Filter every (recording, axis) signal of split_axes output."""
     out = zero_phase_lowpass(split.select("recording", "axis", "pos", "value"), cutoffs,

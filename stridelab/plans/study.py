@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stridelab.config import DEFAULT, GaitParams
 from stridelab.operators import cleaning, cohorts, signals, significance
-from stridelab.sources.storage import checkpoint_root
+from stridelab.sources.storage import materialise
 from stridelab.sources.tables import Tables
 
 
@@ -47,14 +47,13 @@ class GaitStudy:
             self._moments[params.segment_size] = moments
         self.materialise = materialise
 
-    def _checkpointed(self, df: DataFrame) -> DataFrame:
+    def _checkpointed(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage read by several branches of a plan once to the
         shared checkpoint folder; Catalyst prunes each branch differently,
         so without this every branch would recompute the stage."""
         if not self.materialise:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return materialise(df, name)
 
     @property
     def spark(self) -> SparkSession:
@@ -72,7 +71,7 @@ class GaitStudy:
     def complete(self) -> DataFrame:
         if self._complete is not None:
             return self._complete
-        return self._checkpointed(cleaning.drop_incomplete(self.current))
+        return self._checkpointed(cleaning.drop_incomplete(self.current), "complete")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -98,7 +97,7 @@ class GaitStudy:
 
     @cached_property
     def filtered(self) -> DataFrame:
-        return signals.lowpass_filter(self.split, self.tables.cutoffs, self.params)
+        return signals.lowpass_recordings(self.trimmed, self.tables.cutoffs, self.params)
 
     def segmented(self, size: int | None = None) -> DataFrame:
         return signals.segment_samples(self.filtered, size or self.params.segment_size)
@@ -109,7 +108,7 @@ class GaitStudy:
     def moments(self, size: int | None = None) -> DataFrame:
         size = size or self.params.segment_size
         if size not in self._moments:
-            self._moments[size] = self._checkpointed(signals.signal_moments(self.variances(size)))
+            self._moments[size] = self._checkpointed(signals.signal_moments(self.variances(size)), "moments")
         return self._moments[size]
 
     @cached_property

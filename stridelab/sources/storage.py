@@ -34,6 +34,19 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stridelab/{name}"
 
 
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder under the shared
+    checkpoint folder and return it read back.
+
+    Used for stages that several branches of a plan read: the stage is
+    computed once, the lineage is cut, and a lost executor recomputes only
+    from the written table.
+    """
+    path = f"{job_dir(df.sparkSession, 'stages')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing an earlier version, and
     return the table read back (which also cuts the lineage)."""
