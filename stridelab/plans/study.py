@@ -29,7 +29,7 @@ class GaitStudy:
     ``complete`` replaces the cleaned lines, ``trimmed`` the trimmed,
     numbered samples and ``moments`` the per-signal moments (for example
     tables written earlier).  With
-    ``materialise`` the cleaned lines and the per-signal moments, each read
+    ``materialise`` the cleaned lines and the segment variances, each read
     by several branches, are checkpointed once when first used.
     """
 
@@ -42,6 +42,7 @@ class GaitStudy:
         self._samples = samples
         self._complete = complete
         self._trimmed = trimmed
+        self._variances: dict[int, DataFrame] = {}
         self._moments: dict[int, DataFrame] = {}
         if moments is not None:
             self._moments[params.segment_size] = moments
@@ -103,12 +104,19 @@ class GaitStudy:
         return signals.segment_samples(self.filtered, size or self.params.segment_size)
 
     def variances(self, size: int | None = None) -> DataFrame:
-        return signals.segment_variance(self.segmented(size))
+        """Segment variances, written once: the per-pair tests, the cohort
+        list and the pooled cohort tests all read them, and the trim bounds
+        them to a few hundred rows per recording."""
+        size = size or self.params.segment_size
+        if size not in self._variances:
+            self._variances[size] = self._checkpointed(
+                signals.segment_variance(self.segmented(size)), "variances")
+        return self._variances[size]
 
     def moments(self, size: int | None = None) -> DataFrame:
         size = size or self.params.segment_size
         if size not in self._moments:
-            self._moments[size] = self._checkpointed(signals.signal_moments(self.variances(size)), "moments")
+            self._moments[size] = signals.signal_moments(self.variances(size))
         return self._moments[size]
 
     @cached_property
