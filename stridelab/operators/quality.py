@@ -4,11 +4,12 @@ chunks, clocks, duplicate uploads and per-recording summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.config import AXES, STANDARD_FIELDS
 from stridelab.functions.names import header_names, recording_name
+from stridelab.sources.storage import materialise
 
 
 
@@ -161,18 +162,84 @@ def clock_steps(numbered: DataFrame) -> DataFrame:
     return steps.withColumn("step", F.col("time_after") - F.col("time_before"))
 
 
+def _sortable_bits(c: Column) -> Column:
+    """A bigint whose signed order is the order of the double ``c``: the IEEE
+    bits, with every bit but the sign flipped for negative values (NaN is
+    canonical and sorts last, as in Spark)."""
+    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
+                           c).cast("long")
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit(0x7FFFFFFFFFFFFFFF))).otherwise(bits)
+
+
+# Keys with at most this many distinct values take the median from one
+# running sum over their values; wider keys go through the radix select.
+DIRECT_MEDIAN_VALUES = 1 << 16
+
+
+def lower_median(counts: DataFrame, key: str, value: str, weight: str,
+                 direct_limit: int = DIRECT_MEDIAN_VALUES) -> DataFrame:
+    """Exact lower median of ``value`` per ``key``, from rows holding each
+    distinct value with its count ``weight``.  Returns key, the median and
+    the total weight.
+
+    Keys with few distinct values (the usual case) get a running sum over
+    their sorted values.  A key with more (say a long recording with a
+    jittery clock) goes through a radix select, so no task ever orders the
+    distinct values of a whole key.
+    """
+    cand = materialise(counts.select(key, value, weight, _sortable_bits(F.col(value)).alias("_bits")),
+                       "median-candidates")
+    wide = (cand.groupBy(key).agg(F.count(F.lit(1)).alias("_distinct"))
+            .where(F.col("_distinct") > direct_limit).select(key))
+    if wide.isEmpty():
+        return _median_by_running_sum(cand, key, value, weight)
+    wide = materialise(wide, "median-wide-keys")
+    return (_median_by_running_sum(cand.join(wide, key, "left_anti"), key, value, weight)
+            .unionByName(_median_by_radix(cand.join(wide, key, "left_semi"), key, value, weight)))
+
+
+def _median_by_running_sum(cand: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy("_bits").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (cand.withColumn("_cum", F.sum(weight).over(w))
+              .withColumn("_total", F.sum(weight).over(Window.partitionBy(key))))
+    target = F.ceil(F.col("_total") / F.lit(2.0))
+    return (ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col(weight) < target))
+            .select(key, value, F.col("_total").alias(weight)))
+
+
+def _median_by_radix(cand: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Radix select over the value's 64 sortable bits, 16 bits per round:
+    each round counts the candidates per (key, prefix), finds the prefix
+    holding the wanted rank with a running sum over at most 65,536 prefixes
+    per key, and narrows the candidates to it.  Each round's choice (one row
+    per key) is written, so every round reads only written tables."""
+    want = cand.groupBy(key).agg(F.sum(weight).alias("_total"))
+    want = want.select(key, "_total", F.lit(0).cast("long").alias("_prefix"),
+                       F.ceil(F.col("_total") / F.lit(2.0)).cast("long").alias("_rank"))
+    w = Window.partitionBy(key).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = (64, 48, 32, 16, 0)
+    for above, shift in zip(shifts, shifts[1:]):
+        # Values under the prefix chosen so far (every value in the first round).
+        under = F.lit(True) if above == 64 else \
+            F.shiftright("_bits", above) == F.col("_prefix")
+        buckets = (cand.join(want, key).where(under)
+                   .groupBy(key, F.shiftright("_bits", shift).alias("_prefix"))
+                   .agg(F.sum(weight).alias("_c"), F.first("_total").alias("_total"),
+                        F.first("_rank").alias("_rank"))
+                   .withColumn("_cum", F.sum("_c").over(w)))
+        chosen = buckets.where((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank")))
+        want = materialise(chosen.select(key, "_total", "_prefix",
+                                         (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank")),
+                           "median-choice")
+    med = cand.join(want, key).where(F.col("_bits") == F.col("_prefix"))
+    return med.select(key, value, F.col("_total").alias(weight))
+
+
 def median_steps(steps: DataFrame) -> DataFrame:
     """Lower median step per recording, from the counts of each distinct
-    step value, so memory grows with distinct steps, not samples."""
-    counts = steps.groupBy("recording", "step").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("recording").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("recording")
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(w))
-              .withColumn("steps", F.sum("_c").over(total)))
-    target = F.ceil(F.col("steps") / F.lit(2.0))
-    return (ranked.where(F.col("_cum") >= target)
-            .groupBy("recording").agg(F.min("step").alias("median_step"),
-                                      F.first("steps").alias("steps")))
+    step value (merged map-side before the shuffle)."""
+    counts = steps.groupBy("recording", "step").agg(F.count(F.lit(1)).alias("steps"))
+    return lower_median(counts, "recording", "step", "steps").withColumnRenamed("step", "median_step")
 
 
 def sampling_rate_check(numbered: DataFrame, files: DataFrame) -> DataFrame:
