@@ -452,3 +452,70 @@ WITH paths AS (
 SELECT s.recording, s.file_paths, coalesce(l.lines, 0) AS lines
 FROM stems s LEFT JOIN lines l USING (recording)
 """
+
+
+def signal_summary_sql(complete_sql: str) -> str:
+    """SQL of signal_summary over the statement of the complete lines."""
+    return """
+WITH complete AS (""" + complete_sql + """),
+long AS (
+  SELECT recording, 'ax' AS axis, ax AS value FROM complete
+  UNION ALL SELECT recording, 'ay', ay FROM complete
+  UNION ALL SELECT recording, 'az', az FROM complete
+), stats AS (
+  SELECT recording, axis, count(*) AS n, min(value) AS min_value, max(value) AS max_value,
+         avg(value) AS mean, stddev_samp(value) AS stddev
+  FROM long GROUP BY recording, axis
+)
+SELECT s.recording, s.axis, s.n, s.min_value, s.max_value, s.mean, s.stddev,
+       count(*) FILTER (WHERE l.value = s.min_value) AS at_min,
+       count(*) FILTER (WHERE l.value = s.max_value) AS at_max
+FROM stats s JOIN long l ON l.recording = s.recording AND l.axis = s.axis
+GROUP BY s.recording, s.axis, s.n, s.min_value, s.max_value, s.mean, s.stddev
+"""
+
+
+def _steps_sql(numbered_sql: str) -> str:
+    return """
+WITH numbered AS (""" + numbered_sql + """),
+steps AS (
+  SELECT a.recording, a.sample_no, b.time AS time_before, a.time AS time_after, a.time - b.time AS step
+  FROM numbered a JOIN numbered b ON a.recording = b.recording AND a.sample_no = b.sample_no + 1
+  WHERE a.time IS NOT NULL AND b.time IS NOT NULL
+), med AS (
+  SELECT recording, step AS median_step, steps FROM (
+    SELECT recording, step,
+           row_number() OVER (PARTITION BY recording ORDER BY step) AS rn,
+           count(*) OVER (PARTITION BY recording) AS steps
+    FROM steps)
+  WHERE rn = CAST(ceil(steps / 2.0) AS BIGINT)
+)
+"""
+
+
+def sampling_rate_check_sql(numbered_sql: str) -> str:
+    """SQL of sampling_rate_check over the statement of the numbered samples."""
+    return _steps_sql(numbered_sql) + """,
+declared AS (
+  SELECT """ + _NAME_SQL.format(p="file_path") + """ AS recording,
+         list_sort(list_distinct(list(sample_rate_hz))) AS declared_hz
+  FROM recording_files
+  WHERE sample_rate_hz IS NOT NULL AND NOT isnan(sample_rate_hz)
+  GROUP BY 1
+)
+SELECT r.recording, coalesce(m.steps, 0) AS steps, m.median_step,
+       CASE WHEN m.median_step > 0 THEN round(1.0 / m.median_step, 1) END AS measured_hz,
+       coalesce(d.declared_hz, []::DOUBLE[]) AS declared_hz
+FROM (SELECT DISTINCT recording FROM numbered) r
+LEFT JOIN med m ON m.recording = r.recording
+LEFT JOIN declared d ON d.recording = r.recording
+"""
+
+
+def time_gaps_sql(numbered_sql: str, jump: float = 1.5) -> str:
+    """SQL of time_gaps over the statement of the numbered samples."""
+    return _steps_sql(numbered_sql) + f"""
+SELECT s.recording, s.sample_no, s.time_before, s.time_after, s.step AS gap
+FROM steps s JOIN med m ON m.recording = s.recording
+WHERE s.step > {jump} * m.median_step OR s.step <= 0
+"""

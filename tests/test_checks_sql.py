@@ -21,6 +21,9 @@ CASES = [
      ["recording", "activity", "side"]),
     (analyses.name_order_pairs, cohorts.pair_recordings_sql(cleaning.TRIM_SAMPLES_SQL), ["comparison", "pair_no"]),
     (analyses.cohort_sizes, cohorts.cohort_counts_sql(cleaning.TRIM_SAMPLES_SQL), ["comparison"]),
+    (checks.signal_summary, quality.signal_summary_sql(cleaning.DROP_INCOMPLETE_SQL), ["recording", "axis"]),
+    (checks.sampling_rate_check, quality.sampling_rate_check_sql(cleaning.NUMBER_SAMPLES_SQL), ["recording"]),
+    (checks.time_gaps, quality.time_gaps_sql(cleaning.NUMBER_SAMPLES_SQL), ["recording", "sample_no"]),
 ]
 
 
