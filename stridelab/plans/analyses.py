@@ -310,3 +310,19 @@ SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
        regexp_replace(regexp_extract(file_path, '[^/]*$'), '\\.[^.]*$', '') AS recording
 FROM (SELECT file_path FROM accel_samples UNION SELECT file_path FROM recording_files)
 """
+
+# The raw excerpt: current lines numbered from 0 per recording in file order,
+# rows 1000 <= idx < 1600 of the ax axis.
+EXCERPT_SQL = cleaning.CURRENT_LINES_CTE + """
+SELECT recording, idx, time, ax AS value
+FROM (SELECT recording, time, ax,
+             row_number() OVER (PARTITION BY recording ORDER BY file_path, line_no) - 1 AS idx
+      FROM current)
+WHERE idx >= 1000 AND idx < 1600
+"""
+
+# One row per trimmed sample and axis, positions from 0 at the first kept
+# sample (sample_no 401).
+AXIS_SIGNALS_SQL = "WITH trimmed AS (" + cleaning.TRIM_SAMPLES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT recording, '{a}' AS axis, sample_no - 401 AS pos, time, {a} AS value FROM trimmed"
+    for a in ("ax", "ay", "az"))

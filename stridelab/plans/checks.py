@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelab.operators import cleaning, quality
+from stridelab.operators import cleaning, cohorts, quality
 from stridelab.plans.study import GaitStudy
 from stridelab.sources.tables import Tables
 
@@ -89,3 +89,42 @@ def approx_axis_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_files_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_distinct_files_per_day(Tables(spark, tables_dir).samples)
+
+
+# Per recording: files and lines after version merging, complete and kept
+# (trimmed) lines, segments of 150, cohort labels and the earliest start.
+RECORDING_CATALOG_SQL = cleaning.CURRENT_LINES_CTE + """,
+complete AS (
+  SELECT * FROM current
+  WHERE ax IS NOT NULL AND NOT isnan(ax) AND ay IS NOT NULL AND NOT isnan(ay)
+    AND az IS NOT NULL AND NOT isnan(az)
+), kept AS (
+  SELECT recording, count(*) AS kept FROM (
+    SELECT recording, row_number() OVER (PARTITION BY recording ORDER BY file_path, line_no) AS sample_no
+    FROM complete)
+  WHERE sample_no > 400 AND sample_no < 6400
+  GROUP BY recording
+), coh AS (""" + cohorts.recording_cohorts_sql(cleaning.TRIM_SAMPLES_SQL) + """),
+labels AS (
+  SELECT recording, list_sort(list_distinct(list(activity))) AS activities,
+         list_sort(list_distinct(list(side))) AS sides
+  FROM coh GROUP BY recording
+), starts AS (
+  SELECT regexp_replace(regexp_extract(file_path, '[^/]*$'), '\\.[^.]*$', '') AS recording,
+         min(started_at) AS started_at
+  FROM recording_files GROUP BY 1
+), lines AS (
+  SELECT recording, count(DISTINCT file_path) AS files, count(*) AS lines FROM current GROUP BY recording
+), comp AS (
+  SELECT recording, count(*) AS complete FROM complete GROUP BY recording
+)
+SELECT l.recording, l.files, l.lines, coalesce(c.complete, 0) AS complete, coalesce(k.kept, 0) AS kept,
+       CAST(ceil(coalesce(k.kept, 0) / 150.0) AS BIGINT) AS segments,
+       coalesce(lb.activities, []::VARCHAR[]) AS activities, coalesce(lb.sides, []::VARCHAR[]) AS sides,
+       s.started_at
+FROM lines l
+LEFT JOIN comp c ON c.recording = l.recording
+LEFT JOIN kept k ON k.recording = l.recording
+LEFT JOIN labels lb ON lb.recording = l.recording
+LEFT JOIN starts s ON s.recording = l.recording
+"""

@@ -24,6 +24,9 @@ CASES = [
     (checks.signal_summary, quality.signal_summary_sql(cleaning.DROP_INCOMPLETE_SQL), ["recording", "axis"]),
     (checks.sampling_rate_check, quality.sampling_rate_check_sql(cleaning.NUMBER_SAMPLES_SQL), ["recording"]),
     (checks.time_gaps, quality.time_gaps_sql(cleaning.NUMBER_SAMPLES_SQL), ["recording", "sample_no"]),
+    (analyses.excerpt_rows, analyses.EXCERPT_SQL, ["recording", "idx"]),
+    (analyses.axis_signals, analyses.AXIS_SIGNALS_SQL, ["recording", "axis", "pos"]),
+    (checks.recording_catalog, checks.RECORDING_CATALOG_SQL, ["recording"]),
 ]
 
 
