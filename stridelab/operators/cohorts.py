@@ -111,3 +111,65 @@ FROM comparisons c
 LEFT JOIN sizes a ON a.activity = c.a_activity AND a.side = c.a_side
 LEFT JOIN sizes b ON b.activity = c.b_activity AND b.side = c.b_side
 """
+
+
+def activity_labels_sql(trimmed_sql: str) -> str:
+    return _with_recordings(trimmed_sql) + """
+SELECT r.recording, a.activity
+FROM recs r, (VALUES ('regular'), ('injury'), ('hand')) a(activity)
+WHERE contains(r.recording, a.activity)
+"""
+
+
+def side_labels_sql(trimmed_sql: str) -> str:
+    return _with_recordings(trimmed_sql) + """
+SELECT r.recording, s.side
+FROM recs r, (VALUES ('L'), ('R')) s(side)
+WHERE contains(r.recording, s.side)
+"""
+
+
+_NAME = "regexp_replace(regexp_extract({p}, '[^/]*$'), '\\.[^.]*$', '')"
+
+
+def pairing_diff_sql(trimmed_sql: str) -> str:
+    """The study team's pairs beside the name-order pairs of the same
+    comparison and pair number."""
+    return """
+WITH byname AS (""" + pair_recordings_sql(trimmed_sql) + """),
+team AS (
+  SELECT pair_id, comparison, pair_no,
+         """ + _NAME.format(p="a_file_path") + """ AS team_a,
+         """ + _NAME.format(p="b_file_path") + """ AS team_b
+  FROM recording_pairs
+)
+SELECT t.pair_id, t.comparison, t.pair_no, t.team_a, t.team_b,
+       n.a_recording AS name_a, n.b_recording AS name_b,
+       coalesce(t.team_a = n.a_recording AND t.team_b = n.b_recording, false) AS same_pair
+FROM team t LEFT JOIN byname n ON n.comparison = t.comparison AND n.pair_no = t.pair_no
+"""
+
+
+def validate_given_pairs_sql(trimmed_sql: str) -> str:
+    """Checks of the study team's pairs: known comparison, files present,
+    distinct files and cohort membership of both sides."""
+    return """
+WITH coh AS (""" + recording_cohorts_sql(trimmed_sql) + """),
+paths AS (SELECT file_path FROM recording_files UNION SELECT file_path FROM accel_samples),
+checked AS (
+  SELECT p.pair_id,
+         c.comparison IS NOT NULL AS known_comparison,
+         p.a_file_path IS NOT NULL AND p.a_file_path IN (SELECT file_path FROM paths) AS a_found,
+         p.b_file_path IS NOT NULL AND p.b_file_path IN (SELECT file_path FROM paths) AS b_found,
+         coalesce(p.a_file_path = p.b_file_path, false) AS same_file,
+         coalesce(EXISTS (SELECT 1 FROM coh k
+                          WHERE k.recording = """ + _NAME.format(p="p.a_file_path") + """
+                            AND k.activity = c.a_activity AND k.side = c.a_side), false) AS a_in_cohort,
+         coalesce(EXISTS (SELECT 1 FROM coh k
+                          WHERE k.recording = """ + _NAME.format(p="p.b_file_path") + """
+                            AND k.activity = c.b_activity AND k.side = c.b_side), false) AS b_in_cohort
+  FROM recording_pairs p LEFT JOIN comparisons c ON c.comparison = p.comparison
+)
+SELECT *, known_comparison AND a_found AND b_found AND NOT same_file AND a_in_cohort AND b_in_cohort AS valid
+FROM checked
+"""

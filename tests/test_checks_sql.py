@@ -27,6 +27,10 @@ CASES = [
     (analyses.excerpt_rows, analyses.EXCERPT_SQL, ["recording", "idx"]),
     (analyses.axis_signals, analyses.AXIS_SIGNALS_SQL, ["recording", "axis", "pos"]),
     (checks.recording_catalog, checks.RECORDING_CATALOG_SQL, ["recording"]),
+    (analyses.activity_labels, cohorts.activity_labels_sql(cleaning.TRIM_SAMPLES_SQL), ["recording", "activity"]),
+    (analyses.side_labels, cohorts.side_labels_sql(cleaning.TRIM_SAMPLES_SQL), ["recording", "side"]),
+    (analyses.pairing_diff, cohorts.pairing_diff_sql(cleaning.TRIM_SAMPLES_SQL), ["pair_id"]),
+    (analyses.validate_given_pairs, cohorts.validate_given_pairs_sql(cleaning.TRIM_SAMPLES_SQL), ["pair_id"]),
 ]
 
 
