@@ -448,3 +448,20 @@ def incremental_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     if moments is None:
         return significance.pvalue_report(spark.createDataFrame([], significance_schema()).drop("batch_id"))
     return report_from_moments(moments, tables.comparisons)[1]
+
+
+# SQL (DuckDB dialect) stating the final results of the per-file progress
+# and hourly arrival streams over the whole table; the tests compare the
+# streams with them.
+FILE_PROGRESS_SQL = """
+SELECT file_path, count(*) AS rows, count(DISTINCT line_no) AS lines, max(line_no) AS max_line,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM accel_samples GROUP BY file_path
+"""
+
+ARRIVAL_COUNTS_SQL = """
+SELECT date_trunc('hour', received_at) AS window_start,
+       date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows, count(DISTINCT chunk_id) AS chunks, count(DISTINCT file_path) AS files
+FROM accel_samples GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from stridelab.operators import cleaning, cohorts, quality
 from stridelab.plans import analyses, checks
+from stridelab.streaming import jobs as streams
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 TABLE_SETS = ["odd", "sf0.01"]
@@ -31,6 +32,8 @@ CASES = [
     (analyses.side_labels, cohorts.side_labels_sql(cleaning.TRIM_SAMPLES_SQL), ["recording", "side"]),
     (analyses.pairing_diff, cohorts.pairing_diff_sql(cleaning.TRIM_SAMPLES_SQL), ["pair_id"]),
     (analyses.validate_given_pairs, cohorts.validate_given_pairs_sql(cleaning.TRIM_SAMPLES_SQL), ["pair_id"]),
+    (streams.stream_file_progress, streams.FILE_PROGRESS_SQL, ["file_path"]),
+    (streams.stream_arrival_counts, streams.ARRIVAL_COUNTS_SQL, ["window_start"]),
 ]
 
 
