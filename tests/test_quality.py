@@ -28,6 +28,8 @@ def _same(a: float, b: float) -> bool:
 @pytest.mark.parametrize("direct_limit", [quality.DIRECT_MEDIAN_VALUES, 2])
 def test_lower_median_matches_sorting(spark, direct_limit):
     rnd = random.Random(7)
+    # Made-up values for the test, including the orderings that trip up
+    # bit-level comparisons: signs, zeros, subnormals, infinities and NaN.
     groups = {
         "even": [3.0, 1.0, 2.0, 4.0],
         "odd": [5.0, -1.0, 2.5],
