@@ -34,6 +34,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stridelab/{name}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Name of a new folder under the shared checkpoint folder."""
+    return f"{job_dir(spark, name)}-{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    jvm, conf = _hadoop(spark)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).delete(folder, True)
+
+
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet into a fresh folder under the shared
     checkpoint folder and return it read back.
