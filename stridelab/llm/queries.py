@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm import (boilerplate, contamination, language, packing, records, sharding, simhash)
+from stridelab.llm import (boilerplate, contamination, language, packing, private_data, records, sharding, simhash, vectors)
 from stridelab.llm.frames import checkpointed
 from stridelab.sources.storage import remove_folder, scratch_folder
 
@@ -74,3 +74,25 @@ def leaked_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in all documents."""
     return contamination.benchmark_passages(_table(spark, tables_dir, "documents"),
                                             _table(spark, tables_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between all vectors of equal label, from cosine 0.98."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"), 0.98)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = private_data.private_spans(docs, private_data.learn_field(docs))
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    place = F.create_map(*[F.lit(x) for i, k in enumerate(private_data.KINDS) for x in (k, i)])
+    every = F.transform(F.array_sort(F.transform(
+        F.concat("exact", "added"), lambda s: F.struct(s["start"].alias("start"), place[s["kind"]].alias("place"),
+                                                       s["end"].alias("end"), s["kind"].alias("kind")))),
+        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    counts = [F.expr(f"cast(size(filter(exact, s -> s.kind = '{k}')) as long)").alias(f"n_{k}")
+              for k in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("exact")), 256).alias("base_sha256"),
+                        joined(every).alias("spans"))
