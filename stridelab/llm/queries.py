@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm import (boilerplate, contamination, language, packing, private_data, records, sharding, simhash, vectors)
+from stridelab.llm import (boilerplate, contamination, language, packing, private_data, records, repeats, sharding, simhash,
+                           vectors)
 from stridelab.llm.frames import checkpointed
 from stridelab.sources.storage import remove_folder, scratch_folder
 
@@ -96,3 +97,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for k in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("exact")), 256).alias("base_sha256"),
                         joined(every).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the bytes of earlier strings of 100 bytes."""
+    found = repeats.repeated_spans(_table(spark, tables_dir, "documents"), 100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2(repeats.without_spans(F.col("bytes"), F.col("spans")), 256).alias("kept_sha256"))
