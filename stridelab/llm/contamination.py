@@ -12,19 +12,25 @@ from stridelab.llm.frames import checkpointed, small_side
 RADIUS = 22
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it appears."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _shingles(text: Column, words: int) -> Column:
     """Hashes of all runs of ``words`` words: letters and digits, any case."""
     tokens = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(tokens, lambda x, i: F.when(
-        i + words <= F.size(tokens), F.xxhash64(*[F.get(tokens, i + k) for k in range(words)])))
+    hashes = _once(tokens, lambda w: F.transform(w, lambda x, i: F.when(
+        i + words <= F.size(w), F.xxhash64(x, *[F.get(w, i + k) for k in range(1, words)]))))
+    return F.filter(hashes, lambda h: h.isNotNull())
 
 
 def _fingerprint(hashes: Column) -> Column:
     """SimHash: the bits set in over half the hashes."""
     ones = F.aggregate(hashes, F.array_repeat(F.lit(0), 64), lambda total, h: F.transform(
         total, lambda n, bit: n + F.getbit(h, bit).cast("int")))
-    return F.aggregate(ones, F.lit(0).cast("long"), lambda total, n: F.shiftleft(total, 1).bitwiseOR(
-        F.when(2 * n > F.size(hashes), 1).otherwise(0).cast("long")))
+    return _once(F.size(hashes), lambda size: F.aggregate(ones, F.lit(0).cast("long"), lambda total, n: F.shiftleft(
+        total, 1).bitwiseOR(F.when(2 * n > size, 1).otherwise(0).cast("long"))))
 
 
 def _block_masks(blocks: int) -> Column:
@@ -52,13 +58,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     of fewer than ``words`` words, match nothing; a repeated item or document
     is reported once.
     """
-    known = lambda text: F.filter(_shingles(text, words), lambda h: h.isNotNull())
-    items = checkpointed(benchmark.select(F.col("item_id").alias("item"), known(F.col("text")).alias("wanted"))
+    items = checkpointed(benchmark.select(F.col("item_id").alias("item"), _shingles(F.col("text"), words).alias("wanted"))
                          .where(F.size("wanted") > 0)
                          .select("item", "wanted", F.size("wanted").alias("n"), _fingerprint(F.col("wanted")).alias("fp"))
                          .distinct())
     places = items.select("item", "n", F.posexplode("wanted").alias("q", "shingle"))
-    found = (docs.select(F.col("doc_id").alias("doc"), F.posexplode(known(F.col("text"))).alias("p", "hash"))
+    found = (docs.select(F.col("doc_id").alias("doc"), F.posexplode(_shingles(F.col("text"), words)).alias("p", "hash"))
              .join(small_side(places.select(F.col("shingle").alias("hash")).distinct()), "hash"))
     hits = checkpointed(found.distinct())
     starts = hits.join(small_side(places), hits["hash"] == places["shingle"])
@@ -68,7 +73,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
                            .select("doc", "item", "n", (F.col("p") - F.col("q")).alias("start")).distinct())
     by_doc = windows.groupBy("doc").agg(F.collect_list(F.struct("item", "n", "start")).alias("asked"))
     passages = (docs.join(small_side(by_doc), docs["doc_id"] == F.col("doc"))
-                .select("doc", known(docs["text"]).alias("all"), "asked")
+                .select("doc", _shingles(docs["text"], words).alias("all"), "asked")
                 .select("doc", "all", F.explode("asked").alias("w")))
     first = F.greatest(F.lit(0), F.least("w.start", F.size("all") - F.col("w.n")))
     passages = (passages.select("doc", F.col("w.item").alias("item"), first.alias("start"),
