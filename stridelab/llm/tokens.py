@@ -12,7 +12,7 @@ import numpy as np
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
 
 #: Pieces of text kept with their ids by each Python worker.
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 600_000
 _PIECES = re.compile(r"[ \n]*\S+|[ \n]+")
 _ENDS = frozenset(".,;:!?")
 
