@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
+
 
 #: A sketch's estimate this far from the threshold is trusted; nearer ones
 #: are counted exactly.  Over five standard errors of a sketch of 2^12 cells.
@@ -37,9 +38,9 @@ def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
              .where(F.col("line") != F.xxhash64(F.lit(""))))
     frequent = (lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
                 .select(F.col("line").alias("frequent")))
-    seen = checkpointed(lines.join(frequent, F.col("line") == F.col("frequent"))
+    seen = materialise(lines.join(frequent, F.col("line") == F.col("frequent"))
                         .groupBy("line", "source", "family").agg(F.count("*").alias("n")))
-    spread = checkpointed(seen.groupBy("line").agg(
+    spread = materialise(seen.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("sites"),
         F.hll_sketch_estimate(F.hll_sketch_agg("family")).alias("families"),
         (F.sum("n") / DOCS_PER_FAMILY).alias("needed")))
@@ -60,7 +61,7 @@ def drop_shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     null.  Rows with the same ``doc_id`` lose the lines that any of them has
     in common with other sites.
     """
-    shared = checkpointed(shared_lines(docs, min_sites)).withColumnRenamed("line", "_shared")
+    shared = materialise(shared_lines(docs, min_sites)).withColumnRenamed("line", "_shared")
     lines = docs.select(F.col("doc_id").alias("_doc"), F.explode(_line_hashes(F.col("text"))).alias("_line"))
     gone = (lines.join(shared, F.col("_line") == F.col("_shared"))
             .groupBy("_doc").agg(F.collect_set("_line").alias("_gone")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
+
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the longest path.
     """
     a, b = (F.col(c) for c in edges.columns)
-    stars = checkpointed(edges.where(a != b)
+    stars = materialise(edges.where(a != b)
                          .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct())
     seen = None
     while True:
@@ -39,6 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
                          F.bit_xor(F.xxhash64("low", "node"))).first()
         if mark == seen or mark[0] == 0:
             break
-        seen, stars = mark, checkpointed(_stars(stars))
+        seen, stars = mark, materialise(_stars(stars))
     return (stars.select("node", F.col("low").alias("component"))
             .union(stars.select("low", "low")).distinct())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed, small_side
+from stridelab.llm.frames import small_side
+from stridelab.sources.storage import materialise
 
 #: Bits in which the fingerprints of similar passages may differ.  At a
 #: similarity of 0.8 ten differ on average, with a deviation of three.
@@ -58,18 +59,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     of fewer than ``words`` words, match nothing; a repeated item or document
     is reported once.
     """
-    items = checkpointed(benchmark.select(F.col("item_id").alias("item"), _shingles(F.col("text"), words).alias("wanted"))
+    items = materialise(benchmark.select(F.col("item_id").alias("item"), _shingles(F.col("text"), words).alias("wanted"))
                          .where(F.size("wanted") > 0)
                          .select("item", "wanted", F.size("wanted").alias("n"), _fingerprint(F.col("wanted")).alias("fp"))
                          .distinct())
     places = items.select("item", "n", F.posexplode("wanted").alias("q", "shingle"))
     found = (docs.select(F.col("doc_id").alias("doc"), F.posexplode(_shingles(F.col("text"), words)).alias("p", "hash"))
              .join(small_side(places.select(F.col("shingle").alias("hash")).distinct()), "hash"))
-    hits = checkpointed(found.distinct())
+    hits = materialise(found.distinct())
     starts = hits.join(small_side(places), hits["hash"] == places["shingle"])
     enough = (starts.groupBy("doc", "item", "n").agg(F.count_distinct("p").alias("shared"))
               .where(F.col("shared") >= similarity * F.col("n")).select("doc", "item"))
-    windows = checkpointed(starts.join(enough, ["doc", "item"])
+    windows = materialise(starts.join(enough, ["doc", "item"])
                            .select("doc", "item", "n", (F.col("p") - F.col("q")).alias("start")).distinct())
     by_doc = windows.groupBy("doc").agg(F.collect_list(F.struct("item", "n", "start")).alias("asked"))
     passages = (docs.join(small_side(by_doc), docs["doc_id"] == F.col("doc"))

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelab.sources.storage import checkpoint_root
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    Later reads survive the loss of an executor.  Spark deletes the files
-    when nothing refers to them any more, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    sc = df.sparkSession.sparkContext
-    root = checkpoint_root(df.sparkSession)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return df.checkpoint()
 
 
 def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:

@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
+
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -190,7 +191,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500) -> LanguageM
     chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
               .withColumn("nth", rank).where(F.col("nth") <= docs_per_language)
               .select(F.col("doc_id").alias("chosen"), "nth").distinct())
-    sample = checkpointed(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen"])
+    sample = materialise(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen"])
                           .select("lang", "text", (F.col("nth") % 5 == 0).alias("test")).repartition(16))
     columns = [f"s{i}" for i in range(ORDER)]
 

@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed, number_rows
+from stridelab.llm.frames import number_rows
 from stridelab.llm.tokens import encoder
+from stridelab.sources.storage import materialise
 
 #: Texts encoded at once by a task.
 CHUNK = 256
@@ -154,7 +155,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Adds ``sequence_id`` and ``offset``; sequences have no gaps, and no more
     than ``capacity`` tokens.  An empty table stays empty.
     """
-    pieces = checkpointed(pieces)
+    pieces = materialise(pieces)
     counts = np.zeros(capacity + 1, "i8")
     for length, n in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         counts[length] = n

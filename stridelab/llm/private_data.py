@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
+
 
 KINDS = ["email", "ip", "card", "phone"]
 LABELS = ["none", *KINDS]
@@ -184,7 +185,7 @@ def learn_field(docs: DataFrame, max_docs: int = 10_000) -> Field:
     """
     chosen = (docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"))
               .limit(max_docs).distinct().withColumnRenamed("doc_id", "chosen"))
-    sample = docs.join(F.broadcast(checkpointed(chosen)), F.col("doc_id") == F.col("chosen")).select("text")
+    sample = docs.join(F.broadcast(materialise(chosen)), F.col("doc_id") == F.col("chosen")).select("text")
 
     def count(batches):
         seen = Counter()

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelab.llm import (boilerplate, contamination, language, packing, private_data, records, repeats, sharding, simhash,
                            vectors)
-from stridelab.llm.frames import checkpointed
-from stridelab.sources.storage import remove_folder, scratch_folder
+from stridelab.sources.storage import materialise, remove_folder, scratch_folder
 
 SEQUENCE_TOKENS = 2048
 SITES = 10
@@ -56,7 +55,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of all documents, written and read back."""
     folder = scratch_folder(spark, "token-records")
     records.write_token_records(_table(spark, tables_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), 2)
-    read = checkpointed(records.read_token_records(spark, folder)
+    read = materialise(records.read_token_records(spark, folder)
                         .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
     remove_folder(spark, folder)
     return read

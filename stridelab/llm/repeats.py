@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed, small_side
+from stridelab.llm.frames import small_side
+from stridelab.sources.storage import materialise
 
 #: Bytes of an anchor.
 ANCHOR = 32
@@ -173,9 +174,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     one entry for each document that has it.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = checkpointed(docs.select("doc_id", F.md5("text").alias("md5"), F.octet_length("text").alias("bytes")))
+    prints = materialise(docs.select("doc_id", F.md5("text").alias("md5"), F.octet_length("text").alias("bytes")))
     firsts = prints.groupBy("md5").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = checkpointed(prints.join(firsts, "md5").where("doc_id != first").select(F.col("doc_id").alias("copy")))
+    copies = materialise(prints.join(firsts, "md5").where("doc_id != first").select(F.col("doc_id").alias("copy")))
     parts = max(1, -(-(prints.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES))
 
     @F.pandas_udf("array<struct<place: int, hash: long>>")

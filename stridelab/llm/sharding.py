@@ -7,7 +7,8 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelab.llm.frames import checkpointed, number_rows
+from stridelab.llm.frames import number_rows
+from stridelab.sources.storage import materialise
 
 #: Small groups share this many lots; larger groups than a lot's mean size
 #: are scheduled on their own, so that there are never more of those.
@@ -37,7 +38,7 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     document's place in its shard, gapless from 0).
     """
     text = F.coalesce("text", F.lit(""))
-    slim = checkpointed(docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+    slim = materialise(docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
                                     F.crc32(text).alias("text_crc32"), F.md5(text).alias("copies")))
     groups = slim.groupBy("copies").agg(F.sum("size").alias("size"))
     mean = (slim.agg(F.sum("size")).first()[0] or 0) / LOTS
@@ -49,5 +50,5 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     own = table.select(F.col("lot").alias("copies"), F.col("shard").alias("_own"))
     placed_docs = (slim.join(own, "copies", "left").withColumn("lot", lot).join(table, "lot", "left")
                    .select("doc_id", "size", "text_crc32", F.coalesce("_own", "shard").alias("shard")))
-    return number_rows(checkpointed(placed_docs), "shard", ["doc_id"], "slot").select(
+    return number_rows(materialise(placed_docs), "shard", ["doc_id"], "slot").select(
         "doc_id", "size", "text_crc32", "shard", "slot")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelab.llm.components import connected_components
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
 
 SEED = 42
 _BITS = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1, bitorder="little").astype("i8")
@@ -97,8 +97,8 @@ def simhash_groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
     smallest ``doc_id`` reachable through links.  Copies share a fingerprint
     and enter the search once.
     """
-    prints = checkpointed(fingerprints(docs, words))
-    first = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    prints = materialise(fingerprints(docs, words))
+    first = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     pairs = near_pairs(first.select("fingerprint"), distance)
     edges = (pairs.join(first.toDF("a", "x"), "a").join(first.toDF("b", "y"), "b").select("x", "y"))
     groups = (first.join(connected_components(edges), first["first"] == F.col("node"), "left")

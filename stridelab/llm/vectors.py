@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelab.llm.components import connected_components
-from stridelab.llm.frames import checkpointed
+from stridelab.sources.storage import materialise
 
 #: Vectors of a block, and the most cells that the blocks are cut from.
 BLOCK = 2048
@@ -140,11 +140,11 @@ def _blocks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                 cells[i] = 0, 2  # another width: one cell that reaches everywhere
         return pd.DataFrame({"cell": cells[:, 0].astype("i4"), "away": cells[:, 1]})
 
-    rows = checkpointed(rows.withColumn("near", nearest("vector")).select("*", "near.cell", "near.away").drop("near"))
+    rows = materialise(rows.withColumn("near", nearest("vector")).select("*", "near.cell", "near.away").drop("near"))
     cuts = (rows.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("cuts")))
     rows = (rows.join(cuts, ["label", "width", "cell"])
             .withColumn("block", F.struct("label", "width", "cell", F.pmod(F.xxhash64("vec_id"), "cuts").alias("cut"))))
-    rows = checkpointed(rows.select("block", "vec_id", "vector", "copies", "away"))
+    rows = materialise(rows.select("block", "vec_id", "vector", "copies", "away"))
     balls = rows.groupBy("block").agg(F.max("away").alias("radius"))
     apart = [(i, j, float(np.linalg.norm(a - b))) for i, a in enumerate(pivots) for j, b in enumerate(pivots)]
     apart = F.broadcast(rows.sparkSession.createDataFrame(apart, "i int, j int, apart double"))
@@ -173,12 +173,12 @@ def near_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     given = vectors.select("vec_id", "label", "embedding")
     usable = given.where(fine)
-    rows = checkpointed(usable.groupBy("label", F.col("embedding").alias("vector"))
+    rows = materialise(usable.groupBy("label", F.col("embedding").alias("vector"))
                         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                         .withColumn("width", F.size("vector")))
     blocks, pairs = _blocks(rows)
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-7
-    pairs = checkpointed(pairs.where(F.col("apart") <= F.col("radius_a") + F.col("radius_b") + reach).select("a", "b"))
+    pairs = materialise(pairs.where(F.col("apart") <= F.col("radius_a") + F.col("radius_b") + reach).select("a", "b"))
     sides = (pairs.select("a", "b", F.col("a").alias("side"))
              .union(pairs.where("a != b").select("a", "b", F.col("b").alias("side"))))
     dealt = (blocks.join(sides, F.col("block") == F.col("side"))
@@ -195,7 +195,7 @@ def near_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
         return pd.DataFrame({"vec_id": ids[linked], "links": links.count[linked],
                              "root": ids[[links.root(i) for i in linked.tolist()]]})
 
-    found = checkpointed(dealt.groupBy("a", "b").applyInPandas(compare, "vec_id long, links long, root long"))
+    found = materialise(dealt.groupBy("a", "b").applyInPandas(compare, "vec_id long, links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("vec_id", "root"))
     same = (rows.join(links, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left")
