@@ -40,16 +40,14 @@ class GaitParams:
                  hi=None keeps every sample after lo.
     segment_size samples per variance segment (150 = 1.5 s at 100 Hz).
     chunk_size   samples per filter task; longer signals are filtered in
-                 overlapping chunks so no task holds a whole long recording.
-    overlap      samples shared with each neighbouring chunk; the seam error
-                 shrinks like r**overlap for the slowest filter pole r.
+                 overlapping chunks so no task holds a whole long recording
+                 (more if the slowest filter needs a longer overlap).
     """
 
     lo: int = 400
     hi: int | None = 6400
     segment_size: int = 150
     chunk_size: int = 8192
-    overlap: int = 1024
     axes: tuple[str, ...] = field(default=AXES)
 
     def with_(self, **changes) -> "GaitParams":

@@ -56,6 +56,11 @@ def pole_radius(cutoff: float, order: int = 3) -> float:
     return float(np.max(np.abs(np.roots(a))))
 
 
+def seam_overlap(cutoff: float, order: int = 3, error: float = 1e-13) -> int:
+    """Samples after which a start-up transient has decayed to ``error``."""
+    return int(np.ceil(np.log(error) / np.log(pole_radius(cutoff, order))))
+
+
 def _block_operators(cutoff: float, order: int, block: int):
     key = (cutoff, order, block)
     if key not in _BLOCK_OPS:

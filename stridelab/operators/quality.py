@@ -93,11 +93,6 @@ def scan_named(current: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFra
     return rows, rejected.unionByName(unlisted)
 
 
-def source_lineage(samples: DataFrame, chunks: DataFrame) -> DataFrame:
-    from stridelab.operators.cleaning import source_lineage as _lineage
-    return _lineage(samples, chunks)
-
-
 def file_reconciliation(samples: DataFrame, files: DataFrame) -> DataFrame:
     """Listing against received lines: unlisted files, files without lines
     and line numbers never received."""
@@ -171,48 +166,17 @@ def _sortable_bits(c: Column) -> Column:
     return F.when(bits < 0, bits.bitwiseXOR(F.lit(0x7FFFFFFFFFFFFFFF))).otherwise(bits)
 
 
-# Keys with at most this many distinct values take the median from one
-# running sum over their values; wider keys go through the radix select.
-DIRECT_MEDIAN_VALUES = 1 << 16
-
-
-def lower_median(counts: DataFrame, key: str, value: str, weight: str,
-                 direct_limit: int = DIRECT_MEDIAN_VALUES) -> DataFrame:
+def lower_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """Exact lower median of ``value`` per ``key``, from rows holding each
     distinct value with its count ``weight``.  Returns key, the median and
     the total weight.
 
-    Keys with few distinct values (the usual case) get a running sum over
-    their sorted values.  A key with more (say a long recording with a
-    jittery clock) goes through a radix select, so no task ever orders the
-    distinct values of a whole key.
-    """
-    cand = materialise(counts.select(key, value, weight, _sortable_bits(F.col(value)).alias("_bits")),
-                       "median-candidates")
-    wide = (cand.groupBy(key).agg(F.count(F.lit(1)).alias("_distinct"))
-            .where(F.col("_distinct") > direct_limit).select(key))
-    if wide.isEmpty():
-        return _median_by_running_sum(cand, key, value, weight)
-    wide = materialise(wide, "median-wide-keys")
-    return (_median_by_running_sum(cand.join(wide, key, "left_anti"), key, value, weight)
-            .unionByName(_median_by_radix(cand.join(wide, key, "left_semi"), key, value, weight)))
-
-
-def _median_by_running_sum(cand: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy("_bits").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (cand.withColumn("_cum", F.sum(weight).over(w))
-              .withColumn("_total", F.sum(weight).over(Window.partitionBy(key))))
-    target = F.ceil(F.col("_total") / F.lit(2.0))
-    return (ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col(weight) < target))
-            .select(key, value, F.col("_total").alias(weight)))
-
-
-def _median_by_radix(cand: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Radix select over the value's 64 sortable bits, 16 bits per round:
-    each round counts the candidates per (key, prefix), finds the prefix
+    A radix select over the value's 64 sortable bits, 16 bits per round, so
+    no task ever orders the distinct values of a whole key: each round counts the candidates per (key, prefix), finds the prefix
     holding the wanted rank with a running sum over at most 65,536 prefixes
     per key, and narrows the candidates to it.  Each round's choice (one row
     per key) is written, so every round reads only written tables."""
+    cand = materialise(counts.select(key, value, weight, _sortable_bits(F.col(value)).alias("_bits")))
     want = cand.groupBy(key).agg(F.sum(weight).alias("_total"))
     want = want.select(key, "_total", F.lit(0).cast("long").alias("_prefix"),
                        F.ceil(F.col("_total") / F.lit(2.0)).cast("long").alias("_rank"))
@@ -229,8 +193,7 @@ def _median_by_radix(cand: DataFrame, key: str, value: str, weight: str) -> Data
                    .withColumn("_cum", F.sum("_c").over(w)))
         chosen = buckets.where((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank")))
         want = materialise(chosen.select(key, "_total", "_prefix",
-                                         (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank")),
-                           "median-choice")
+                                         (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank")))
     med = cand.join(want, key).where(F.col("_bits") == F.col("_prefix"))
     return med.select(key, value, F.col("_total").alias(weight))
 
@@ -247,14 +210,14 @@ def sampling_rate_check(numbered: DataFrame, files: DataFrame) -> DataFrame:
     recs = numbered.select("recording").distinct()
     med = median_steps(clock_steps(numbered))
     declared = (files.select(recording_name("file_path").alias("recording"), "sample_rate_hz")
-                .where(F.col("sample_rate_hz").isNotNull() & ~F.isnan("sample_rate_hz"))
+                .where(F.col("sample_rate_hz").isNotNull())
                 .groupBy("recording")
                 .agg(F.array_sort(F.collect_set("sample_rate_hz")).alias("declared_hz")))
     out = recs.join(med, "recording", "left").join(declared, "recording", "left")
     ms = F.col("median_step")
     return out.select(
         "recording", F.coalesce(F.col("steps"), F.lit(0)).cast("long").alias("steps"), ms,
-        F.when(ms > 0, F.round(F.lit(1.0) / ms, 1)).alias("measured_hz"),
+        F.when((ms > 0) & ~F.isnan(ms), F.round(F.lit(1.0) / ms, 1)).alias("measured_hz"),
         F.coalesce(F.col("declared_hz"), F.array().cast("array<double>")).alias("declared_hz"))
 
 

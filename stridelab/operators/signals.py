@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 import stridelab.functions.butterworth as _butterworth
 from stridelab.config import AXES, DEFAULT, GaitParams
-from stridelab.functions.butterworth import pad_length, zero_phase
+from stridelab.functions.butterworth import pad_length, seam_overlap, zero_phase
 
 # Ship the filter code inside each task, so executors need not have the
 # package installed.
@@ -66,18 +66,20 @@ def zero_phase_lowpass(signals: DataFrame, cutoffs: DataFrame, keys=("recording"
     or infinite value, or too short to pad, gets null ``filtered``.
 
     Signals longer than ``params.chunk_size`` are cut into chunks that share
-    ``params.overlap`` samples with each neighbour; each chunk is filtered
-    alone and keeps only its own samples, so a task never holds more than
-    chunk_size + 2 * overlap rows however long the recording is.  Signals
+    some samples with each neighbour; each chunk is filtered alone and keeps
+    only its own samples, so a task never holds a whole long recording.  The
+    overlap follows from the lowest cutoff, so that the seams stay exact.  Signals
     that fit in one chunk are filtered exactly.  ``single_chunk`` declares
     that no signal is longer than chunk_size (for example after the trim),
     which lets each signal be filtered as one group.
     """
     keys = list(keys)
     carry = list(carry)
-    C, W = int(params.chunk_size), int(params.overlap)
-    if W >= C:
-        raise ValueError("overlap must be smaller than chunk_size")
+    C = W = int(params.chunk_size)
+    if not single_chunk:
+        settings = cutoffs.where(F.col("axis").isin(*params.axes)).collect()  # one row per axis
+        W = max((seam_overlap(r["cutoff"], r["filter_order"]) for r in settings), default=1)
+        C = max(C, 2 * W)
     # The cutoff table holds one row per axis; only the analysed axes are
     # kept, so the broadcast side is bounded by the number of axes.
     cut = F.broadcast(cutoffs.where(F.col("axis").isin(*params.axes))
@@ -224,7 +226,10 @@ def raw_vs_filtered(excerpt_rows: DataFrame, cutoffs: DataFrame, axis: str = "ax
     """Raw and filtered values of each excerpt, the excerpt filtered alone."""
     sig = excerpt_rows.select(
         "recording", F.lit(axis).alias("axis"),
-        (F.col("idx") - F.lit(start)).alias("pos"), "idx", "time", "value")
-    out = zero_phase_lowpass(sig, cutoffs, carry=("idx", "time"), params=params.with_(axes=(axis,)),
+        (F.col("idx") - F.lit(start)).alias("pos"), "idx", "time", "value",
+        F.isnan("value").alias("value_nan"), F.isnan("time").alias("time_nan"))
+    out = zero_phase_lowpass(sig, cutoffs, carry=("idx", "time", "value_nan", "time_nan"), params=params.with_(axes=(axis,)),
                              single_chunk=stop - start <= params.chunk_size)
-    return out.select("recording", "axis", "idx", "time", "value", "filtered")
+    # pandas doesn't tell NaN from null
+    given = [F.when(F.col(f"{c}_nan"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c) for c in ("time", "value")]
+    return out.select("recording", "axis", "idx", *given, "filtered")

@@ -8,11 +8,12 @@ samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.config import AXES, REPORT_COLUMNS
 from stridelab.functions.ttest import pooled_ttest
+from stridelab.sources.storage import materialise
 
 TTEST_COLUMNS = ("comparison", "pair_no", "axis", "a_recording", "b_recording", "n_a", "n_b",
                  "dof", "mean_a", "mean_b", "t_stat", "p_value")
@@ -110,3 +111,52 @@ def variance_ratio(tests: DataFrame) -> DataFrame:
     return tests.select(
         "comparison", "pair_no", "axis", ratio.alias("ratio"),
         F.when(ratio > 0, F.log2(ratio)).alias("log2_ratio"), "p_value")
+
+
+def _running(group: list[str], order, total: str):
+    """Sum of ``total`` over all rows before this one in ``order``."""
+    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(total).over(w), F.lit(0))
+
+
+def false_discovery_rates(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Benjamini-Hochberg q-values of all tests as one family.
+
+    ``holds`` tells whether a difference survives at ``alpha``.  Tests
+    without a p-value don't count and get nulls.  The windows run over the
+    distinct p-values, one row each.
+    """
+    tests = materialise(tests.select("comparison", "pair_no", "axis", "p_value"))
+    counts = (tests.where(F.col("p_value").isNotNull()).groupBy(F.col("p_value").alias("p"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    family = tests.agg(F.count("p_value")).first()[0]
+    scaled = counts.withColumn("q", family * F.col("p") / (_running([], F.col("p"), "n") + F.col("n")))
+    least = Window.orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    q = scaled.select("p", F.min("q").over(least).alias("q_value"))
+    return (tests.join(q, F.col("p_value") == F.col("p"), "left")
+            .select("comparison", "pair_no", "axis", "p_value", "q_value",
+                    (F.col("q_value") <= alpha).alias("holds")))
+
+
+def detection_check(tests: DataFrame, injured: str, normal: str, axes, alpha: float = 0.05) -> DataFrame:
+    """Per axis: tests and flagged tests of two comparisons, and the share of
+    injured-normal combinations in which the injured one has the smaller
+    p-value (ties count half).
+
+    The share follows from the counts at each distinct p-value, so the
+    combinations are never formed.
+    """
+    known = tests.where(F.col("p_value").isNotNull())
+    count = lambda name, when=F.lit(True): F.count(F.when((F.col("comparison") == name) & when, 1))
+    each = known.groupBy("axis", "p_value").agg(count(injured).alias("i"), count(normal).alias("r"))
+    wins = each.withColumn("won", F.col("r") * (_running(["axis"], F.col("p_value"), "i") + F.col("i") / 2))
+    low = F.col("p_value") < alpha
+    found = wins.groupBy("axis").agg(
+        F.sum("i").alias("injury_pairs"), F.sum("r").alias("regular_pairs"),
+        F.sum(F.when(low, F.col("i")).otherwise(0)).alias("injury_flagged"),
+        F.sum(F.when(low, F.col("r")).otherwise(0)).alias("regular_flagged"), F.sum("won").alias("won"))
+    rows = tests.sparkSession.createDataFrame([(a,) for a in axes], "axis string").join(found, "axis", "left")
+    whole = [F.coalesce(F.col(c), F.lit(0)).alias(c)
+             for c in ("injury_pairs", "regular_pairs", "injury_flagged", "regular_flagged")]
+    combinations = F.col("injury_pairs") * F.col("regular_pairs")
+    return rows.select("axis", *whole, F.when(combinations > 0, F.col("won") / combinations).alias("separation"))

@@ -150,7 +150,9 @@ def tests_on_team_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pair tests on the study team's own pairing."""
     st = _study(spark, tables_dir)
     rows = significance.ttest_rows(team_pair_recordings(st.tables.pairs), st.moments())
-    return rows.select("pair_id", *significance.TTEST_COLUMNS)
+    given = F.col("a_recording").isNotNull() & F.col("b_recording").isNotNull()
+    return (rows.withColumns({c: F.when(given, F.col(c)) for c in ("dof", "t_stat", "p_value")})
+            .select("pair_id", *significance.TTEST_COLUMNS))
 
 
 def segment_length_sweep(spark: SparkSession, tables_dir: str,
@@ -291,17 +293,27 @@ def approx_cohort_variance_median(spark: SparkSession, tables_dir: str,
         F.percentile_approx("variance", 0.5, accuracy).alias("median"))
 
 
-def axis_matrix(spark: SparkSession, tables_dir: str, axis: str = "ax") -> DataFrame:
-    """Wide export of one axis: a row per position and a column per
+def axis_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide export: for each axis a row per position and a column per
     recording (sorted by name), shorter recordings padded with nulls.
 
-    The column list is the set of recording names, which Spark's pivot
-    gathers in one small distinct pass.
+    A wide table needs its column names first: the recordings' names.
     """
     st = _study(spark, tables_dir)
-    rows = st.filtered.where(F.col("axis") == axis)
-    wide = rows.groupBy("axis", "pos").pivot("recording").agg(F.first("filtered"))
-    return wide
+    names = [r["recording"] for r in st.recordings.orderBy("recording").collect()]
+    return st.filtered.groupBy("axis", "pos").pivot("recording", names).agg(F.first("filtered"))
+
+
+def adjusted_pvalues(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The per-pair tests, corrected together for their number."""
+    return significance.false_discovery_rates(_study(spark, tables_dir).tests(), alpha)
+
+
+def injury_detection_check(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """How well the test tells injured from normal walking, per axis."""
+    st = _study(spark, tables_dir)
+    return significance.detection_check(comparison_tests(st, "injury", "regular"), "injury", "regular",
+                                        st.params.axes, alpha)
 
 
 # SQL (DuckDB dialect) stating recording_names; the tests compare with it.

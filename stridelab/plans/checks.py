@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelab.operators import cleaning, cohorts, quality
 from stridelab.plans.study import GaitStudy
+from stridelab.sources.storage import job_dir, replace_table
 from stridelab.sources.tables import Tables
 
 
@@ -22,9 +23,12 @@ def scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.scan_positional(st.current, st.tables.files)
 
 
-def scan_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_named(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Samples by header name; writes the table ``rejected`` of the files left
+    out, with their header, under ``out_dir``."""
     st = _study(spark, tables_dir)
-    rows, _ = quality.scan_named(st.current, st.tables.files)
+    rows, rejected = quality.scan_named(st.current, st.tables.files)
+    replace_table(rejected, f"{out_dir or job_dir(spark, 'scan_named', tables_dir)}/rejected")
     return rows
 
 

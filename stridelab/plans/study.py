@@ -5,7 +5,8 @@ samples -> trim -> one signal per axis -> zero-phase low-pass -> segments ->
 segment variances -> per-signal moments -> cohorts -> pairs -> t-tests ->
 p-value report.
 
-Every attribute is a lazy DataFrame; nothing is computed until an action.
+The attributes are DataFrames.  Most are lazy; reading one that uses the
+cleaned lines or the segment variances computes and checkpoints those first.
 """
 
 from __future__ import annotations
@@ -48,13 +49,13 @@ class GaitStudy:
             self._moments[params.segment_size] = moments
         self.materialise = materialise
 
-    def _checkpointed(self, df: DataFrame, name: str) -> DataFrame:
+    def _checkpointed(self, df: DataFrame) -> DataFrame:
         """Write a stage read by several branches of a plan once to the
         shared checkpoint folder; Catalyst prunes each branch differently,
         so without this every branch would recompute the stage."""
         if not self.materialise:
             return df
-        return materialise(df, name)
+        return materialise(df)
 
     @property
     def spark(self) -> SparkSession:
@@ -72,7 +73,7 @@ class GaitStudy:
     def complete(self) -> DataFrame:
         if self._complete is not None:
             return self._complete
-        return self._checkpointed(cleaning.drop_incomplete(self.current), "complete")
+        return self._checkpointed(cleaning.drop_incomplete(self.current))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -110,7 +111,7 @@ class GaitStudy:
         size = size or self.params.segment_size
         if size not in self._variances:
             self._variances[size] = self._checkpointed(
-                signals.segment_variance(self.segmented(size)), "variances")
+                signals.segment_variance(self.segmented(size)))
         return self._variances[size]
 
     def moments(self, size: int | None = None) -> DataFrame:
@@ -121,13 +122,12 @@ class GaitStudy:
 
     @cached_property
     def recordings(self) -> DataFrame:
-        """Recordings with at least one sample inside the trim.
-
-        Taken from the per-signal moments (every trimmed recording has a row
-        there), so the tests' plan shares one filtered subtree instead of
-        renumbering samples a second time for the cohorts.
-        """
-        return self.moments().select("recording").distinct()
+        """Recordings with at least one sample inside the trim: those with
+        more complete lines than it cuts from the start."""
+        if self._trimmed is not None:
+            return self._trimmed.select("recording").distinct()
+        counts = self.complete.groupBy("recording").agg(F.count(F.lit(1)).alias("lines"))
+        return counts.where(F.col("lines") > (self.params.lo or 0)).select("recording")
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -146,4 +146,8 @@ class GaitStudy:
 
 
 def comparison_tests(study: GaitStudy, *names: str) -> DataFrame:
-    return study.tests().where(F.col("comparison").isin(*names))
+    """Tests of some comparisons; only their recordings are filtered."""
+    pairs = materialise(study.pairs.where(F.col("comparison").isin(*names)))
+    wanted = pairs.select(F.col("a_recording").alias("recording")).union(pairs.select("b_recording")).distinct()
+    part = GaitStudy(study.tables, study.params, complete=study.complete.join(wanted, "recording", "left_semi"))
+    return significance.two_sample_ttest(pairs, part.moments(), study.params.axes)

@@ -8,6 +8,7 @@ this purpose.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -30,8 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/stridelab/{name}"
+def job_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """Where a job that is run without an output folder keeps its tables: a
+    folder for each job and, if given, each source of its input."""
+    folder = f"{checkpoint_root(spark)}/stridelab/{name}"
+    return f"{folder}/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else folder
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -46,17 +50,19 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(conf).delete(folder, True)
 
 
-def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet into a fresh folder under the shared
-    checkpoint folder and return it read back.
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
 
     Used for stages that several branches of a plan read: the stage is
-    computed once, the lineage is cut, and a lost executor recomputes only
-    from the written table.
+    computed once, the lineage is cut, and a lost executor reads it again.
+    Spark deletes the files when nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    path = f"{job_dir(df.sparkSession, 'stages')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    sc = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint()
 
 
 def replace_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:

@@ -10,7 +10,6 @@ and return the final table.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -29,7 +28,7 @@ from stridelab.functions.sessions import merge_sessions
 from stridelab.operators import cohorts, signals, significance
 from stridelab.operators.cleaning import quarantine_incomplete
 from stridelab.plans.jobs import report_file
-from stridelab.sources.storage import job_dir
+from stridelab.sources.storage import job_dir, replace_table
 from stridelab.sources.tables import CHUNKS_SCHEMA, FILES_SCHEMA, SAMPLES_SCHEMA, Tables
 from stridelab.streaming.state import LineStore, PartitionedTable, part_of, path_exists, remove_own_folder
 
@@ -39,16 +38,16 @@ cloudpickle.register_pickle_by_value(_sessions)
 
 def read_stream(spark: SparkSession, folder: str, name_glob: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` matching ``name_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """A stream of the Parquet files, or tables of several files, in
+    ``folder`` whose name matches ``name_glob``."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name_glob}")
 
 
 def _root(spark: SparkSession, job: str, source: str) -> str:
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return job_dir(spark, f"{job}/{digest}")
+    return job_dir(spark, job, source)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None],
@@ -79,8 +78,17 @@ def _sample_stream(spark: SparkSession, folder: str, name_glob: str, files_per_b
 
 # -- current lines: ingest, quarantine ------------------------------------------
 
+def divert_incomplete(store: LineStore, quarantine: PartitionedTable, received: DataFrame) -> None:
+    """Keep the quarantine table of the partitions that lines came into."""
+    lines = store.current_lines()
+    parts = [r["part"] for r in store.keyed(received).select("part").distinct().collect()]
+    if lines is not None and parts:
+        part_lines = lines.where(F.col("part").isin(parts))
+        quarantine.replace_parts(quarantine_incomplete(part_lines).withColumn("part", store.part_column()), parts)
+
+
 def stream_ingest(spark: SparkSession, folder: str, root: str, name_glob: str = "*.parquet",
-                  files_per_batch: int | None = 1,
+                  files_per_batch: int | None = None,
                   on_batch: Callable[[LineStore, DataFrame, int], None] | None = None) -> LineStore:
     """Merge arriving lines into the current-lines store under ``root``.
 
@@ -93,12 +101,7 @@ def stream_ingest(spark: SparkSession, folder: str, root: str, name_glob: str =
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         touched = store.apply(batch)
-        lines = store.current_lines()
-        parts = [r["part"] for r in store.keyed(batch).select("part").distinct().collect()]
-        if lines is not None and parts:
-            part_lines = lines.where(F.col("part").isin(parts))
-            quarantine.replace_parts(quarantine_incomplete(part_lines).withColumn(
-                "part", store.part_column()), parts)
+        divert_incomplete(store, quarantine, batch)
         if on_batch is not None:
             on_batch(store, touched, batch_id)
 
@@ -118,16 +121,16 @@ SAMPLES_GLOB = "accel_samples*.parquet"
 CHUNKS_GLOB = "upload_chunks*.parquet"
 
 
-def stream_ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_samples(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Clean numbered samples maintained from the stream of arriving lines."""
     root = _root(spark, "stream_ingest_samples", tables_dir)
-    return stream_ingest(spark, tables_dir, root, SAMPLES_GLOB).samples()
+    return stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, files_per_batch).samples()
 
 
-def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Incomplete current lines, kept up to date as lines arrive."""
     root = _root(spark, "stream_quarantine", tables_dir)
-    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB)
+    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, files_per_batch)
     return _quarantine_table(spark, root)
 
 
@@ -152,7 +155,7 @@ def report_from_moments(moments: DataFrame, comparisons: DataFrame) -> tuple[Dat
     return tests, significance.pvalue_report(tests)
 
 
-def stream_live_segment_variance(spark: SparkSession, tables_dir: str, size: int = 150) -> DataFrame:
+def stream_live_segment_variance(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, size: int = 150) -> DataFrame:
     """Raw variance per segment of every recording as lines arrive (no trim,
     no filter); a late line rewrites only its recording's segments."""
     root = _root(spark, "stream_live_segment_variance", tables_dir)
@@ -168,14 +171,14 @@ def stream_live_segment_variance(spark: SparkSession, tables_dir: str, size: int
                .withColumn("part", part_of(F.col("recording"))))
         table.merge_groups(seg, touched, ["recording"])
 
-    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, on_batch=on_batch)
+    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, files_per_batch, on_batch=on_batch)
     out = table.read()
     if out is None:
         return spark.createDataFrame([], "recording string, axis string, segment long, n long, variance double")
     return out.select("recording", "axis", "segment", "n", "variance")
 
 
-def stream_pvalue_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pvalue_updates(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-pair p-values re-emitted whenever a batch changes a recording of
     the pair: one row per batch, pair and axis, with the batch id."""
     root = _root(spark, "stream_pvalue_updates", tables_dir)
@@ -189,13 +192,13 @@ def stream_pvalue_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         if moments is None:
             return
         tests, _ = report_from_moments(moments, tables.comparisons)
-        names = touched.select(F.col("recording").alias("_r"))
-        changed = tests.join(names, (F.col("a_recording") == F.col("_r")) | (F.col("b_recording") == F.col("_r")),
-                             "left_semi")
+        tests = replace_table(tests.select(*significance.TTEST_COLUMNS), f"{root}/tests/{batch_id}")
+        before = f"{root}/tests/{batch_id - 1}"
+        changed = tests.subtract(spark.read.parquet(before)) if path_exists(spark, before) else tests
         (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}"))
 
-    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, on_batch=on_batch)
+    stream_ingest(spark, tables_dir, root, SAMPLES_GLOB, files_per_batch, on_batch=on_batch)
     if not path_exists(spark, updates_path):
         return spark.createDataFrame([], significance_schema())
     return spark.read.parquet(updates_path).select("batch_id", *significance.TTEST_COLUMNS)
@@ -209,14 +212,14 @@ def significance_schema() -> str:
 
 # -- aggregations in Spark's state store ------------------------------------------
 
-def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_arrival_counts(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly arrival volume: rows, distinct chunks and distinct files.
 
     The streaming aggregation keeps one small row per (hour, chunk); the
     final counts are a batch aggregation over that table.
     """
     root = _root(spark, "stream_arrival_counts", tables_dir)
-    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, 1)
+    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
     per_chunk = (src.groupBy(F.window("received_at", "1 hour").alias("w"), "chunk_id", "file_path")
                  .agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -241,11 +244,11 @@ def _line_bitmap():
     return F.expr("bitmap_construct_agg(bitmap_bit_position(line_no))")
 
 
-def stream_file_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_file_progress(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-file upload progress; distinct lines are counted exactly with
     mergeable line bitmaps kept per (file, 32,768-line bucket)."""
     root = _root(spark, "stream_file_progress", tables_dir)
-    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, 1)
+    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
     per_bucket = src.groupBy("file_path", _bitmap_bucket().alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"), F.max("line_no").alias("max_line"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
@@ -262,16 +265,16 @@ def stream_file_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("last_received").alias("last_received"))
 
 
-def stream_chunk_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_chunk_checks(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Chunk checks from two streams: lines per chunk (exact distinct counts
     via line bitmaps) and the chunk declarations."""
     root = _root(spark, "stream_chunk_checks", tables_dir)
-    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, 1)
+    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
     per_bucket = src.groupBy("chunk_id", _bitmap_bucket().alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"))
     lines = PartitionedTable(spark, f"{root}/lines", f"{root}/_staging")
     run_to_end(per_bucket, f"{root}/checkpoint_lines", Upserts(lines, ["chunk_id", "bucket"], ["chunk_id"]))
-    chunk_src = read_stream(spark, tables_dir, CHUNKS_GLOB, CHUNKS_SCHEMA, 1)
+    chunk_src = read_stream(spark, tables_dir, CHUNKS_GLOB, CHUNKS_SCHEMA, files_per_batch)
     declared = PartitionedTable(spark, f"{root}/chunks", f"{root}/_staging")
     run_to_end(chunk_src, f"{root}/checkpoint_chunks", Upserts(declared, ["chunk_id"], ["chunk_id"]), mode="append")
     chunks = declared.read()
@@ -302,13 +305,13 @@ SESSION_SCHEMA = T.StructType([
 _SESSION_STATE = "starts array<long>, ends array<long>, chunks array<long>, lines array<long>"
 
 
-def upload_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30.0) -> DataFrame:
+def upload_sessions(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, gap_minutes: float = 30.0) -> DataFrame:
     """Per file, chunk arrivals grouped into sessions split by quiet gaps
     longer than ``gap_minutes``.  A stateful operator keeps each file's
     sessions (not its chunks); late chunks merge into or bridge sessions."""
     root = _root(spark, "upload_sessions", tables_dir)
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    src = read_stream(spark, tables_dir, CHUNKS_GLOB, CHUNKS_SCHEMA, 1)
+    src = read_stream(spark, tables_dir, CHUNKS_GLOB, CHUNKS_SCHEMA, files_per_batch)
     events = src.select("file_path", F.unix_micros("received_at").alias("t"),
                         F.coalesce(F.col("line_count"), F.lit(0)).alias("n"))
 
@@ -339,14 +342,14 @@ def upload_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 3
     return out.select(*[f.name for f in SESSION_SCHEMA.fields])
 
 
-def stream_event_time_windows(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def stream_event_time_windows(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, watermark: str = "10 minutes") -> DataFrame:
     """Samples per minute of recording time (file start + clock), windows
     closed by a watermark; lines arriving after their window closed are
     dropped, which is the point of the query."""
     root = _root(spark, "stream_event_time_windows", tables_dir)
     files = spark.read.schema(FILES_SCHEMA).parquet(f"{tables_dir}/recording_files.parquet").select(
         "file_path", "started_at")
-    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, 1)
+    src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
     timed = (src.join(files, "file_path")
              .where(F.col("time").isNotNull() & ~F.isnan("time") & F.col("started_at").isNotNull())
              .withColumn("event_time", F.timestamp_micros(
@@ -392,7 +395,8 @@ def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int
     tables = Tables(spark, tables_dir)
     store = LineStore(spark, root)
     commits_path = f"{root}/commits"
-    chunks = tables.chunks
+    chunks = tables.samples.groupBy("chunk_id").agg(F.min("received_at").alias("received_at"))
+    quarantine = PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging")
     done = 0
     for cut in run_cuts(chunks, runs):
         if max_runs is not None and done >= max_runs:
@@ -410,6 +414,7 @@ def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int
             continue
         lines = tables.samples.join(batch_chunks, "chunk_id", "left_semi")
         touched = store.apply(lines)
+        divert_incomplete(store, quarantine, lines)
         if on_run is not None:
             on_run(store, touched, done)
         batch_chunks.write.mode("append").parquet(commits_path)

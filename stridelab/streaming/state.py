@@ -164,11 +164,3 @@ class LineStore:
         rows = lines.where("complete").join(offsets, ["recording", "file_path", "blk"])
         return rows.select("recording", (F.col("off") + F.col("rank")).cast("long").alias("sample_no"),
                            "file_path", "line_no", "time", "ax", "ay", "az")
-
-    def quarantine(self) -> DataFrame:
-        from stridelab.operators.cleaning import quarantine_incomplete
-        lines = self.lines.read()
-        if lines is None:
-            return self.spark.createDataFrame(
-                [], "recording string, file_path string, line_no long, missing array<string>, all_empty boolean")
-        return quarantine_incomplete(lines)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stridelab.config import GaitParams
 from stridelab.functions.butterworth import coefficients, zero_phase
 from stridelab.functions.ttest import pooled_ttest, two_sided_p
-from stridelab.operators import signals
+from stridelab.operators import signals, significance
 
 
 def brute_force_zero_phase(x, cutoff, order=3):
@@ -80,11 +80,57 @@ def _signal_frame(spark, lengths, bad=None):
     return spark.createDataFrame(rows, "recording string, axis string, pos long, value double")
 
 
+@pytest.mark.parametrize("cutoff", [0.07, 0.005])
+def test_seams_of_a_long_signal_stay_exact(spark, cutoff):
+    cut = spark.createDataFrame([("ax", cutoff, 3)], "axis string, cutoff double, filter_order int")
+    out = signals.zero_phase_lowpass(_signal_frame(spark, [30_000]), cut, params=GaitParams(chunk_size=1000))
+    rows = out.orderBy("pos").toPandas()
+    exact = zero_phase(rows["value"].to_numpy(), cutoff)
+    assert np.max(np.abs(rows["filtered"].to_numpy(dtype=float) - exact)) <= 1e-9 * rows["value"].abs().max()
+
+
+def test_excerpt_keeps_nan_apart_from_null(spark):
+    """Made-up values with one NaN and one null."""
+    rows = [(r, i, 0.01 * i, bad if i == 1005 else float(i % 7))
+            for r, bad in (("nan", float("nan")), ("null", None), ("fine", 1.0)) for i in range(1000, 1030)]
+    excerpt = spark.createDataFrame(rows, "recording string, idx long, time double, value double")
+    cut = spark.createDataFrame([("ax", 0.12, 3)], "axis string, cutoff double, filter_order int")
+    got = {(r.recording, r.idx): r for r in signals.raw_vs_filtered(excerpt, cut).collect()}
+    assert len(got) == len(rows)
+    assert np.isnan(got["nan", 1005].value) and got["null", 1005].value is None
+    assert all((r.filtered is None) == (k[0] != "fine") for k, r in got.items())
+
+
+def _test_rows(spark, rows):
+    return spark.createDataFrame(rows, "comparison string, pair_no long, axis string, p_value double")
+
+
+def test_false_discovery_rates(spark):
+    values = [0.03, 0.01, 0.5, 0.02, None]
+    rows = significance.false_discovery_rates(_test_rows(spark, [("c", i, "ax", p) for i, p in enumerate(values)]))
+    got = {r.pair_no: r for r in rows.collect()}
+    assert [round(got[i].q_value, 12) for i in range(4)] == [0.04, 0.04, 0.5, 0.04]
+    assert [got[i].holds for i in range(5)] == [True, True, False, True, None] and got[4].q_value is None
+
+
+def test_detection_check_against_all_combinations(spark):
+    r = np.random.default_rng(2)
+    rows = [(c, i, a, float(r.integers(0, 12)) / 100) for c in ("injury", "regular") for a in ("ax", "ay")
+            for i in range(int(r.integers(4, 15)))] + [("injury", 99, "az", 0.01), ("regular", 99, "ax", None)]
+    for got in significance.detection_check(_test_rows(spark, rows), "injury", "regular", ("ax", "ay", "az")).collect():
+        some, others = ([p for c, _, a, p in rows if c == k and a == got.axis and p is not None]
+                        for k in ("injury", "regular"))
+        wins = [(p < q) + (p == q) / 2 for p in some for q in others]
+        assert (got.injury_pairs, got.regular_pairs) == (len(some), len(others))
+        assert (got.injury_flagged, got.regular_flagged) == tuple(sum(p < 0.05 for p in x) for x in (some, others))
+        assert got.separation == (None if not wins else sum(wins) / len(wins))
+
+
 def test_spark_filter_short_long_and_bad_signals(spark):
     cut = spark.createDataFrame([("ax", 0.12, 3)], "axis string, cutoff double, filter_order int")
     lengths = [12, 13, 500, 3000]
     df = _signal_frame(spark, lengths, bad=(2, 100))
-    params = GaitParams(chunk_size=700, overlap=300)
+    params = GaitParams(chunk_size=700)
     out = signals.zero_phase_lowpass(df, cut, params=params).toPandas()
     assert len(out) == sum(lengths)
     by = {r: g.sort_values("pos") for r, g in out.groupby("recording")}

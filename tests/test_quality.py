@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 import random
 
-import pytest
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +24,7 @@ def _same(a: float, b: float) -> bool:
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-@pytest.mark.parametrize("direct_limit", [quality.DIRECT_MEDIAN_VALUES, 2])
-def test_lower_median_matches_sorting(spark, direct_limit):
+def test_lower_median_matches_sorting(spark):
     rnd = random.Random(7)
     # Made-up values for the test, including the orderings that trip up
     # bit-level comparisons: signs, zeros, subnormals, infinities and NaN.
@@ -45,7 +43,7 @@ def test_lower_median_matches_sorting(spark, direct_limit):
     df = spark.createDataFrame(rows, T.StructType([T.StructField("g", T.StringType()),
                                                    T.StructField("v", T.DoubleType())]))
     counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
-    got = {r["g"]: (r["v"], r["n"]) for r in quality.lower_median(counts, "g", "v", "n", direct_limit).collect()}
+    got = {r["g"]: (r["v"], r["n"]) for r in quality.lower_median(counts, "g", "v", "n").collect()}
     assert set(got) == set(groups)
     for k, vs in groups.items():
         assert got[k][1] == len(vs), k

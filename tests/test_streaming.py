@@ -16,8 +16,10 @@ import pytest
 from stridelab.functions.sessions import merge_sessions
 from stridelab.plans import analyses, checks
 from stridelab.streaming import jobs as streams
+from stridelab.streaming.state import PartitionedTable
 from tests.helpers import assert_same_rows, spark_rows
 
+QUARANTINE = ("recording", "file_path", "line_no", "missing", "all_empty")
 STATIC = ("recording_files", "comparisons", "axis_cutoffs", "recording_pairs")
 
 
@@ -46,28 +48,41 @@ def split_dir(data_dir, tmp_path_factory) -> str:
 
 
 def test_stream_ingest_equals_numbering(spark, split_dir):
-    got = streams.stream_ingest_samples(spark, split_dir)
+    got = streams.stream_ingest_samples(spark, split_dir, 1)
     want = analyses.numbered_samples(spark, f"{split_dir}/whole")
     assert_same_rows(spark_rows(got), spark_rows(want), ["recording", "sample_no"])
-    again = streams.stream_ingest_samples(spark, split_dir)
+    again = streams.stream_ingest_samples(spark, split_dir, 1)
     assert_same_rows(spark_rows(again), spark_rows(want), ["recording", "sample_no"])
 
 
+def test_tables_of_several_files(spark, split_dir, scratch_dir):
+    """The same tables as folders of part files, read in one batch."""
+    for table in ("accel_samples", "upload_chunks"):
+        Path(f"{scratch_dir}/{table}.parquet").mkdir()
+        for part in Path(split_dir).glob(f"{table}-*.parquet"):
+            shutil.copy(part, f"{scratch_dir}/{table}.parquet/{part.name}")
+    want = analyses.numbered_samples(spark, f"{split_dir}/whole")
+    assert_same_rows(spark_rows(streams.stream_ingest_samples(spark, scratch_dir)), spark_rows(want),
+                     ["recording", "sample_no"])
+    want = checks.chunk_completeness(spark, f"{split_dir}/whole")
+    assert_same_rows(spark_rows(streams.stream_chunk_checks(spark, scratch_dir)), spark_rows(want), ["chunk_id"])
+
+
 def test_stream_quarantine(spark, split_dir):
-    got = streams.stream_quarantine(spark, split_dir)
+    got = streams.stream_quarantine(spark, split_dir, 1)
     want = analyses.incomplete_lines(spark, f"{split_dir}/whole")
     assert_same_rows(spark_rows(got), spark_rows(want), ["file_path", "line_no"])
 
 
 def test_stream_chunk_checks(spark, split_dir):
-    got = streams.stream_chunk_checks(spark, split_dir)
+    got = streams.stream_chunk_checks(spark, split_dir, 1)
     want = checks.chunk_completeness(spark, f"{split_dir}/whole")
     assert_same_rows(spark_rows(got), spark_rows(want), ["chunk_id"])
 
 
 def test_stream_file_progress(spark, split_dir):
     from pyspark.sql import functions as F
-    got = streams.stream_file_progress(spark, split_dir)
+    got = streams.stream_file_progress(spark, split_dir, 1)
     s = spark.read.parquet(f"{split_dir}/whole/accel_samples.parquet")
     want = s.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("line_no").alias("lines"),
@@ -78,7 +93,7 @@ def test_stream_file_progress(spark, split_dir):
 
 def test_stream_arrival_counts(spark, split_dir):
     from pyspark.sql import functions as F
-    got = streams.stream_arrival_counts(spark, split_dir)
+    got = streams.stream_arrival_counts(spark, split_dir, 1)
     s = spark.read.parquet(f"{split_dir}/whole/accel_samples.parquet")
     want = (s.groupBy(F.window("received_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("chunk_id").alias("chunks"),
@@ -90,7 +105,7 @@ def test_stream_arrival_counts(spark, split_dir):
 
 def test_stream_live_segment_variance(spark, split_dir):
     from pyspark.sql import functions as F
-    got = streams.stream_live_segment_variance(spark, split_dir)
+    got = streams.stream_live_segment_variance(spark, split_dir, 1)
     n = analyses.numbered_samples(spark, f"{split_dir}/whole")
     long = n.selectExpr("recording", "sample_no", "stack(3, 'ax', ax, 'ay', ay, 'az', az) as (axis, value)")
     want = (long.withColumn("segment", F.floor((F.col("sample_no") - 1) / 150).cast("long"))
@@ -100,7 +115,7 @@ def test_stream_live_segment_variance(spark, split_dir):
 
 
 def test_upload_sessions_brute_force(spark, split_dir):
-    got = spark_rows(streams.upload_sessions(spark, split_dir))
+    got = spark_rows(streams.upload_sessions(spark, split_dir, 1))
     chunks = pd.read_parquet(f"{split_dir}/whole/upload_chunks.parquet")
     want = []
     gap = 30 * 60 * 1_000_000
@@ -143,8 +158,11 @@ def test_incremental_resume_after_stop(spark, split_dir, scratch_dir):
     root = f"{scratch_dir}/resume"
     streams.incremental_runs(spark, whole, root, runs=5, max_runs=2)
     store = streams.incremental_runs(spark, whole, root, runs=5)
+    assert_same_rows(spark_rows(PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging").read()
+                                .select(*QUARANTINE)),
+                     spark_rows(analyses.incomplete_lines(spark, whole)), ["file_path", "line_no"])
     committed = spark.read.parquet(f"{root}/commits")
     assert committed.count() == committed.distinct().count() == spark.read.parquet(
-        f"{whole}/upload_chunks.parquet").count()
+        f"{whole}/accel_samples.parquet").select("chunk_id").distinct().count()
     assert_same_rows(spark_rows(store.samples()), spark_rows(analyses.numbered_samples(spark, whole)),
                      ["recording", "sample_no"])
