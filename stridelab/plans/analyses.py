@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from stridelab.config import DEFAULT
 from stridelab.functions.names import recording_name
 from stridelab.operators import cleaning, cohorts, signals, significance
+from stridelab.operators.resampling import resample
 from stridelab.plans.study import GaitStudy, comparison_tests
+from stridelab.sources.storage import materialise
 from stridelab.sources.tables import Tables
 
 
@@ -125,6 +127,15 @@ def pvalue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).report()
 
 
+def resampled_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with every recording first brought to 100 Hz by its own
+    clock, so that slower sensors and clock jumps don't distort segments and
+    cutoffs."""
+    study = _study(spark, tables_dir)
+    samples = materialise(resample(study.complete, (DEFAULT.lo, DEFAULT.hi)))
+    return GaitStudy(study.tables, trimmed=samples).report()
+
+
 def significance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return significance.significance_summary(_study(spark, tables_dir).tests())
 
