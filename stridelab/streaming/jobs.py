@@ -345,16 +345,18 @@ def upload_sessions(spark: SparkSession, tables_dir: str, files_per_batch: int |
 def stream_event_time_windows(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, watermark: str = "10 minutes") -> DataFrame:
     """Samples per minute of recording time (file start + clock), windows
     closed by a watermark; lines arriving after their window closed are
-    dropped, which is the point of the query."""
+    dropped, which is the point of the query.  A line that is loaded or sent
+    again counts once."""
     root = _root(spark, "stream_event_time_windows", tables_dir)
     files = spark.read.schema(FILES_SCHEMA).parquet(f"{tables_dir}/recording_files.parquet").select(
         "file_path", "started_at")
     src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
     timed = (src.join(files, "file_path")
-             .where(F.col("time").isNotNull() & ~F.isnan("time") & F.col("started_at").isNotNull())
+             .where((F.abs("time") < F.lit(float("inf"))) & F.col("started_at").isNotNull())
              .withColumn("event_time", F.timestamp_micros(
                  F.unix_micros("started_at") + (F.col("time") * F.lit(1e6)).cast("long"))))
     counts = (timed.withWatermark("event_time", watermark)
+              .dropDuplicates(["file_path", "line_no", "event_time"])
               .groupBy(recording_name("file_path").alias("recording"), F.window("event_time", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("samples"))
               .select("recording", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

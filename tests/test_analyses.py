@@ -53,61 +53,84 @@ def incomplete_beta(x, a, b):
     return 1.0 - math.exp(lbt) * _betacf(b, a, 1 - x) / b
 
 
-def brute_force_tests(tables_dir):
-    s = pd.read_parquet(f"{tables_dir}/accel_samples.parquet")
-    cuts = pd.read_parquet(f"{tables_dir}/axis_cutoffs.parquet").set_index("axis")
-    comps = pd.read_parquet(f"{tables_dir}/comparisons.parquet")
-    s = s.sort_values(["file_path", "line_no", "received_at", "chunk_id"])
-    cur = s.groupby(["file_path", "line_no"], sort=False).tail(1)
-    ok = cur[["ax", "ay", "az"]].notna().all(axis=1)
-    cur = cur[ok].copy()
+def plain_current(samples: pd.DataFrame) -> pd.DataFrame:
+    """The last received version of each file line."""
+    s = samples.sort_values(["file_path", "line_no", "received_at", "chunk_id"])
+    cur = s.groupby(["file_path", "line_no"], sort=False).tail(1).copy()
     cur["recording"] = [re.sub(r"\.[^.]*$", "", p.rsplit("/", 1)[-1]) for p in cur["file_path"]]
-    cur = cur.sort_values(["recording", "file_path", "line_no"])
-    cur["sample_no"] = cur.groupby("recording").cumcount() + 1
-    cur = cur[(cur["sample_no"] > 400) & (cur["sample_no"] < 6400)]
-    moments = {}
-    for rec, g in cur.groupby("recording"):
+    return cur
+
+
+def plain_signals(current: pd.DataFrame, cuts: pd.DataFrame) -> dict:
+    """Raw and filtered values of each trimmed (recording, axis)."""
+    cur = current[current[["ax", "ay", "az"]].notna().all(axis=1)].sort_values(["recording", "file_path", "line_no"])
+    number = cur.groupby("recording").cumcount() + 1
+    found = {}
+    for rec, g in cur[(number > 400) & (number < 6400)].groupby("recording"):
         for axis in ("ax", "ay", "az"):
             x = g[axis].to_numpy(dtype=float)
-            if len(x) <= 12 or not np.isfinite(x).all():
-                moments[(rec, axis)] = (0, None, None)
-                continue
-            y = brute_force_zero_phase(x, float(cuts.loc[axis, "cutoff"]))
-            var = [np.var(y[i:i + 150], ddof=1) for i in range(0, len(y), 150) if len(y[i:i + 150]) >= 2]
-            n = len(var)
-            moments[(rec, axis)] = (n, float(np.mean(var)) if n else None, float(np.var(var, ddof=1)) if n >= 2 else None)
-    recs = sorted({r for r, _ in moments})
-    cohort = {}
-    for r in recs:
-        for act in ("regular", "injury", "hand"):
-            if act in r:
-                for side in ("L", "R"):
-                    if side in r:
-                        cohort.setdefault((act, side), []).append(r)
-    rows = []
-    for c in comps.itertuples():
-        a = sorted(cohort.get((c.a_activity, c.a_side), []), key=lambda v: v.encode())
-        b = sorted(cohort.get((c.b_activity, c.b_side), []), key=lambda v: v.encode())
-        for i, (ra, rb) in enumerate(zip(a, b), start=1):
-            for axis in ("ax", "ay", "az"):
-                na, ma, va = moments.get((ra, axis), (0, None, None))
-                nb, mb, vb = moments.get((rb, axis), (0, None, None))
-                dof = na + nb - 2
-                t = p = None
-                if na >= 2 and nb >= 2:
-                    sp2 = ((na - 1) * va + (nb - 1) * vb) / dof
-                    if sp2 > 0:
-                        t = (ma - mb) / math.sqrt(sp2 * (1 / na + 1 / nb))
-                        p = incomplete_beta(dof / (dof + t * t), dof / 2, 0.5)
-                rows.append({"comparison": c.comparison, "pair_no": i, "axis": axis, "a_recording": ra,
-                             "b_recording": rb, "n_a": na, "n_b": nb, "dof": dof, "mean_a": ma, "mean_b": mb,
-                             "t_stat": t, "p_value": p})
+            fine = len(x) > 12 and np.isfinite(x).all()
+            found[rec, axis] = x, brute_force_zero_phase(x, float(cuts.loc[axis, "cutoff"])) if fine else None
+    return found
+
+
+def plain_variances(signal, size=150) -> list[float]:
+    y = signal[1] if signal and signal[1] is not None else []
+    return [float(np.var(y[i:i + size], ddof=1)) for i in range(0, len(y), size) if len(y[i:i + size]) >= 2]
+
+
+def plain_ttest(a: list[float], b: list[float]) -> dict:
+    na, nb = len(a), len(b)
+    dof, t, p = na + nb - 2, None, None
+    if na >= 2 and nb >= 2:
+        pooled = ((na - 1) * np.var(a, ddof=1) + (nb - 1) * np.var(b, ddof=1)) / dof
+        if pooled > 0:
+            t = float((np.mean(a) - np.mean(b)) / math.sqrt(pooled * (1 / na + 1 / nb)))
+            p = incomplete_beta(dof / (dof + t * t), dof / 2, 0.5)
+    return {"n_a": na, "n_b": nb, "dof": dof, "mean_a": float(np.mean(a)) if na else None,
+            "mean_b": float(np.mean(b)) if nb else None, "t_stat": t, "p_value": p}
+
+
+def plain_cohorts(signals: dict) -> dict:
+    """Recordings by (activity, side), in binary order of their names."""
+    names = sorted({r for r, _ in signals}, key=str.encode)
+    return {(act, side): [r for r in names if act in r and side in r]
+            for act in ("regular", "injury", "hand") for side in ("L", "R")}
+
+
+def plain_tests(signals: dict, comparisons: pd.DataFrame, size=150) -> list[dict]:
+    cohort, rows = plain_cohorts(signals), []
+    for c in comparisons.itertuples():
+        pairs = zip(cohort[c.a_activity, c.a_side], cohort[c.b_activity, c.b_side])
+        for i, (a, b) in enumerate(pairs, start=1):
+            rows += [{"comparison": c.comparison, "pair_no": i, "axis": axis, "a_recording": a, "b_recording": b,
+                      **plain_ttest(*(plain_variances(signals[r, axis], size) for r in (a, b)))}
+                     for axis in ("ax", "ay", "az")]
     return rows
 
 
+def plain_report(tests: list[dict]) -> list[dict]:
+    by = {(r["comparison"], r["pair_no"], r["axis"]): r["p_value"] for r in tests}
+    return [{"pair_no": n, **{name: by.get((comp, n, axis)) for name, comp, axis in REPORT_COLUMNS}}
+            for n in sorted({r["pair_no"] for r in tests})]
+
+
+class PlainStudy:
+    """The tables of a folder and what a plain reading of them gives."""
+
+    def __init__(self, folder):
+        for name in ("accel_samples", "recording_files", "recording_pairs", "comparisons", "axis_cutoffs", "upload_chunks"):
+            setattr(self, name, pd.read_parquet(f"{folder}/{name}.parquet"))
+        self.cuts = self.axis_cutoffs.set_index("axis")
+        self.current = plain_current(self.accel_samples)
+        self.signals = plain_signals(self.current, self.cuts)
+        self.cohorts = plain_cohorts(self.signals)
+        self.tests = plain_tests(self.signals, self.comparisons)
+
+
 @pytest.fixture(scope="module")
 def expected(data_dir):
-    return brute_force_tests(str(data_dir / "odd"))
+    return PlainStudy(data_dir / "odd").tests
 
 
 def test_two_sample_ttest_brute_force(spark, data_dir, expected):
@@ -117,11 +140,7 @@ def test_two_sample_ttest_brute_force(spark, data_dir, expected):
 
 def test_report_layout(spark, data_dir, expected):
     got = spark_rows(analyses.pvalue_report(spark, str(data_dir / "odd")))
-    by = {(r["comparison"], r["pair_no"], r["axis"]): r["p_value"] for r in expected}
-    pairs = sorted({r["pair_no"] for r in expected})
-    want = [{"pair_no": n, **{name: by.get((comp, n, axis)) for name, comp, axis in REPORT_COLUMNS}}
-            for n in pairs]
-    assert_same_rows(got, want, ["pair_no"], rel=1e-8, abs_=1e-12)
+    assert_same_rows(got, plain_report(expected), ["pair_no"], rel=1e-8, abs_=1e-12)
 
 
 def test_summary_and_ratio(spark, data_dir, expected):
@@ -132,7 +151,13 @@ def test_summary_and_ratio(spark, data_dir, expected):
         ps = [e["p_value"] for e in rows if e["p_value"] is not None]
         assert r["pairs"] == len(rows) and r["tested"] == len(ps)
         assert r["below"] == sum(p < 0.05 for p in ps)
+        assert r["min_p"] == (pytest.approx(min(ps), rel=1e-8) if ps else None)
+    assert set(summary) >= {(e["comparison"], e["axis"]) for e in expected}
     ratios = spark_rows(analyses.variance_ratios(spark, base))
+    means = {(e["comparison"], e["pair_no"], e["axis"]): (e["mean_a"], e["mean_b"]) for e in expected}
+    assert len(ratios) == len(expected)
     for r in ratios:
+        a, b = means[r["comparison"], r["pair_no"], r["axis"]]
+        assert r["ratio"] == (pytest.approx(a / b, rel=1e-8) if a is not None and b else None)
         if r["ratio"] is not None and r["ratio"] > 0:
             assert math.isclose(r["log2_ratio"], math.log2(r["ratio"]), rel_tol=1e-12)

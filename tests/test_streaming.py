@@ -166,3 +166,29 @@ def test_incremental_resume_after_stop(spark, split_dir, scratch_dir):
         f"{whole}/accel_samples.parquet").select("chunk_id").distinct().count()
     assert_same_rows(spark_rows(store.samples()), spark_rows(analyses.numbered_samples(spark, whole)),
                      ["recording", "sample_no"])
+
+
+def test_latest_pair_updates_are_the_tests_of_all_lines(spark, split_dir):
+    key = ["comparison", "pair_no", "axis"]
+    latest = {}
+    for row in sorted(spark_rows(streams.stream_pvalue_updates(spark, split_dir, 1)), key=lambda r: r["batch_id"]):
+        latest[tuple(row[k] for k in key)] = {k: v for k, v in row.items() if k != "batch_id"}
+    want = spark_rows(analyses.pair_tests(spark, f"{split_dir}/whole"))
+    assert_same_rows(list(latest.values()), want, key, rel=1e-8)
+
+
+def test_minutes_of_recording_time(spark, split_dir):
+    """All lines in one batch: none is late, and the watermark closes all
+    windows but those of the last ten minutes."""
+    samples = pd.read_parquet(f"{split_dir}/whole/accel_samples.parquet")
+    files = pd.read_parquet(f"{split_dir}/whole/recording_files.parquet")
+    lines = samples.merge(files[["file_path", "started_at"]], on="file_path").dropna(subset=["time", "started_at"])
+    lines["at"] = lines["started_at"] + pd.to_timedelta((lines["time"] * 1e6).astype("int64"), unit="us")
+    lines = lines.drop_duplicates(["file_path", "line_no", "at"])
+    lines["minute"] = lines["at"].dt.floor("min")
+    lines["recording"] = lines["file_path"].str.replace(r".*/", "", regex=True).str.replace(r"\.[^.]*$", "", regex=True)
+    closed = lines[lines["minute"] + pd.Timedelta("1min") <= lines["at"].max() - pd.Timedelta("10min")]
+    want = {(r, m.value // 1000): n for (r, m), n in closed.groupby(["recording", "minute"]).size().items()}
+    got = {(r["recording"], r["window_start"]): r["samples"]
+           for r in spark_rows(streams.stream_event_time_windows(spark, f"{split_dir}/whole"))}
+    assert want and got == want
