@@ -42,7 +42,7 @@ class Encoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of words of a blank and letters, each of which is one unit.
