@@ -170,8 +170,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     rows that repeat one are the same document.
 
     Whole copies of a text are settled by their hash and enter the search
-    once.  A passage between different texts is compared in one group, with
-    one entry for each document that has it.
+    once.  A passage between different texts is compared in one group.  Places
+    with the same surroundings are settled before that, in the task that reads
+    them, and enter the group once.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     prints = materialise(docs.select("doc_id", F.md5("text").alias("md5"), F.octet_length("text").alias("bytes")))
@@ -186,18 +187,30 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def sort(batches):
         for batch in batches:
-            runs = {}
+            first, later, runs = {}, [], {}
             for doc, text, wanted in zip(batch["doc_id"].tolist(), batch["text"], batch["wanted"]):
                 data = text.encode()
                 for w in wanted:
                     p = w["place"]
-                    runs.setdefault(w["part"], []).append(
-                        (data[p:p + length], data[max(0, p - length + ANCHOR):p], doc, p))
-            yield pd.DataFrame({"part": list(runs), "run": [front_code(sorted(r)) for r in runs.values()]})
+                    around = w["part"], data[p:p + length], data[max(0, p - length + ANCHOR):p]
+                    here = doc, p
+                    known = first.setdefault(around, here)
+                    if known != here:  # all strings around the later one have occurred
+                        first[around] = min(known, here)
+                        doc_, p_ = max(known, here)
+                        if len(around[1]) + len(around[2]) >= length:
+                            later.append((doc_ % parts, doc_, p_ - len(around[2]), p_ + len(around[1])))
+            for (part, right, left), here in first.items():
+                runs.setdefault(part, []).append((right, left, *here))
+            yield pd.DataFrame({"part": list(runs), "run": [front_code(sorted(r)) for r in runs.values()],
+                                "doc": 0, "start": 0, "end": 0})
+            if later:
+                yield pd.DataFrame(later, columns=["part", "doc", "start", "end"]).assign(run=None)
 
     def merge(table: pd.DataFrame) -> pd.DataFrame:
-        spans, group = [], []
-        for entry in merge_runs(table["run"].tolist()):
+        settled = table["run"].isna()
+        spans, group = list(table.loc[settled, ["doc", "start", "end"]].itertuples(index=False, name=None)), []
+        for entry in merge_runs(table.loc[~settled, "run"].tolist()):
             if entry[0] < ANCHOR:
                 if len(group) > 1:
                     spans += _repeated(group, length)
@@ -214,7 +227,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
              .groupBy("doc").agg(F.collect_set(F.struct(
                  "place", F.pmod("hash", F.lit(parts)).cast("int").alias("part"))).alias("wanted")))
     spans = (docs.join(twice, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "wanted")
-             .mapInPandas(sort, "part int, run binary").groupBy("part")
+             .mapInPandas(sort, "part int, run binary, doc long, start int, end int").groupBy("part")
              .applyInPandas(merge, "doc long, start int, end int")
              .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")))
     whole = copies.distinct().withColumnRenamed("copy", "_copy")
