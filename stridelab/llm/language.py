@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelab.llm.frames import small_side
 from stridelab.sources.storage import materialise
 
 
@@ -187,8 +188,12 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500) -> LanguageM
     hash of ``doc_id``.  A fifth of them isn't counted but shows how unlike
     its language a text can be: ten times that much is rejected later.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    hashed = F.xxhash64("doc_id")
+    # The smallest hashes, some to spare, so that no task ranks a whole language.
+    low = hashed / 2.0 ** 64 + 0.5 <= 4 * docs_per_language / F.col("count")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
+    chosen = (known.join(small_side(known.groupBy("lang").count()), "lang").where(low)
               .withColumn("nth", rank).where(F.col("nth") <= docs_per_language)
               .select(F.col("doc_id").alias("chosen"), "nth").distinct())
     sample = materialise(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen"])
