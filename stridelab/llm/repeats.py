@@ -204,8 +204,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 runs.setdefault(part, []).append((right, left, *here))
             yield pd.DataFrame({"part": list(runs), "run": [front_code(sorted(r)) for r in runs.values()],
                                 "doc": 0, "start": 0, "end": 0})
-            if later:
-                yield pd.DataFrame(later, columns=["part", "doc", "start", "end"]).assign(run=None)
+            merged = []
+            for span in sorted(later):
+                if merged and merged[-1][1] == span[1] and span[2] <= merged[-1][3]:
+                    merged[-1] = *merged[-1][:3], max(merged[-1][3], span[3])
+                else:
+                    merged.append(span)
+            if merged:
+                yield pd.DataFrame(merged, columns=["part", "doc", "start", "end"]).assign(run=None)
 
     def merge(table: pd.DataFrame) -> pd.DataFrame:
         settled = table["run"].isna()
