@@ -21,6 +21,8 @@ from stridelab.sources.storage import materialise
 
 #: Bytes of an anchor.
 ANCHOR = 32
+#: Texts whose anchors a task finds at once.
+CHUNK = 256
 #: Bytes of text for each part of the sorted suffixes.
 PART_BYTES = 16 << 20
 _FACTOR = 0x9E3779B97F4A7C15
@@ -180,10 +182,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     copies = materialise(prints.join(firsts, "md5").where("doc_id != first").select(F.col("doc_id").alias("copy")))
     parts = max(1, -(-(prints.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES))
 
-    @F.pandas_udf("array<struct<place: int, hash: long>>")
-    def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"place": p, "hash": h} for p, h in zip(places.tolist(), hashes.view("i8").tolist())]
-                          for places, hashes in (anchors(t.encode(), length) for t in texts)])
+    def find(batches):
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                part = batch.iloc[at:at + CHUNK]
+                places, hashes = zip(*[anchors(t.encode(), length) for t in part["text"]])
+                yield pd.DataFrame({"doc": np.repeat(part["doc_id"].to_numpy(), [len(p) for p in places]),
+                                    "place": np.concatenate(places).astype("i4"),
+                                    "hash": np.concatenate(hashes).view("i8")})
 
     def sort(batches):
         for batch in batches:
@@ -227,8 +233,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return pd.DataFrame(spans, columns=["doc", "start", "end"])
 
     found = (docs.join(small_side(copies, 2_000_000), F.col("doc_id") == F.col("copy"), "left_anti")
-             .select(F.col("doc_id").alias("doc"), F.explode(find("text")).alias("a"))
-             .select("doc", "a.place", "a.hash"))
+             .mapInPandas(find, "doc long, place int, hash long"))
     twice = (found.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1")
              .groupBy("doc").agg(F.collect_set(F.struct(
                  "place", F.pmod("hash", F.lit(parts)).cast("int").alias("part"))).alias("wanted")))
