@@ -16,6 +16,11 @@ from stridelab.sources.storage import materialise
 
 ORDER = 4
 DISCOUNT = 0.75
+#: Symbols of a text that may be in another language than the rest.
+PIECE = 128
+#: A language's limit lies so many deviations above this quantile of its
+#: held-out texts: rare texts, such as one word over and over, come near it.
+QUANTILE, MARGIN = 0.98, 8.0
 #: Odd multipliers of the hash of up to ORDER symbols.
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], "u8")
 
@@ -83,15 +88,15 @@ class Table:
 class LanguageModel:
     """Models of several languages over shared tables, one for each order.
 
-    ``usual``: mean cross-entropy and spread of known texts of each language;
-    ``limit``: how many deviations above it a text of the language can be.
+    ``usual``: cross-entropy and spread of typical texts of each language;
+    ``limits``: how many deviations above it a text of the language can be.
     """
 
     languages: list[str]
     tables: list[Table]
     unseen: np.ndarray
     usual: np.ndarray | None = None
-    limit: float = np.inf
+    limits: np.ndarray | None = None
 
     def surprise(self, codes: np.ndarray) -> np.ndarray:
         """Bits of each symbol under each language."""
@@ -125,15 +130,17 @@ class LanguageModel:
         mean = bits.mean(axis=0, dtype="f8")
         best = int(mean.argmin())
         share = 1 / np.exp2(np.maximum(-60, (mean[best] - mean) * len(bits))).sum()
-        return self.languages[best], float(share), bool(self.distance(bits, mean, best) > self.limit)
+        strange = self.limits is not None and self.distance(bits, best) > self.limits[best]
+        return self.languages[best], float(share), bool(strange)
 
-    def distance(self, bits: np.ndarray, mean: np.ndarray, language: int) -> float:
-        """Deviations above the language's usual cross-entropy; short texts
-        deviate more."""
-        if self.usual is None:
-            return 0.0
-        center, spread = self.usual[language]
-        return (mean[language] - center) / np.sqrt(spread ** 2 + (bits[:, language].var() + 1) / len(bits))
+    def distance(self, bits: np.ndarray, language: int) -> float:
+        """Deviations above the usual cross-entropy; short texts deviate more.
+
+        Each piece of the text counts in the language that suits it best, so
+        a text in several known languages isn't far from them.
+        """
+        above = np.add.reduceat(bits - self.usual[:, 0], np.arange(0, len(bits), PIECE)).min(axis=1).sum() / len(bits)
+        return above / np.sqrt(self.usual[language, 1] ** 2 + (bits[:, language].var() + 1) / len(bits))
 
 
 def kneser_ney(counts: pd.DataFrame, languages: list[str]) -> LanguageModel:
@@ -181,12 +188,21 @@ def kneser_ney(counts: pd.DataFrame, languages: list[str]) -> LanguageModel:
     return LanguageModel(languages, tables, unseen)
 
 
+def _middle(values: np.ndarray, weights: np.ndarray) -> float:
+    """Weighted median."""
+    order = np.argsort(values)
+    total = np.cumsum(weights[order])
+    return float(values[order][np.searchsorted(total, total[-1] / 2)])
+
+
 def learn_languages(docs: DataFrame, docs_per_language: int = 1500) -> LanguageModel:
     """Fit the models on documents whose ``lang`` is known.
 
     Reads ``docs_per_language`` whole documents of each language, chosen by a
     hash of ``doc_id``.  A fifth of them isn't counted but shows how unlike
-    its language a text can be: ten times that much is rejected later.
+    its language a text can be.  These texts stand for the language that the
+    model gives them, and medians and a quantile describe them, so that a few
+    odd texts or wrong labels don't move the limit.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang")
     hashed = F.xxhash64("doc_id")
@@ -219,24 +235,28 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500) -> LanguageM
     def measure(batches):
         for batch in batches:
             rows = []
-            for lang, codes in zip(batch["lang"], map(symbols, batch["text"])):
-                if codes.size and lang in model.languages:
-                    bits = model.surprise(codes)[:, model.languages.index(lang)]
-                    rows.append((lang, float(bits.mean()), float(bits.var()), len(bits)))
-            yield pd.DataFrame(rows, columns=["lang", "mean", "var", "n"])
-
-    tests = (sample.where("test").select("lang", "text")
-             .mapInPandas(measure, "lang string, mean double, var double, n long").toPandas())
-    usual, most = np.tile([np.log2(30.0), 1.0], (len(model.languages), 1)), 1.0
-    for i, lang in enumerate(model.languages):
-        own = tests[tests["lang"] == lang]
+            for codes in map(symbols, batch["text"]):
+                if codes.size:
+                    bits = model.surprise(codes)
+                    mean = bits.mean(axis=0, dtype="f8")
+                    best = int(mean.argmin())
+                    away = 0.0 if model.usual is None else float(model.distance(bits, best))
+                    rows.append((best, float(mean[best]), len(bits), away))
+            yield pd.DataFrame(rows, columns=["best", "mean", "n", "away"])
+
+    def held_out() -> list[pd.DataFrame]:
+        tests = (sample.where("test").select("text")
+                 .mapInPandas(measure, "best int, mean double, n long, away double").toPandas())
+        return [tests[tests["best"] == i] for i in range(len(model.languages))]
+
+    usual = np.tile([np.log2(30.0), 1.0], (len(model.languages), 1))
+    for i, own in enumerate(held_out()):
         if len(own) > 1:
-            center = np.average(own["mean"], weights=own["n"])
-            spread = np.sqrt(np.average((own["mean"] - center) ** 2, weights=own["n"]))
-            usual[i] = center, max(spread, 0.05)
-            most = max(most, float(((own["mean"] - center)
-                                    / np.sqrt(usual[i][1] ** 2 + (own["var"] + 1) / own["n"])).max()))
-    model.usual, model.limit = usual, 10 * most
+            mean, n = own["mean"].to_numpy(), own["n"].to_numpy()
+            center = _middle(mean, n)
+            usual[i] = center, max(1.4826 * _middle(np.abs(mean - center), n), 0.05)
+    model.usual = usual
+    model.limits = MARGIN + np.array([max(0.0, own["away"].quantile(QUANTILE)) if len(own) else 0.0 for own in held_out()])
     return model
 
 

@@ -33,6 +33,23 @@ def test_held_out_texts(spark, odd_docs, no_docs):
     assert identify_languages(no_docs, model).count() == 0
 
 
+def test_unlike_texts_are_rejected_despite_wrong_labels(spark):
+    noise = lambda seed, letters: " ".join("".join(random.Random(f"{seed} {i}").choices(letters, k=6)) for i in range(60))
+    rows = [(i, prose(lang, i, 80), lang) for i in range(400) for lang in ENDINGS]
+    # Made-up wrong labels: another script, another known language and noise.
+    rows += [(1000 + i, noise(i, "абвгдежзиклм"), "aa") for i in range(4)]
+    rows += [(1010 + i, prose("cc", 1000 + i, 2000), "bb") for i in range(4)]
+    rows += [(1020 + i, noise(i, "bcdfhjklmpqvwxyz") * 20, "cc") for i in range(4)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    strange = ["Другой язык с другими буквами и словами, которых здесь никто не знает. " * 3,
+               "Suomen kieli kuuluu uralilaisten kielten ryhmään ja sitä puhutaan pääosin Suomessa. " * 3,
+               noise("new", "abcdefghijklmnopqrstuvwxyz")]
+    known = [prose(lang, 5000 + i, 5 + 20 * i) for i in range(30) for lang in ENDINGS]
+    known += [prose("aa", 1, 400) + "\n" + prose("cc", 1, 400)]  # two languages
+    assert [model.judge(t)[2] for t in strange] == [True] * 3
+    assert not any(model.judge(t)[2] for t in known)
+
+
 def test_nothing_to_learn_from(odd_docs, no_docs):
     assert {r.lang_pred for r in identify_languages(odd_docs, learn_languages(no_docs)).collect()} == {"und"}
 
