@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelab.llm.frames import small_side
 from stridelab.sources.storage import materialise
 
 
@@ -12,6 +13,8 @@ from stridelab.sources.storage import materialise
 #: are counted exactly.  Over five standard errors of a sketch of 2^12 cells.
 MARGIN = 0.1
 DOCS_PER_FAMILY = 4
+#: Independent hashes whose minima tell families apart.
+HASHES = 64
 
 
 def _line_hashes(text):
@@ -28,29 +31,33 @@ def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     documents.  So a text that was copied to many sites is not boilerplate.
     Lines without text never are.
 
+    The smallest hash can also be that of a boilerplate line, which makes one
+    family of unrelated pages.  So the families are the mean over ``HASHES``
+    hashes, and the share of lines that a page has for itself decides.
+
     Lines that are too rare in total drop out first.  HyperLogLog sketches of
-    sites and families then merge per line; only lines near a threshold have
-    their sites and families counted exactly.
+    sites then merge per line; only lines near the threshold have their sites
+    counted exactly.  Families are counted for lines on enough sites.
     """
-    lines = (docs.where(F.col("source").isNotNull() & F.col("text").isNotNull())
-             .select("source", F.array_distinct(_line_hashes(F.col("text"))).alias("lines"))
-             .select("source", F.array_min("lines").alias("family"), F.explode("lines").alias("line"))
-             .where(F.col("line") != F.xxhash64(F.lit(""))))
+    pages = (docs.where(F.col("source").isNotNull() & F.col("text").isNotNull())
+             .select("source", F.array_remove(F.array_distinct(_line_hashes(F.col("text"))),
+                                              F.xxhash64(F.lit(""))).alias("lines")))
+    lines = pages.select("source", F.explode("lines").alias("line"))
     frequent = (lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
                 .select(F.col("line").alias("frequent")))
-    seen = materialise(lines.join(frequent, F.col("line") == F.col("frequent"))
-                        .groupBy("line", "source", "family").agg(F.count("*").alias("n")))
-    spread = materialise(seen.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("family")).alias("families"),
-        (F.sum("n") / DOCS_PER_FAMILY).alias("needed")))
-    enough = (F.col("sites") >= min_sites) & (F.col("families") >= F.col("needed"))
-    near = ((F.abs(F.col("sites") - min_sites) <= MARGIN * min_sites + 1)
-            | (F.abs(F.col("families") - F.col("needed")) <= MARGIN * F.col("needed") + 1))
+    seen = materialise(lines.join(frequent, F.col("line") == F.col("frequent")).select("line", "source").distinct())
+    spread = materialise(seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("sites")))
+    near = F.abs(F.col("sites") - min_sites) <= MARGIN * min_sites + 1
     exact = (seen.join(spread.where(near).select("line"), "line", "left_semi").groupBy("line")
-             .agg(F.count_distinct("source").alias("sites"), F.count_distinct("family").alias("families"),
-                  (F.sum("n") / DOCS_PER_FAMILY).alias("needed")))
-    return spread.where(~near & enough).select("line").union(exact.where(enough).select("line"))
+             .agg(F.count("*").alias("sites")))
+    wide = materialise(spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line"))
+    least = F.transform(F.sequence(F.lit(1), F.lit(HASHES)), lambda seed: F.array_min(
+        F.transform("lines", lambda x: F.xxhash64(x, seed))))
+    families = (pages.select("lines", least.alias("least")).select("least", F.explode("lines").alias("line"))
+                .join(small_side(wide), "line").select("line", F.explode("least").alias("family"))
+                .groupBy("line", "family").agg(F.count("*").alias("n")))
+    return (families.groupBy("line").agg(F.count("*").alias("families"), F.sum("n").alias("n"))
+            .where(F.col("families") * DOCS_PER_FAMILY >= F.col("n")).select("line"))
 
 
 def drop_shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:

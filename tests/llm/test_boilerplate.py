@@ -21,6 +21,18 @@ def test_only_lines_of_unrelated_pages_on_many_sites_go(spark):
     assert shared_lines(docs, 9).count() == 2
 
 
+def test_short_pages_lose_their_menu_whatever_its_words(spark):
+    rows = []
+    for own, menu in ((1, 1), (3, 5)):
+        for wording in range(40):
+            shared = [f"menu {own} {wording} {i}" for i in range(menu)]
+            rows += [(len(rows) + site, "\n".join([f"text {own} {wording} {site} {i}" for i in range(own)] + shared),
+                      f"site{site}") for site in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in drop_shared_lines(docs, 10).collect()}
+    assert got == {d: "\n".join(x for x in t.split("\n") if x.startswith("text")) for d, t, _ in rows}
+
+
 def test_many_sites_are_past_the_margin(spark):
     rows = [(i, f"{sentences(i, 9)}\nnotice\n{'rare' if i < 25 else 'other'}", f"site{i}") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
