@@ -50,9 +50,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     of at least ``similarity``.  Case and punctuation don't matter.
 
     A similar passage holds most of the item's shingles, so each shared one
-    tells where the item would start in the document.  The passages there
-    get SimHash fingerprints; one within the radius agrees with the item's in
-    at least one block of bits, and those are compared shingle by shingle.
+    tells where the item would start in the document.  Parts of the item can
+    have moved, so passages that start at a shared shingle are tried too, if
+    enough shared ones follow: any similar passage can be shifted to such a
+    start without losing one.  The passages get SimHash fingerprints; one
+    within the radius agrees with the item's in at least one block of bits,
+    and those are compared shingle by shingle.
 
     Returns ``doc_id``, ``item_id``, ``start`` (shingles of the document
     before the passage) and ``similarity``.  Null and empty texts, and items
@@ -70,8 +73,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     starts = hits.join(small_side(places), hits["hash"] == places["shingle"])
     enough = (starts.groupBy("doc", "item", "n").agg(F.count_distinct("p").alias("shared"))
               .where(F.col("shared") >= similarity * F.col("n")).select("doc", "item"))
-    windows = materialise(starts.join(enough, ["doc", "item"])
-                           .select("doc", "item", "n", (F.col("p") - F.col("q")).alias("start")).distinct())
+    likely = starts.join(enough, ["doc", "item"])
+    # In lengths of the item, the last place of a passage is less than 1 from its first.
+    follow = F.expr("count(*) over (partition by doc, item order by p / n "
+                    "range between current row and 0.9999999D following)")
+    moved = (likely.select("doc", "item", "n", "p").distinct().withColumn("follow", follow)
+             .where(F.col("follow") >= similarity * F.col("n")).select("doc", "item", "n", F.col("p").alias("start")))
+    windows = materialise(likely.select("doc", "item", "n", (F.col("p") - F.col("q")).alias("start"))
+                           .union(moved).distinct())
     by_doc = windows.groupBy("doc").agg(F.collect_list(F.struct("item", "n", "start")).alias("asked"))
     passages = (docs.join(small_side(by_doc), docs["doc_id"] == F.col("doc"))
                 .select("doc", _shingles(docs["text"], words).alias("all"), "asked")

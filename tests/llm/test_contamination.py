@@ -22,14 +22,16 @@ def similar(text, item):
 
 
 def test_finds_what_trying_every_passage_finds(spark):
-    items = [(i, sentences(1000 + i, 20 + 7 * i)) for i in range(8)] + [(90, "too short"), (91, None), (92, "")]
+    items = [(i, sentences(1000 + i, 20 + 7 * i)) for i in range(8)] + [(8, sentences(1008, 80))] + [(90, "too short"), (91, None), (92, "")]
     rows = []
-    for i, (item, text) in enumerate(items[:8]):
+    for i, (item, text) in enumerate(items[:9]):
         words, around = text.split(), sentences(i, 50)
         rows += [(10 * i, f"{around} {text.upper()}! {around}"), (10 * i + 1, text),
                  (10 * i + 2, f"{around} {' '.join(words[:10] + ['new'] + words[10:])}"),
                  (10 * i + 3, f"{around} {' '.join(words[:-2])}"), (10 * i + 4, " ".join(words[::-1])),
                  (10 * i + 5, f"{' '.join(words[:len(words) // 2])} {around}"), (10 * i + 6, around)]
+        swapped = " ".join(words[len(words) // 2:] + words[:len(words) // 2])
+        rows += [(10 * i + 7, f"{around} {swapped} {around}"), (10 * i + 8, f"{around} {swapped}"), (10 * i + 9, swapped)]
     rows += [(500, None), (501, ""), (502, "too short"), rows[0]]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
