@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stridelab.config import AXES, STANDARD_FIELDS
 from stridelab.functions.names import header_names, recording_name
+from stridelab.operators.cleaning import NUMBER_BLOCK
 from stridelab.sources.storage import materialise
 
 
-
 def _standard():
     """The usual field names as an array column."""
     return F.array(*[F.lit(f) for f in STANDARD_FIELDS])
@@ -145,16 +145,21 @@ def shared_stem_recordings(samples: DataFrame, files: DataFrame, current: DataFr
         "recording", "file_paths", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
 
 
-def clock_steps(numbered: DataFrame) -> DataFrame:
-    """Time step between consecutive samples of a recording (both times
-    non-null).  Done as an equi-join on (recording, sample_no) rather than a
-    lag over the whole recording, so a long recording spreads over tasks."""
-    cur = numbered.select("recording", "sample_no", F.col("time").alias("time_after"))
-    prev = numbered.select("recording", (F.col("sample_no") + 1).alias("sample_no"),
-                           F.col("time").alias("time_before"))
-    steps = cur.join(prev, ["recording", "sample_no"])
-    steps = steps.where(F.col("time_before").isNotNull() & F.col("time_after").isNotNull())
-    return steps.withColumn("step", F.col("time_after") - F.col("time_before"))
+def clock_steps(numbered: DataFrame, block: int = NUMBER_BLOCK) -> DataFrame:
+    """Every sample with the time of the one before it in its recording
+    (``time_before``) and the ``step`` between them, null if a time is missing.
+
+    Samples are compared within blocks, so that a long recording spreads over
+    tasks; the last sample of a block is also the first of the next one.
+    """
+    own = F.floor(F.col("sample_no") / block)
+    last = F.when(F.col("sample_no") % block == block - 1, own + 1)
+    rows = numbered.select("recording", "sample_no", F.col("time").alias("time_after"),
+                           F.explode(F.array_compact(F.array(own, last))).alias("block"))
+    before = F.lag("time_after").over(Window.partitionBy("recording", "block").orderBy("sample_no"))
+    return (rows.withColumn("time_before", before).where(F.col("block") == own)
+            .select("recording", "sample_no", "time_before", "time_after",
+                    (F.col("time_after") - F.col("time_before")).alias("step")))
 
 
 def _sortable_bits(c: Column) -> Column:
@@ -198,34 +203,42 @@ def lower_median(counts: DataFrame, key: str, value: str, weight: str) -> DataFr
     return med.select(key, value, F.col("_total").alias(weight))
 
 
-def median_steps(steps: DataFrame) -> DataFrame:
-    """Lower median step per recording, from the counts of each distinct
-    step value (merged map-side before the shuffle)."""
-    counts = steps.groupBy("recording", "step").agg(F.count(F.lit(1)).alias("steps"))
-    return lower_median(counts, "recording", "step", "steps").withColumnRenamed("step", "median_step")
+def _step_counts(steps: DataFrame) -> DataFrame:
+    """How often each step value occurs per recording (merged map-side)."""
+    return steps.groupBy("recording", "step").agg(F.count(F.lit(1)).alias("steps"))
+
+
+def median_steps(counts: DataFrame) -> DataFrame:
+    """Lower median step per recording, and the number of its steps."""
+    known = counts.where("step is not null")
+    return lower_median(known, "recording", "step", "steps").withColumnRenamed("step", "median_step")
+
+
+def measured_rates(numbered: DataFrame) -> DataFrame:
+    """``steps``, their lower median and the sampling rate ``measured_hz`` that
+    follows from it, of every recording."""
+    counts = materialise(_step_counts(clock_steps(numbered)))
+    ms = F.col("median_step")
+    return counts.select("recording").distinct().join(median_steps(counts), "recording", "left").select(
+        "recording", F.coalesce(F.col("steps"), F.lit(0)).cast("long").alias("steps"), ms,
+        F.when((ms > 0) & ~F.isnan(ms), F.round(F.lit(1.0) / ms, 1)).alias("measured_hz"))
 
 
 def sampling_rate_check(numbered: DataFrame, files: DataFrame) -> DataFrame:
     """Measured sampling rate per recording against the declared rates."""
-    recs = numbered.select("recording").distinct()
-    med = median_steps(clock_steps(numbered))
     declared = (files.select(recording_name("file_path").alias("recording"), "sample_rate_hz")
                 .where(F.col("sample_rate_hz").isNotNull())
                 .groupBy("recording")
                 .agg(F.array_sort(F.collect_set("sample_rate_hz")).alias("declared_hz")))
-    out = recs.join(med, "recording", "left").join(declared, "recording", "left")
-    ms = F.col("median_step")
-    return out.select(
-        "recording", F.coalesce(F.col("steps"), F.lit(0)).cast("long").alias("steps"), ms,
-        F.when((ms > 0) & ~F.isnan(ms), F.round(F.lit(1.0) / ms, 1)).alias("measured_hz"),
-        F.coalesce(F.col("declared_hz"), F.array().cast("array<double>")).alias("declared_hz"))
+    return measured_rates(numbered).join(declared, "recording", "left").withColumn(
+        "declared_hz", F.coalesce(F.col("declared_hz"), F.array().cast("array<double>")))
 
 
 def time_gaps(numbered: DataFrame, jump: float = 1.5) -> DataFrame:
     """Consecutive samples whose step exceeds ``jump`` median steps or does
     not move forward."""
-    steps = clock_steps(numbered)
-    med = median_steps(steps).select("recording", "median_step")
+    steps = materialise(clock_steps(numbered).where("step is not null"))
+    med = median_steps(_step_counts(steps)).select("recording", "median_step")
     out = steps.join(med, "recording")
     return out.where((F.col("step") > F.lit(jump) * F.col("median_step")) | (F.col("step") <= 0)).select(
         "recording", "sample_no", "time_before", "time_after", F.col("step").alias("gap"))

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 import stridelab.functions.butterworth as _butterworth
 from stridelab.config import AXES, DEFAULT, GaitParams
 from stridelab.functions.butterworth import pad_length, seam_overlap, zero_phase
+from stridelab.functions.names import recording_name
+from stridelab.operators.cleaning import number_rows
+from stridelab.sources.storage import materialise
 
 # Ship the filter code inside each task, so executors need not have the
 # package installed.
@@ -144,40 +147,57 @@ FILTERED_SCHEMA = T.StructType([
 ])
 
 
+def cutoff_settings(cutoffs: DataFrame, axes=AXES) -> dict[str, tuple[float, int]]:
+    """Cutoff and filter order of each analysed axis (one row per axis)."""
+    rows = {r["axis"]: (float(r["cutoff"]), int(r["filter_order"])) for r in cutoffs.where(F.col("axis").isin(*axes)).collect()}
+    return {a: rows[a] for a in axes if a in rows}
+
+
+def map_recordings(trimmed: DataFrame, cutoffs: DataFrame, use, schema, carry=(), params: GaitParams = DEFAULT,
+                   lowpass: bool = True) -> DataFrame:
+    """Rows that ``use`` makes of each recording and its filtered axes.
+
+    ``use`` gets the recording's ``pos``, raw axes and the columns ``carry``
+    in order of ``pos``, and the filtered values by axis (None if an axis
+    can't be filtered; no axes without ``lowpass``).  Each recording is one
+    group, so the trim must bound it to one filter chunk.
+    """
+    if not fits_one_chunk(params):
+        raise ValueError(f"needs a trim to at most {params.chunk_size} samples")
+    settings = cutoff_settings(cutoffs, params.axes)
+    base = 0 if params.lo is None else params.lo
+    wide = trimmed.select("recording", (F.col("sample_no") - F.lit(base + 1)).cast("long").alias("pos"), *settings, *carry)
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="stable")
+        filtered = {}
+        for a, (cutoff, order) in settings.items() if lowpass else ():
+            x = pdf[a].to_numpy(dtype=np.float64)
+            filtered[a] = zero_phase(x, cutoff, order) if len(x) > pad_length(order) and np.isfinite(x).all() else None
+        return use(pdf, filtered)
+
+    return wide.groupBy("recording").applyInPandas(kernel, schema)
+
+
 def lowpass_recordings(trimmed: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT) -> DataFrame:
     """Filter every axis of every trimmed recording, one group per recording.
 
     For trims that bound each signal to one chunk this is the same result as
     split_axes followed by lowpass_filter, with a third of the rows shuffled
     and a third of the groups: the samples travel wide (ax, ay, az per row)
-    and the kernel emits one long row per axis.  The cutoff table is a fixed
-    per-axis setting (one row per axis), read once into the task closure.
+    and the kernel emits one long row per axis.
     """
     if not fits_one_chunk(params):
         return lowpass_filter(split_axes(trimmed, params.lo, params.axes), cutoffs, params)
-    axes = list(params.axes)
-    settings = {r["axis"]: (float(r["cutoff"]), int(r["filter_order"]))
-                for r in cutoffs.where(F.col("axis").isin(*axes)).collect()}
-    axes = [a for a in axes if a in settings]
-    base = 0 if params.lo is None else params.lo
-    wide = trimmed.select("recording", (F.col("sample_no") - F.lit(base + 1)).cast("long").alias("pos"), *axes)
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        n = len(pdf)
-        parts = []
-        for a in axes:
-            cutoff, order = settings[a]
-            x = pdf[a].to_numpy(dtype=np.float64)
-            if n > pad_length(order) and np.isfinite(x).all():
-                filtered = pd.array(zero_phase(x, cutoff, order), dtype="Float64")
-            else:
-                filtered = pd.array([None] * n, dtype="Float64")
-            parts.append(pd.DataFrame({"recording": pdf["recording"].to_numpy(), "axis": a,
-                                       "pos": pdf["pos"].to_numpy(), "value": x, "filtered": filtered}))
-        return pd.concat(parts, ignore_index=True)
+    def long(recording: pd.DataFrame, filtered: dict) -> pd.DataFrame:
+        n = len(recording)
+        return pd.concat([pd.DataFrame({
+            "recording": recording["recording"].to_numpy(), "axis": a, "pos": recording["pos"].to_numpy(),
+            "value": recording[a].to_numpy(), "filtered": pd.array([None] * n if x is None else x, dtype="Float64")})
+            for a, x in filtered.items()], ignore_index=True)
 
-    return wide.groupBy("recording").applyInPandas(kernel, FILTERED_SCHEMA)
+    return map_recordings(trimmed, cutoffs, long, FILTERED_SCHEMA, params=params)
 
 
 def lowpass_filter(split: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT) -> DataFrame:
@@ -210,13 +230,11 @@ def signal_moments(variances: DataFrame) -> DataFrame:
 def excerpt(current: DataFrame, start: int = 1000, stop: int = 1600, axis: str = "ax") -> DataFrame:
     """Raw rows start <= idx < stop of every recording, before any cleaning.
 
-    idx numbers each recording's current lines from 0 in file order.
+    idx numbers each recording's current lines from 0 in file order.  The
+    lines are counted and then read, so their versions are merged once before.
     """
-    from stridelab.functions.names import recording_name
-    from stridelab.operators.cleaning import number_rows
-
-    rows = current.select(recording_name("file_path").alias("recording"), "file_path", "line_no",
-                          "time", F.col(axis).alias("value"))
+    rows = materialise(current.select(recording_name("file_path").alias("recording"), "file_path", "line_no",
+                                      "time", F.col(axis).alias("value")))
     numbered = number_rows(rows, "idx", 0, keep=(start - 1, stop))
     return numbered.select("recording", "idx", "time", "value")
 

@@ -113,26 +113,44 @@ def variance_ratio(tests: DataFrame) -> DataFrame:
         F.when(ratio > 0, F.log2(ratio)).alias("log2_ratio"), "p_value")
 
 
-def _running(group: list[str], order, total: str):
-    """Sum of ``total`` over all rows before this one in ``order``."""
-    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(total).over(w), F.lit(0))
+def _in_ranges(df: DataFrame, order: str) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, numbered in ``part``, so that
+    running totals need one row per range in a single task, not all rows."""
+    return materialise(df.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+
+
+def _sum_before(ranges: DataFrame, group: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows of a group before each one."""
+    earlier = lambda *keys, by: F.coalesce(F.sum(value).over(
+        Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = (ranges.groupBy(*group, "part").agg(F.sum(value).alias(value))
+             .select(*group, "part", earlier(*group, by="part").alias("_parts")))
+    return (ranges.withColumn("_rows", earlier(*group, "part", by=order)).join(parts, [*group, "part"])
+            .withColumn(name, F.col("_parts") + F.col("_rows")).drop("_parts", "_rows"))
+
+
+def _least_from(ranges: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the smallest ``value`` of each row and all rows after it."""
+    after = Window.orderBy(F.col("part").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranges.groupBy("part").agg(F.min(value).alias("_least")).select("part", F.min("_least").over(after).alias("_later"))
+    within = Window.partitionBy("part").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranges.withColumn("_own", F.min(value).over(within)).join(parts, "part")
+            .withColumn(name, F.least("_own", "_later")).drop("_own", "_later"))
 
 
 def false_discovery_rates(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Benjamini-Hochberg q-values of all tests as one family.
 
     ``holds`` tells whether a difference survives at ``alpha``.  Tests
-    without a p-value don't count and get nulls.  The windows run over the
-    distinct p-values, one row each.
+    without a p-value don't count and get nulls.
     """
     tests = materialise(tests.select("comparison", "pair_no", "axis", "p_value"))
     counts = (tests.where(F.col("p_value").isNotNull()).groupBy(F.col("p_value").alias("p"))
               .agg(F.count(F.lit(1)).alias("n")))
     family = tests.agg(F.count("p_value")).first()[0]
-    scaled = counts.withColumn("q", family * F.col("p") / (_running([], F.col("p"), "n") + F.col("n")))
-    least = Window.orderBy(F.col("p").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    q = scaled.select("p", F.min("q").over(least).alias("q_value"))
+    scaled = (_sum_before(_in_ranges(counts, "p"), [], "p", "n", "before")
+              .withColumn("q", family * F.col("p") / (F.col("before") + F.col("n"))))
+    q = _least_from(scaled, "p", "q", "q_value").select("p", "q_value")
     return (tests.join(q, F.col("p_value") == F.col("p"), "left")
             .select("comparison", "pair_no", "axis", "p_value", "q_value",
                     (F.col("q_value") <= alpha).alias("holds")))
@@ -149,7 +167,8 @@ def detection_check(tests: DataFrame, injured: str, normal: str, axes, alpha: fl
     known = tests.where(F.col("p_value").isNotNull())
     count = lambda name, when=F.lit(True): F.count(F.when((F.col("comparison") == name) & when, 1))
     each = known.groupBy("axis", "p_value").agg(count(injured).alias("i"), count(normal).alias("r"))
-    wins = each.withColumn("won", F.col("r") * (_running(["axis"], F.col("p_value"), "i") + F.col("i") / 2))
+    wins = (_sum_before(_in_ranges(each, "p_value"), ["axis"], "p_value", "i", "smaller")
+            .withColumn("won", F.col("r") * (F.col("smaller") + F.col("i") / 2)))
     low = F.col("p_value") < alpha
     found = wins.groupBy("axis").agg(
         F.sum("i").alias("injury_pairs"), F.sum("r").alias("regular_pairs"),

@@ -7,12 +7,15 @@ comparisons, axis_cutoffs as Parquet) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab.config import DEFAULT
 from stridelab.functions.names import recording_name
 from stridelab.operators import cleaning, cohorts, signals, significance
+from stridelab.operators.permutations import permutation_pvalues
 from stridelab.operators.resampling import resample
 from stridelab.plans.study import GaitStudy, comparison_tests
 from stridelab.sources.storage import materialise
@@ -132,7 +135,7 @@ def resampled_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     clock, so that slower sensors and clock jumps don't distort segments and
     cutoffs."""
     study = _study(spark, tables_dir)
-    samples = materialise(resample(study.complete, (DEFAULT.lo, DEFAULT.hi)))
+    samples = materialise(resample(study.written, (DEFAULT.lo, DEFAULT.hi)))
     return GaitStudy(study.tables, trimmed=samples).report()
 
 
@@ -181,25 +184,10 @@ def segment_length_sweep(spark: SparkSession, tables_dir: str,
     mom = var.groupBy("segment_size", "recording", "axis").agg(
         F.count("variance").alias("n"), F.avg("variance").alias("mean"),
         F.var_samp("variance").alias("var"))
-    pairs = st.pairs.withColumn("segment_size", F.explode(F.array(*[F.lit(int(s)) for s in sizes])))
-    a = mom.select("segment_size", F.col("recording").alias("a_recording"), "axis",
-                   F.col("n").alias("_n_a"), F.col("mean").alias("mean_a"), F.col("var").alias("_var_a"))
-    b = mom.select("segment_size", F.col("recording").alias("b_recording"), "axis",
-                   F.col("n").alias("_n_b"), F.col("mean").alias("mean_b"), F.col("var").alias("_var_b"))
-    from stridelab.config import AXES
-    from stridelab.functions.ttest import pooled_ttest
-
-    rows = pairs.withColumn("axis", F.explode(F.array(*[F.lit(x) for x in AXES])))
-    rows = (rows.join(a, ["segment_size", "a_recording", "axis"], "left")
-            .join(b, ["segment_size", "b_recording", "axis"], "left"))
-    rows = (rows.withColumn("n_a", F.coalesce(F.col("_n_a"), F.lit(0)).cast("long"))
-            .withColumn("n_b", F.coalesce(F.col("_n_b"), F.lit(0)).cast("long")))
-    test = pooled_ttest(F.col("n_a"), F.col("mean_a"), F.col("_var_a"),
-                        F.col("n_b"), F.col("mean_b"), F.col("_var_b"))
-    for name, expr in test.items():
-        rows = rows.withColumn(name, expr)
-    return rows.select(F.col("segment_size").cast("long").alias("segment_size"),
-                       *significance.TTEST_COLUMNS)
+    pairs, mom = st.pairs, materialise(mom)
+    tests = [significance.two_sample_ttest(pairs, mom.where(F.col("segment_size") == size))
+             .select(F.lit(size).cast("long").alias("segment_size"), *significance.TTEST_COLUMNS) for size in sizes]
+    return reduce(DataFrame.union, tests)
 
 
 def pairing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,19 +242,40 @@ def excerpt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.excerpt(_study(spark, tables_dir).current)
 
 
+def excerpt_check(study: GaitStudy) -> DataFrame:
+    """Raw against filtered values over an excerpt of every recording."""
+    return signals.raw_vs_filtered(signals.excerpt(study.current), study.tables.cutoffs)
+
+
 def raw_and_filtered_excerpt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = _study(spark, tables_dir)
-    return signals.raw_vs_filtered(signals.excerpt(st.current), st.tables.cutoffs)
+    return excerpt_check(_study(spark, tables_dir))
 
 
-def activity_panel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def panel_series(study: GaitStudy) -> DataFrame:
     """Filtered signals with the activity and side of every cohort of their
     recording, the data behind per-activity figures."""
-    st = _study(spark, tables_dir)
-    return st.filtered.join(st.cohorts, "recording").select(
+    return study.filtered.join(study.cohorts, "recording").select(
         "activity", "side", "axis", "recording", "pos", "filtered")
 
 
+def activity_panel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel_series(_study(spark, tables_dir))
+
+
+def chart_points(study: GaitStudy) -> DataFrame:
+    """The points of every figure of the study in one table.
+
+    ``chart`` is the activity for the activity figures, and ``excerpt`` (with
+    an empty side) for the check of the filter on raw values.
+    """
+    nothing = F.lit(None).cast("double")
+    panels = panel_series(study).select(F.col("activity").alias("chart"), "side", "axis", "recording", "pos",
+                                        nothing.alias("time"), nothing.alias("value"), "filtered")
+    check = excerpt_check(study).select(F.lit("excerpt").alias("chart"), F.lit("").alias("side"), "axis", "recording",
+                                        F.col("idx").alias("pos"), "time", "value", "filtered")
+    return panels.union(check)
+
+
 def cohort_mean_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and spread of the filtered walk of each cohort at every position."""
     st = _study(spark, tables_dir)
@@ -311,8 +320,16 @@ def axis_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     A wide table needs its column names first: the recordings' names.
     """
     st = _study(spark, tables_dir)
+    filtered = st.filtered
     names = [r["recording"] for r in st.recordings.orderBy("recording").collect()]
-    return st.filtered.groupBy("axis", "pos").pivot("recording", names).agg(F.first("filtered"))
+    return filtered.groupBy("axis", "pos").pivot("recording", names).agg(F.first("filtered"))
+
+
+def permutation_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-pair tests without assuming normally distributed variances."""
+    st = _study(spark, tables_dir)
+    variances = st.variances()
+    return permutation_pvalues(st.pairs, variances, st.params.axes)
 
 
 def adjusted_pvalues(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:

@@ -79,12 +79,12 @@ def duplicate_content_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recording_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _study(spark, tables_dir)
     p = st.params
-    return quality.recording_catalog(st.current, st.complete, st.tables.files, st.cohorts,
+    return quality.recording_catalog(st.current, st.written, st.tables.files, st.cohorts,
                                      p.lo, p.hi, p.segment_size)
 
 
 def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.signal_summary(_study(spark, tables_dir).complete)
+    return quality.signal_summary(_study(spark, tables_dir).written)
 
 
 def approx_axis_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,20 +27,21 @@ class GaitStudy:
 
     ``samples`` may be given to run on a subset or a transformed copy of
     the received lines (for example the lines received by some moment);
-    ``complete`` replaces the cleaned lines, ``trimmed`` the trimmed,
-    numbered samples and ``moments`` the per-signal moments (for example
-    tables written earlier).  With
-    ``materialise`` the cleaned lines and the segment variances, each read
-    by several branches, are checkpointed once when first used.
+    ``current`` replaces the current version of each line (for example those
+    of a folder of recording files), ``complete`` the cleaned lines,
+    ``trimmed`` the trimmed, numbered samples and ``moments`` the per-signal
+    moments (for example tables written earlier).  With ``materialise`` the
+    stages that several branches read are checkpointed once when first used.
     """
 
     def __init__(self, tables: Tables, params: GaitParams = DEFAULT,
-                 samples: DataFrame | None = None, complete: DataFrame | None = None,
-                 trimmed: DataFrame | None = None, moments: DataFrame | None = None,
-                 materialise: bool = True):
+                 samples: DataFrame | None = None, current: DataFrame | None = None,
+                 complete: DataFrame | None = None, trimmed: DataFrame | None = None,
+                 moments: DataFrame | None = None, materialise: bool = True):
         self.tables = tables
         self.params = params
         self._samples = samples
+        self._current = current
         self._complete = complete
         self._trimmed = trimmed
         self._variances: dict[int, DataFrame] = {}
@@ -67,13 +68,19 @@ class GaitStudy:
 
     @cached_property
     def current(self) -> DataFrame:
-        return cleaning.dedupe_samples(self.samples)
+        return self._current if self._current is not None else cleaning.dedupe_samples(self.samples)
 
     @cached_property
     def complete(self) -> DataFrame:
+        """Complete lines, for a single reader."""
         if self._complete is not None:
             return self._complete
-        return self._checkpointed(cleaning.drop_incomplete(self.current))
+        return cleaning.drop_incomplete(self.current)
+
+    @cached_property
+    def written(self) -> DataFrame:
+        """Complete lines, written once: numbering counts and then reads them."""
+        return self.complete if self._complete is not None else self._checkpointed(self.complete)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -82,7 +89,7 @@ class GaitStudy:
     @cached_property
     def numbered(self) -> DataFrame:
         """All complete samples numbered per recording."""
-        return cleaning.number_samples(self.complete)
+        return cleaning.number_samples(self.written)
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -91,7 +98,7 @@ class GaitStudy:
         if self._trimmed is not None:
             return self._trimmed
         p = self.params
-        return cleaning.number_samples(self.complete, keep=(p.lo, p.hi))
+        return cleaning.number_samples(self.written, keep=(p.lo, p.hi))
 
     @cached_property
     def split(self) -> DataFrame:
@@ -123,11 +130,16 @@ class GaitStudy:
     @cached_property
     def recordings(self) -> DataFrame:
         """Recordings with at least one sample inside the trim: those with
-        more complete lines than it cuts from the start."""
+        more complete lines than it cuts from the start.
+
+        Only this short list is written.  If a stage before has written the
+        complete lines, they are counted there.
+        """
         if self._trimmed is not None:
-            return self._trimmed.select("recording").distinct()
-        counts = self.complete.groupBy("recording").agg(F.count(F.lit(1)).alias("lines"))
-        return counts.where(F.col("lines") > (self.params.lo or 0)).select("recording")
+            return self._checkpointed(self._trimmed.select("recording").distinct())
+        lines = self.written if "written" in vars(self) else self.complete
+        counts = lines.groupBy("recording").agg(F.count(F.lit(1)).alias("lines"))
+        return self._checkpointed(counts.where(F.col("lines") > (self.params.lo or 0)).select("recording"))
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -147,7 +159,8 @@ class GaitStudy:
 
 def comparison_tests(study: GaitStudy, *names: str) -> DataFrame:
     """Tests of some comparisons; only their recordings are filtered."""
+    lines = study.written
     pairs = materialise(study.pairs.where(F.col("comparison").isin(*names)))
     wanted = pairs.select(F.col("a_recording").alias("recording")).union(pairs.select("b_recording")).distinct()
-    part = GaitStudy(study.tables, study.params, complete=study.complete.join(wanted, "recording", "left_semi"))
+    part = GaitStudy(study.tables, study.params, complete=lines.join(wanted, "recording", "left_semi"))
     return significance.two_sample_ttest(pairs, part.moments(), study.params.axes)
