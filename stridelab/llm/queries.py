@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.llm import (boilerplate, contamination, language, packing, private_data, records, repeats, sharding, simhash,
-                           vectors)
+from stridelab.llm import (alignment, boilerplate, contamination, language, packing, phrases, private_data, records,
+                           repeats, sharding, simhash, toxicity, vectors)
 from stridelab.sources.storage import materialise, remove_folder, scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -105,3 +105,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"),
                         F.sha2(repeats.without_spans(F.col("bytes"), F.col("spans")), 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest phrases of each language, over all documents."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on all documents."""
+    return alignment.token_alignment(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                     _tokenizer("piece_bpe_32k.model"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth are never learned from."""
+    docs, held_out = _table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = _table(spark, tables_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    toxic = docs.join(known.where("toxic = 1"), "doc_id", "left_semi")
+    model = toxicity.learn_toxicity(toxic, docs.where(~held_out), prior)
+    scored = toxicity.toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
