@@ -123,7 +123,6 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     known = _table(spark, tables_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = docs.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    model = toxicity.learn_toxicity(toxic, docs.where(~held_out), prior)
+    model = toxicity.learn_toxicity(docs.where(~held_out), known.where("toxic = 1"), prior)
     scored = toxicity.toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

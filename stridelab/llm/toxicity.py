@@ -81,24 +81,28 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 1)
     return weights[:-1], float(weights[-1])
 
 
-def _about(texts: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` of the texts, by a hash of the text; all if there are fewer."""
-    known = texts.where("text is not null").select("text")
-    share = rows / max(known.count(), 1)
-    return known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
+def _about(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the documents, by a hash of their id; all if there
+    are fewer."""
+    share = min(rows / max(docs.count(), 1), 1)
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def learn_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, toxic_texts: int = 4000,
+def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, toxic_texts: int = 4000,
                    unlabelled_texts: int = 12000) -> ToxicityModel:
-    """Fit a model on ``toxic`` and ``unlabelled`` texts (column ``text``).
+    """Fit a model on unlabelled ``docs`` (``doc_id``, ``text``), those in
+    ``confirmed`` (``doc_id``) being toxic.
 
-    ``prior`` is the share of toxic texts among the unlabelled ones.  Reads
-    about ``toxic_texts`` and ``unlabelled_texts`` whole texts.  Without
-    toxic texts or letters in them, every text gets the prior as its score.
+    ``prior`` is the share of toxic documents in ``docs``.  Reads about
+    ``toxic_texts`` confirmed and ``unlabelled_texts`` other whole texts.
+    Without confirmed texts or letters in them, every text gets the prior as
+    its score.
     """
     prior = min(max(prior, 1e-3), 1 - 1e-3)
-    sample = materialise(_about(toxic, toxic_texts).withColumn("toxic", F.lit(True))
-                         .union(_about(unlabelled, unlabelled_texts).withColumn("toxic", F.lit(False))).repartition(16))
+    docs = docs.where("text is not null").select("doc_id", "text")
+    chosen = F.broadcast(_about(confirmed.select("doc_id").distinct(), toxic_texts))  # the parameter bounds it
+    sample = materialise(docs.join(chosen, "doc_id", "left_semi").select("text", F.lit(True).alias("toxic"))
+                         .union(_about(docs, unlabelled_texts).select("text", F.lit(False))).repartition(16))
 
     def holders(batches):
         seen, texts = np.zeros((2, 1 << BITS), "u4"), [0, 0]

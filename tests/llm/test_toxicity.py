@@ -20,7 +20,7 @@ def test_held_out_texts(spark, odd_docs, no_docs):
                                  "doc_id long, text string, toxic int")
     known = docs.where("doc_id < 1200")
     # Half of the toxic texts are confirmed; the others are unlabelled like the rest.
-    model = learn_toxicity(known.where("toxic = 1 and doc_id % 12 = 0"), known, 1 / 6)
+    model = learn_toxicity(known, known.where("toxic = 1 and doc_id % 12 = 0"), 1 / 6)
     held_out = docs.where("doc_id >= 1200")
     rows = toxicity(held_out, model).collect()
     wrong = [r for r in rows if (r.score >= 0.5) != (r.doc_id % 6 == 0)]
@@ -38,7 +38,7 @@ def test_corrected_risk_finds_the_share():
 
 
 def test_nothing_to_learn_from(spark, odd_docs, no_docs):
-    model = learn_toxicity(no_docs, odd_docs, 0.25)
+    model = learn_toxicity(odd_docs, no_docs, 0.25)
     assert {round(r.score, 9) for r in toxicity(odd_docs, model).collect()} == {0.25}
 
 
