@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from stridelab.llm.frames import small_side
 from stridelab.sources.storage import materialise
@@ -15,12 +18,27 @@ MARGIN = 0.1
 DOCS_PER_FAMILY = 4
 #: Independent hashes whose minima tell families apart.
 HASHES = 64
+_SEEDS = np.random.default_rng(1).integers(0, 1 << 63, HASHES, dtype="u8")
 
 
 def _line_hashes(text):
     return F.transform(F.split(text, "\n"), lambda x: F.xxhash64(F.trim(x)))
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _least(lines: pd.Series) -> pd.Series:
+    """The smallest of each of ``HASHES`` hashes over a page's line hashes."""
+    def least(page: np.ndarray) -> np.ndarray:
+        found = np.full(HASHES, np.iinfo("i8").max, "u8")
+        for i in range(0, len(page), 1024):
+            mixed = (page[i:i + 1024].view("u8")[:, None] ^ _SEEDS) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(1)
+            found = np.minimum(found, mixed.min(axis=0))
+        return found.view("i8")
+
+    return lines.map(least)
+
+
 def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """``line`` hashes of cross-site boilerplate.
 
@@ -36,26 +54,24 @@ def shared_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     hashes, and the share of lines that a page has for itself decides.
 
     Lines that are too rare in total drop out first.  HyperLogLog sketches of
-    sites then merge per line; only lines near the threshold have their sites
-    counted exactly.  Families are counted for lines on enough sites.
+    the sites of all others merge per line; only lines near the threshold
+    have their sites counted exactly.  Families are counted for lines on
+    enough sites.
     """
     pages = (docs.where(F.col("source").isNotNull() & F.col("text").isNotNull())
              .select("source", F.array_remove(F.array_distinct(_line_hashes(F.col("text"))),
                                               F.xxhash64(F.lit(""))).alias("lines")))
     lines = pages.select("source", F.explode("lines").alias("line"))
-    frequent = (lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
-                .select(F.col("line").alias("frequent")))
-    seen = materialise(lines.join(frequent, F.col("line") == F.col("frequent")).select("line", "source").distinct())
+    frequent = materialise(lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line"))
+    seen = materialise(lines.join(small_side(frequent), "line"))
     spread = materialise(seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source")).alias("sites")))
     near = F.abs(F.col("sites") - min_sites) <= MARGIN * min_sites + 1
-    exact = (seen.join(spread.where(near).select("line"), "line", "left_semi").groupBy("line")
+    exact = (seen.join(small_side(spread.where(near).select("line")), "line").distinct().groupBy("line")
              .agg(F.count("*").alias("sites")))
     wide = materialise(spread.where(~near).union(exact).where(F.col("sites") >= min_sites).select("line"))
-    least = F.transform(F.sequence(F.lit(1), F.lit(HASHES)), lambda seed: F.array_min(
-        F.transform("lines", lambda x: F.xxhash64(x, seed))))
-    families = (pages.select("lines", least.alias("least")).select("least", F.explode("lines").alias("line"))
-                .join(small_side(wide), "line").select("line", F.explode("least").alias("family"))
-                .groupBy("line", "family").agg(F.count("*").alias("n")))
+    families = (pages.select("lines", _least(F.col("lines")).alias("least")).select("least", F.explode("lines").alias("line"))
+                .join(small_side(wide), "line").select("line", F.posexplode("least").alias("nth", "family"))
+                .groupBy("line", "nth", "family").agg(F.count("*").alias("n")))
     return (families.groupBy("line").agg(F.count("*").alias("families"), F.sum("n").alias("n"))
             .where(F.col("families") * DOCS_PER_FAMILY >= F.col("n")).select("line"))
 

@@ -81,9 +81,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5,
              .where(F.col("follow") >= similarity * F.col("n")).select("doc", "item", "n", F.col("p").alias("start")))
     windows = materialise(likely.select("doc", "item", "n", (F.col("p") - F.col("q")).alias("start"))
                            .union(moved).distinct())
+    texts = docs.select("doc_id", "text")
     by_doc = windows.groupBy("doc").agg(F.collect_list(F.struct("item", "n", "start")).alias("asked"))
-    passages = (docs.join(small_side(by_doc), docs["doc_id"] == F.col("doc"))
-                .select("doc", _shingles(docs["text"], words).alias("all"), "asked")
+    passages = (texts.join(small_side(by_doc), F.col("doc_id") == F.col("doc"))
+                .select("doc", _shingles(F.col("text"), words).alias("all"), "asked")
                 .select("doc", "all", F.explode("asked").alias("w")))
     first = F.greatest(F.lit(0), F.least("w.start", F.size("all") - F.col("w.n")))
     passages = (passages.select("doc", F.col("w.item").alias("item"), first.alias("start"),

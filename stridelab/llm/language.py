@@ -212,7 +212,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1500) -> LanguageM
     chosen = (known.join(small_side(known.groupBy("lang").count()), "lang").where(low)
               .withColumn("nth", rank).where(F.col("nth") <= docs_per_language)
               .select(F.col("doc_id").alias("chosen"), "nth").distinct())
-    sample = materialise(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen"])
+    sample = materialise(docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
                           .select("lang", "text", (F.col("nth") % 5 == 0).alias("test")).repartition(16))
     columns = [f"s{i}" for i in range(ORDER)]
 

@@ -185,7 +185,8 @@ def learn_field(docs: DataFrame, max_docs: int = 10_000) -> Field:
     """
     chosen = (docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"))
               .limit(max_docs).distinct().withColumnRenamed("doc_id", "chosen"))
-    sample = docs.join(F.broadcast(materialise(chosen)), F.col("doc_id") == F.col("chosen")).select("text")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(materialise(chosen)), F.col("doc_id") == F.col("chosen"))
+              .select("text"))
 
     def count(batches):
         seen = Counter()

@@ -78,7 +78,13 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 1)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         rate = RATE * (1 - step / (STEPS + 1))
         weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights[:-1], float(weights[-1])
+    # Move the border to where the corrected share of wrong decisions is least.
+    above = lambda rows, cuts: 1 - np.searchsorted(np.sort(rows @ weights[:-1] + weights[-1]), cuts) / len(rows)
+    cuts = np.linspace(-4, 4, 161)
+    found = prior * above(toxic, cuts)
+    wrong = prior - found + np.maximum(above(unlabelled, cuts) - found, 0)
+    best = cuts[wrong <= wrong.min() + 1e-9]
+    return weights[:-1], float(weights[-1] - best[np.abs(best).argmin()])
 
 
 def _about(docs: DataFrame, rows: int) -> DataFrame:
