@@ -1,8 +1,7 @@
 """Streaming and resumable jobs over arriving sample lines and chunks.
 
 Each job reads its source folder as a file stream (new Parquet files are new
-arrivals), keeps its state in partitioned tables or Spark's state store,
-and records progress in a checkpoint, so a stopped job resumes where it
+arrivals), keeps its state in partitioned tables, and records progress in a checkpoint, so a stopped job resumes where it
 committed and a replayed micro-batch changes nothing.  The (spark,
 tables_dir) functions run the stream until the available files are consumed
 and return the final table.
@@ -72,19 +71,30 @@ class Upserts:
         self.table.merge_groups(rows, touched, self.keys)
 
 
+class Appends:
+    """foreachBatch sink adding what ``count`` makes of each batch alone."""
+
+    def __init__(self, table: PartitionedTable, count: Callable[[DataFrame], DataFrame], part_keys: list[str]):
+        self.table = table
+        self.count = count
+        self.part_keys = part_keys
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(self.count(batch).withColumn("part", part_of(*self.part_keys)), batch_id)
+
+
 def _sample_stream(spark: SparkSession, folder: str, name_glob: str, files_per_batch):
     return read_stream(spark, folder, name_glob, SAMPLES_SCHEMA, files_per_batch)
 
 
 # -- current lines: ingest, quarantine ------------------------------------------
 
-def divert_incomplete(store: LineStore, quarantine: PartitionedTable, received: DataFrame) -> None:
-    """Keep the quarantine table of the partitions that lines came into."""
-    lines = store.current_lines()
-    parts = [r["part"] for r in store.keyed(received).select("part").distinct().collect()]
-    if lines is not None and parts:
-        part_lines = lines.where(F.col("part").isin(parts))
-        quarantine.replace_parts(quarantine_incomplete(part_lines).withColumn("part", store.part_column()), parts)
+def divert_incomplete(store: LineStore, quarantine: PartitionedTable, touched: DataFrame) -> None:
+    """Bring the quarantine table up to date for the touched recordings."""
+    lines = store.current_lines(touched)
+    if lines is not None:
+        rows = quarantine_incomplete(lines).withColumn("part", part_of("recording"))
+        quarantine.merge_groups(rows, touched, ["recording"])
 
 
 def stream_ingest(spark: SparkSession, folder: str, root: str, name_glob: str = "*.parquet",
@@ -93,15 +103,15 @@ def stream_ingest(spark: SparkSession, folder: str, root: str, name_glob: str =
     """Merge arriving lines into the current-lines store under ``root``.
 
     Late and resent lines are merged whenever they arrive; nothing is dropped
-    for lateness.  The quarantine table is rewritten for the touched
-    partitions after every batch.
+    for lateness.  The quarantine table is brought up to date for the touched
+    recordings after every batch.
     """
     store = LineStore(spark, root)
-    quarantine = PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging")
+    quarantine = PartitionedTable(spark, f"{root}/quarantine")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         touched = store.apply(batch)
-        divert_incomplete(store, quarantine, batch)
+        divert_incomplete(store, quarantine, touched)
         if on_batch is not None:
             on_batch(store, touched, batch_id)
 
@@ -110,7 +120,7 @@ def stream_ingest(spark: SparkSession, folder: str, root: str, name_glob: str =
 
 
 def _quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    table = PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging").read()
+    table = PartitionedTable(spark, f"{root}/quarantine").read()
     if table is None:
         return spark.createDataFrame(
             [], "recording string, file_path string, line_no long, missing array<string>, all_empty boolean")
@@ -139,7 +149,7 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int
 def touched_moments(store: LineStore, touched: DataFrame, cutoffs: DataFrame,
                     params: GaitParams = DEFAULT) -> DataFrame:
     """Per-signal moments of the touched recordings only."""
-    samples = store.samples().join(touched.select("recording"), "recording", "left_semi")
+    samples = store.samples(touched)
     trimmed = signals.trim_samples(samples, params.lo, params.hi)
     split = signals.split_axes(trimmed, params.lo, params.axes)
     filtered = signals.lowpass_filter(split, cutoffs, params)
@@ -159,10 +169,10 @@ def stream_live_segment_variance(spark: SparkSession, tables_dir: str, files_per
     """Raw variance per segment of every recording as lines arrive (no trim,
     no filter); a late line rewrites only its recording's segments."""
     root = _root(spark, "stream_live_segment_variance", tables_dir)
-    table = PartitionedTable(spark, f"{root}/segments", f"{root}/_staging")
+    table = PartitionedTable(spark, f"{root}/segments")
 
     def on_batch(store: LineStore, touched: DataFrame, batch_id: int) -> None:
-        samples = store.samples().join(touched.select("recording"), "recording", "left_semi")
+        samples = store.samples(touched)
         pairs = ", ".join(f"'{a}', `{a}`" for a in AXES)
         long = samples.select("recording", "sample_no", F.expr(f"stack(3, {pairs}) as (axis, value)"))
         seg = (long.withColumn("segment", F.floor((F.col("sample_no") - 1) / F.lit(size)).cast("long"))
@@ -183,7 +193,7 @@ def stream_pvalue_updates(spark: SparkSession, tables_dir: str, files_per_batch:
     the pair: one row per batch, pair and axis, with the batch id."""
     root = _root(spark, "stream_pvalue_updates", tables_dir)
     tables = Tables(spark, tables_dir)
-    moments_table = PartitionedTable(spark, f"{root}/moments", f"{root}/_staging")
+    moments_table = PartitionedTable(spark, f"{root}/moments")
     updates_path = f"{root}/updates"
 
     def on_batch(store: LineStore, touched: DataFrame, batch_id: int) -> None:
@@ -210,22 +220,30 @@ def significance_schema() -> str:
             "t_stat double, p_value double")
 
 
-# -- aggregations in Spark's state store ------------------------------------------
+# -- counts of each batch, merged in a table -----------------------------------------
+
+def _merged(keys: list[str], **values) -> Callable[[DataFrame], DataFrame]:
+    """Merge the counts of several batches by key."""
+    return lambda rows: rows.groupBy(*keys, "part").agg(*[merge(c).alias(c) for c, merge in values.items()])
+
 
 def stream_arrival_counts(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly arrival volume: rows, distinct chunks and distinct files.
 
-    The streaming aggregation keeps one small row per (hour, chunk); the
-    final counts are a batch aggregation over that table.
+    Each batch adds one small row per (hour, chunk); the final counts are a
+    batch aggregation over that table.
     """
     root = _root(spark, "stream_arrival_counts", tables_dir)
+    keys = ["window_start", "window_end", "chunk_id", "file_path"]
+
+    def count(batch: DataFrame) -> DataFrame:
+        hour = F.window("received_at", "1 hour")
+        return (batch.select(hour["start"].alias("window_start"), hour["end"].alias("window_end"), "chunk_id", "file_path")
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")))
+
+    table = PartitionedTable(spark, f"{root}/per_chunk", _merged(keys, rows=F.sum))
     src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
-    per_chunk = (src.groupBy(F.window("received_at", "1 hour").alias("w"), "chunk_id", "file_path")
-                 .agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "chunk_id", "file_path", "rows"))
-    table = PartitionedTable(spark, f"{root}/per_chunk", f"{root}/_staging")
-    run_to_end(per_chunk, f"{root}/checkpoint", Upserts(table, ["window_start", "chunk_id"], ["window_start"]))
+    run_to_end(src, f"{root}/checkpoint", Appends(table, count, ["chunk_id"]), mode="append")
     rows = table.read()
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rows long, chunks long, files long")
@@ -248,12 +266,16 @@ def stream_file_progress(spark: SparkSession, tables_dir: str, files_per_batch:
     """Per-file upload progress; distinct lines are counted exactly with
     mergeable line bitmaps kept per (file, 32,768-line bucket)."""
     root = _root(spark, "stream_file_progress", tables_dir)
+    table = PartitionedTable(spark, f"{root}/per_bucket", _merged(
+        ["file_path", "bucket"], rows=F.sum, bitmap=F.bitmap_or_agg, max_line=F.max, first_received=F.min, last_received=F.max))
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("file_path", _bitmap_bucket().alias("bucket")).agg(
+            F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"), F.max("line_no").alias("max_line"),
+            F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+
     src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
-    per_bucket = src.groupBy("file_path", _bitmap_bucket().alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"), F.max("line_no").alias("max_line"),
-        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-    table = PartitionedTable(spark, f"{root}/per_bucket", f"{root}/_staging")
-    run_to_end(per_bucket, f"{root}/checkpoint", Upserts(table, ["file_path", "bucket"], ["file_path"]))
+    run_to_end(src, f"{root}/checkpoint", Appends(table, count, ["file_path"]), mode="append")
     rows = table.read()
     if rows is None:
         return spark.createDataFrame([], "file_path string, rows long, lines long, max_line long, "
@@ -269,14 +291,17 @@ def stream_chunk_checks(spark: SparkSession, tables_dir: str, files_per_batch: i
     """Chunk checks from two streams: lines per chunk (exact distinct counts
     via line bitmaps) and the chunk declarations."""
     root = _root(spark, "stream_chunk_checks", tables_dir)
+    lines = PartitionedTable(spark, f"{root}/lines", _merged(["chunk_id", "bucket"], rows=F.sum, bitmap=F.bitmap_or_agg))
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("chunk_id", _bitmap_bucket().alias("bucket")).agg(
+            F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"))
+
     src = _sample_stream(spark, tables_dir, SAMPLES_GLOB, files_per_batch)
-    per_bucket = src.groupBy("chunk_id", _bitmap_bucket().alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows"), _line_bitmap().alias("bitmap"))
-    lines = PartitionedTable(spark, f"{root}/lines", f"{root}/_staging")
-    run_to_end(per_bucket, f"{root}/checkpoint_lines", Upserts(lines, ["chunk_id", "bucket"], ["chunk_id"]))
+    run_to_end(src, f"{root}/checkpoint_lines", Appends(lines, count, ["chunk_id"]), mode="append")
+    declared = PartitionedTable(spark, f"{root}/chunks")
     chunk_src = read_stream(spark, tables_dir, CHUNKS_GLOB, CHUNKS_SCHEMA, files_per_batch)
-    declared = PartitionedTable(spark, f"{root}/chunks", f"{root}/_staging")
-    run_to_end(chunk_src, f"{root}/checkpoint_chunks", Upserts(declared, ["chunk_id"], ["chunk_id"]), mode="append")
+    run_to_end(chunk_src, f"{root}/checkpoint_chunks", Appends(declared, lambda batch: batch, ["chunk_id"]), mode="append")
     chunks = declared.read()
     if chunks is None:
         return spark.createDataFrame([], "chunk_id long, file_path string, line_count long, rows long, "
@@ -334,7 +359,7 @@ def upload_sessions(spark: SparkSession, tables_dir: str, files_per_batch: int |
 
     sessions = events.groupBy("file_path").applyInPandasWithState(
         update, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    table = PartitionedTable(spark, f"{root}/sessions", f"{root}/_staging")
+    table = PartitionedTable(spark, f"{root}/sessions")
     run_to_end(sessions, f"{root}/checkpoint", Upserts(table, ["file_path"], ["file_path"]))
     out = table.read()
     if out is None:
@@ -398,7 +423,7 @@ def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int
     store = LineStore(spark, root)
     commits_path = f"{root}/commits"
     chunks = tables.samples.groupBy("chunk_id").agg(F.min("received_at").alias("received_at"))
-    quarantine = PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging")
+    quarantine = PartitionedTable(spark, f"{root}/quarantine")
     done = 0
     for cut in run_cuts(chunks, runs):
         if max_runs is not None and done >= max_runs:
@@ -416,7 +441,7 @@ def incremental_runs(spark: SparkSession, tables_dir: str, root: str, runs: int
             continue
         lines = tables.samples.join(batch_chunks, "chunk_id", "left_semi")
         touched = store.apply(lines)
-        divert_incomplete(store, quarantine, lines)
+        divert_incomplete(store, quarantine, touched)
         if on_run is not None:
             on_run(store, touched, done)
         batch_chunks.write.mode("append").parquet(commits_path)
@@ -441,7 +466,7 @@ def incremental_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = _root(spark, "incremental_report", tables_dir)
     tables = Tables(spark, tables_dir)
-    moments_table = PartitionedTable(spark, f"{root}/moments", f"{root}/_staging")
+    moments_table = PartitionedTable(spark, f"{root}/moments")
 
     def on_run(store: LineStore, touched: DataFrame, run: int) -> None:
         moments_table.merge_groups(touched_moments(store, touched, tables.cutoffs), touched, ["recording"])

@@ -1,83 +1,145 @@
 """Incrementally maintained tables for streaming and resumable jobs.
 
-State lives in Parquet tables partitioned by a hash ``part`` column.  A
-micro-batch rewrites only the partitions its keys hash to: it reads those
-partitions, merges the new rows, writes the result to a staging folder and
-replaces the partitions from there (dynamic partition overwrite).  Merges
-are idempotent, so replaying a batch after a failure gives the same tables.
-
-The current-lines store keeps one version per file line and numbers samples
-in two levels: a rank within each (file, 65,536-line block), and per-block
-offsets from a small table of block counts.  New lines rewrite only their
-blocks; the offsets of the recording are recomputed from the block table on
-read, so appending to a day-long recording never rewrites the recording.
+A table is a set of Parquet folders, dealt into parts by a hash, and a small
+file that names the folders which count.  A micro-batch writes new folders
+and then a new such file, in one rename: a job that stops before that has
+changed nothing, and readers never see half a change.  New rows are appended
+and merged when they are read; only a part of many folders is written anew.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelab.operators.cleaning import MEASURES, NUMBER_BLOCK, complete_condition
 from stridelab.functions.names import recording_name
+from stridelab.operators.cleaning import MEASURES, NUMBER_BLOCK, drop_incomplete, number_samples
+from stridelab.sources.storage import materialise
 
 NUM_PARTS = 64
+#: Folders of a part that are merged into one.
+MANY_FOLDERS = 8
 
 
 def part_of(*cols, parts: int = NUM_PARTS) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(parts)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, where, files = _file_system(spark, path)
+    return bool(files.exists(where))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    _, where, files = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(where)) if files.exists(where) else []
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    """Delete a folder that this process created."""
+    _, where, files = _file_system(spark, path)
+    files.delete(where, True)
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by ``part`` and replaced partition-wise."""
+    """A table of parts (column ``part``) that changes as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, staging: str):
+    ``merge`` makes one row of all rows of a key, whatever their order and
+    however often it has been applied to some of them; without it, rows are
+    read as they were written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path
-        self.staging = staging
-
-    def read(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        rows = self.spark.read.parquet(self.path)
-        return rows.where(F.col("_row")).drop("_row")
-
-    def replace_parts(self, rows: DataFrame, parts: list[int] | None = None) -> None:
-        """Replace every partition present in ``rows`` (and every partition
-        in ``parts``, emptied if it has no rows) with those rows."""
-        out = rows.withColumn("_row", F.lit(True))
-        if parts:
-            # One placeholder row per listed partition, so that a partition
-            # left without rows is still replaced.
-            fillers = self.spark.createDataFrame([(int(p),) for p in parts], "part int")
-            fillers = fillers.select(*[
-                (F.col("part") if f.name == "part" else
-                 F.lit(False) if f.name == "_row" else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in out.schema.fields])
-            out = out.unionByName(fillers)
-        stage = f"{self.staging}/{uuid.uuid4().hex}"
-        out.write.mode("overwrite").partitionBy("part").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(self.path))
-        remove_own_folder(self.spark, stage)
+        self.merge = merge
+        self.own: set[str] = set()  # folders made by this process
+
+    def _state(self) -> tuple[int, dict]:
+        """Number and content of the latest file that names the folders."""
+        names = [n for n in names_in(self.spark, f"{self.path}/versions") if n.endswith(".json")]
+        if not names:
+            return 0, {"batch": -1, "parts": {}}
+        jvm, where, files = _file_system(self.spark, f"{self.path}/versions/{names[-1]}")
+        stream = files.open(where)
+        try:
+            return int(names[-1].split(".")[0]), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, number: int, state: dict) -> None:
+        """Make ``state`` count, by renaming a complete file."""
+        name = f"{self.path}/versions/{number:012d}"
+        jvm, draft, files = _file_system(self.spark, f"{name}.{uuid.uuid4().hex}.draft")
+        out = files.create(draft, False)
+        out.write(bytearray(json.dumps(state).encode()))
+        out.close()
+        if not files.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{name}.json")):
+            raise RuntimeError(f"another job has changed {self.path}")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; returns the folder of each part."""
+        folder = uuid.uuid4().hex
+        rows.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
+        self.own.add(folder)
+        return {n.split("=")[1]: folder for n in names_in(self.spark, f"{self.path}/data/{folder}") if n.startswith("part=")}
+
+    def _rows(self, state: dict, parts: list[int] | None) -> DataFrame | None:
+        wanted = None if parts is None else {str(p) for p in parts}
+        folders: dict[str, list[str]] = {}
+        for part, names in state["parts"].items():
+            if wanted is None or part in wanted:
+                for name in names:
+                    folders.setdefault(name, []).append(part)
+        found = None
+        for name, own in folders.items():
+            top = f"{self.path}/data/{name}"
+            reader = self.spark.read.option("basePath", top)
+            reader = reader if found is None else reader.schema(found.schema)
+            rows = reader.parquet(*[f"{top}/part={p}" for p in own])
+            found = rows if found is None else found.unionByName(rows)
+        return found if found is None or self.merge is None else self.merge(found)
+
+    def read(self, parts: list[int] | None = None) -> DataFrame | None:
+        """The table, or some of its parts; None if there is nothing."""
+        return self._rows(self._state()[1], parts)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows.  A numbered ``batch`` counts once, also if it is sent
+        again after a stop."""
+        number, state = self._state()
+        if batch is not None and batch <= state["batch"]:
+            return
+        for part, folder in self._write(rows).items():
+            state["parts"].setdefault(part, []).append(folder)
+        state["batch"] = state["batch"] if batch is None else batch
+        self._commit(number + 1, state)
+        full = [int(p) for p, names in state["parts"].items() if len(names) >= MANY_FOLDERS]
+        if full:
+            self.replace_parts(self.read(full), full)
+
+    def replace_parts(self, rows: DataFrame, parts: list[int]) -> None:
+        """Replace the given parts by ``rows``, which belong to them."""
+        number, state = self._state()
+        written = self._write(rows)
+        for part in map(str, parts):
+            state["parts"].pop(part, None)
+        state["parts"].update({part: [folder] for part, folder in written.items()})
+        self._commit(number + 1, state)
+        for folder in self.own - {f for names in state["parts"].values() for f in names}:
+            remove_own_folder(self.spark, f"{self.path}/data/{folder}")
+            self.own.discard(folder)
 
     def merge_groups(self, new_rows: DataFrame, touched: DataFrame, group_cols: list[str]) -> None:
         """Replace all rows of the touched groups by ``new_rows``.
@@ -88,79 +150,57 @@ class PartitionedTable:
         parts = [r["part"] for r in touched.select("part").distinct().collect()]
         if not parts:
             return
-        old = self.read()
-        rows = new_rows
+        old = self.read(parts)
         if old is not None:
-            kept = (old.where(F.col("part").isin(parts))
-                    .join(touched.select(*group_cols).distinct(), group_cols, "left_anti"))
-            rows = kept.unionByName(new_rows.select(*kept.columns))
-        self.replace_parts(rows, parts)
+            kept = old.join(touched.select(*group_cols).distinct(), group_cols, "left_anti")
+            new_rows = kept.unionByName(new_rows.select(*kept.columns))
+        self.replace_parts(new_rows, parts)
+
+
+LINE = ("chunk_id", "received_at", *MEASURES, "part")
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The last received version of every file line."""
+    kept = lines.groupBy("file_path", "line_no").agg(F.max(F.struct("received_at", "chunk_id", *MEASURES, "part")).alias("k"))
+    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in LINE])
 
 
 class LineStore:
-    """Current version of every file line, maintained batch by batch."""
+    """Current version of every file line, maintained batch by batch.
+
+    Lines are dealt by their recording, so the recordings that a batch has
+    changed are read without the others.
+    """
 
     def __init__(self, spark: SparkSession, root: str, block: int = NUMBER_BLOCK):
         self.spark = spark
-        self.root = root
         self.block = block
-        staging = f"{root}/_staging"
-        self.lines = PartitionedTable(spark, f"{root}/lines", staging)
-        self.blocks = PartitionedTable(spark, f"{root}/blocks", staging)
-
-    def part_column(self) -> Column:
-        """Partition of a line: a hash of its file and line block."""
-        blk = F.floor(F.col("line_no") / F.lit(self.block)).cast("long")
-        return part_of(F.col("file_path"), blk)
-
-    def keyed(self, samples: DataFrame) -> DataFrame:
-        blk = F.floor(F.col("line_no") / F.lit(self.block)).cast("long")
-        return (samples.withColumn("recording", recording_name("file_path"))
-                .withColumn("blk", blk)
-                .withColumn("part", self.part_column()))
+        self.lines = PartitionedTable(spark, f"{root}/lines", latest_lines)
 
     def apply(self, samples: DataFrame) -> DataFrame:
-        """Merge received lines; returns the touched recordings (recording,
-        part of the recording) as a small DataFrame."""
-        new = self.keyed(samples.select("file_path", "line_no", "chunk_id", "received_at", *MEASURES))
-        parts = [r["part"] for r in new.select("part").distinct().collect()]
-        if not parts:
-            return self.spark.createDataFrame([], "recording string, part int")
-        cols = ["file_path", "line_no", "chunk_id", "received_at", *MEASURES, "recording", "blk", "part"]
-        old = self.lines.read()
-        rows = new.select(*cols)
-        if old is not None:
-            rows = old.where(F.col("part").isin(parts)).select(*cols).unionByName(rows)
-        latest = rows.groupBy("file_path", "line_no").agg(
-            F.max(F.struct("received_at", "chunk_id", *MEASURES, "recording", "blk", "part")).alias("k"))
-        merged = latest.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in
-                                                        ["chunk_id", "received_at", *MEASURES, "recording", "blk", "part"]])
-        merged = merged.withColumn("complete", complete_condition())
-        w = Window.partitionBy("recording", "file_path", "blk", "complete").orderBy("line_no")
-        merged = merged.withColumn("rank", F.when(F.col("complete"), F.row_number().over(w)).cast("long"))
-        self.lines.replace_parts(merged)
-        current = self.lines.read().where(F.col("part").isin(parts))
-        counts = current.groupBy("part", "recording", "file_path", "blk").agg(
-            F.count(F.when(F.col("complete"), 1)).alias("cnt"))
-        self.blocks.replace_parts(counts)
-        return (new.select("recording").distinct()
-                .withColumn("part", part_of(F.col("recording"))))
-
-    def current_lines(self) -> DataFrame | None:
-        return self.lines.read()
-
-    def samples(self) -> DataFrame:
-        """Numbered complete samples, as number_samples over every line."""
-        lines = self.lines.read()
-        blocks = self.blocks.read()
-        if lines is None or blocks is None:
+        """Add received lines; returns the touched recordings (recording and
+        its part).  Adding lines again changes nothing."""
+        rows = samples.withColumn("part", part_of(recording_name("file_path")))
+        touched = materialise(rows.select(recording_name("file_path").alias("recording"), "part").distinct())
+        if not touched.isEmpty():
+            rows = rows.select("file_path", "line_no", *LINE)
+            self.lines.append(rows.repartition("part", F.floor(F.col("line_no") / self.block)))
+        return touched
+
+    def current_lines(self, touched: DataFrame | None = None) -> DataFrame | None:
+        """Current lines of all or only the ``touched`` recordings."""
+        if touched is None:
+            return self.lines.read()
+        lines = self.lines.read([r["part"] for r in touched.select("part").distinct().collect()])
+        names = touched.select(F.col("recording").alias("_touched"))
+        return lines and lines.join(names, recording_name("file_path") == F.col("_touched"), "left_semi")
+
+    def samples(self, touched: DataFrame | None = None) -> DataFrame:
+        """Numbered complete samples, as number_samples over these lines."""
+        lines = self.current_lines(touched)
+        if lines is None:
             return self.spark.createDataFrame(
                 [], "recording string, sample_no long, file_path string, line_no long, "
                     "time double, ax double, ay double, az double")
-        w = (Window.partitionBy("recording").orderBy("file_path", "blk")
-             .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = blocks.select("recording", "file_path", "blk",
-                                F.coalesce(F.sum("cnt").over(w), F.lit(0)).alias("off"))
-        rows = lines.where("complete").join(offsets, ["recording", "file_path", "blk"])
-        return rows.select("recording", (F.col("off") + F.col("rank")).cast("long").alias("sample_no"),
-                           "file_path", "line_no", "time", "ax", "ay", "az")
+        return number_samples(materialise(drop_incomplete(lines)))

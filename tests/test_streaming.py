@@ -12,11 +12,12 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stridelab.functions.sessions import merge_sessions
 from stridelab.plans import analyses, checks
 from stridelab.streaming import jobs as streams
-from stridelab.streaming.state import PartitionedTable
+from stridelab.streaming.state import LineStore, PartitionedTable
 from tests.helpers import assert_same_rows, spark_rows
 
 QUARANTINE = ("recording", "file_path", "line_no", "missing", "all_empty")
@@ -81,7 +82,6 @@ def test_stream_chunk_checks(spark, split_dir):
 
 
 def test_stream_file_progress(spark, split_dir):
-    from pyspark.sql import functions as F
     got = streams.stream_file_progress(spark, split_dir, 1)
     s = spark.read.parquet(f"{split_dir}/whole/accel_samples.parquet")
     want = s.groupBy("file_path").agg(
@@ -92,7 +92,6 @@ def test_stream_file_progress(spark, split_dir):
 
 
 def test_stream_arrival_counts(spark, split_dir):
-    from pyspark.sql import functions as F
     got = streams.stream_arrival_counts(spark, split_dir, 1)
     s = spark.read.parquet(f"{split_dir}/whole/accel_samples.parquet")
     want = (s.groupBy(F.window("received_at", "1 hour").alias("w"))
@@ -104,7 +103,6 @@ def test_stream_arrival_counts(spark, split_dir):
 
 
 def test_stream_live_segment_variance(spark, split_dir):
-    from pyspark.sql import functions as F
     got = streams.stream_live_segment_variance(spark, split_dir, 1)
     n = analyses.numbered_samples(spark, f"{split_dir}/whole")
     long = n.selectExpr("recording", "sample_no", "stack(3, 'ax', ax, 'ay', ay, 'az', az) as (axis, value)")
@@ -158,7 +156,7 @@ def test_incremental_resume_after_stop(spark, split_dir, scratch_dir):
     root = f"{scratch_dir}/resume"
     streams.incremental_runs(spark, whole, root, runs=5, max_runs=2)
     store = streams.incremental_runs(spark, whole, root, runs=5)
-    assert_same_rows(spark_rows(PartitionedTable(spark, f"{root}/quarantine", f"{root}/_staging").read()
+    assert_same_rows(spark_rows(PartitionedTable(spark, f"{root}/quarantine").read()
                                 .select(*QUARANTINE)),
                      spark_rows(analyses.incomplete_lines(spark, whole)), ["file_path", "line_no"])
     committed = spark.read.parquet(f"{root}/commits")
@@ -168,6 +166,43 @@ def test_incremental_resume_after_stop(spark, split_dir, scratch_dir):
                      ["recording", "sample_no"])
 
 
+def test_a_stop_in_the_middle_of_a_change_loses_nothing(spark, split_dir, scratch_dir, monkeypatch):
+    """Stop each kind of change after its rows are written, before they count."""
+    whole, root = f"{split_dir}/whole", f"{scratch_dir}/stopped"
+    streams.incremental_runs(spark, whole, root, runs=4, max_runs=1)
+    before = spark_rows(LineStore(spark, root).samples())
+    commit = PartitionedTable._commit
+    for broken in ("lines", "quarantine"):
+        def stop(table, number, state, broken=broken):
+            if table.path.endswith(broken):
+                raise KeyboardInterrupt
+            commit(table, number, state)
+
+        monkeypatch.setattr(PartitionedTable, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            streams.incremental_runs(spark, whole, root, runs=4)
+        if broken == "lines":
+            assert_same_rows(spark_rows(LineStore(spark, root).samples()), before, ["recording", "sample_no"])
+    monkeypatch.setattr(PartitionedTable, "_commit", commit)
+    store = streams.incremental_runs(spark, whole, root, runs=4)
+    assert_same_rows(spark_rows(store.samples()), spark_rows(analyses.numbered_samples(spark, whole)),
+                     ["recording", "sample_no"])
+    assert_same_rows(spark_rows(PartitionedTable(spark, f"{root}/quarantine").read().select(*QUARANTINE)),
+                     spark_rows(analyses.incomplete_lines(spark, whole)), ["file_path", "line_no"])
+
+
+def test_appended_batches_count_once_and_are_merged(spark, scratch_dir):
+    add = lambda rows: rows.groupBy("k", "part").agg(F.sum("n").alias("n"))
+    table = PartitionedTable(spark, f"{scratch_dir}/counts", add)
+    for batch in range(20):
+        rows = spark.createDataFrame([("a", batch % 2, 1), ("b", 0, batch)], "k string, part int, n long")
+        table.append(rows, batch)
+        table.append(rows, batch)  # sent again
+    assert {(r.k, r.part, r.n) for r in table.read().collect()} == {("a", 0, 10), ("a", 1, 10), ("b", 0, 190)}
+    assert max(map(len, table._state()[1]["parts"].values())) < 8
+    assert [r.n for r in table.read([1]).collect()] == [10]
+
+
 def test_latest_pair_updates_are_the_tests_of_all_lines(spark, split_dir):
     key = ["comparison", "pair_no", "axis"]
     latest = {}
