@@ -10,6 +10,7 @@ their place among those of their length.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -107,7 +108,55 @@ def fillings(counts: np.ndarray, capacity: int) -> list[list[int]]:
     return [chosen + [x for x in extra if x] for _, extra in options]
 
 
-def plan_bins(counts: np.ndarray, capacity: int, max_nodes: int = 20_000) -> list[tuple[dict, int]]:
+def undominated(room: int, items: tuple, waste: int, steps: Iterator):
+    """All undominated fillings of ``room`` from ``items`` (descending) that
+    leave at most ``waste``, as the places of what they take; it ends with
+    ``steps``."""
+    def go(at: int, space: int, taken: tuple):
+        if next(steps, None) is None:
+            return
+        if at == len(items):
+            if space <= waste and not dominated(space, taken):
+                yield taken
+            return
+        if items[at] <= space:
+            yield from go(at + 1, space - items[at], (*taken, at))
+        while at + 1 < len(items) and items[at + 1] == items[at]:  # equal pieces: leave out all that follow
+            at += 1
+        if space - sum(items[at + 1:]) <= waste:
+            yield from go(at + 1, space, taken)
+
+    def dominated(space: int, taken: tuple) -> bool:
+        """Another piece fits, or a larger one in the place of one taken."""
+        rest = [x for i, x in enumerate(items) if i not in taken]
+        return any(y < x <= y + space for y in {0, *(items[i] for i in taken)} for x in rest)
+
+    yield from go(0, room, ())
+
+
+def complete_search(items: list[int], capacity: int, bins: int, max_steps: int = 500_000) -> list[list[int]] | None:
+    """A packing of a few pieces into ``bins`` bins, or None if there is none
+    (or none is found in ``max_steps``).  Every undominated filling of the
+    largest piece's bin is tried that wastes no more than is left."""
+    dead, steps = set(), iter(range(max_steps))
+
+    def go(left: tuple, bins: int):
+        if not left:
+            return []
+        waste = bins * capacity - sum(left)
+        if waste < 0 or left in dead:
+            return None
+        for taken in undominated(capacity - left[0], left[1:], waste, steps):
+            rest = go(tuple(x for i, x in enumerate(left[1:]) if i not in taken), bins - 1)
+            if rest is not None:
+                return [[left[0], *(left[1:][i] for i in taken)], *rest]
+        dead.add(left)
+        return None
+
+    return go(tuple(sorted(items, reverse=True)), bins)
+
+
+def plan_bins(counts: np.ndarray, capacity: int, max_nodes: int = 20_000, together: int = 64) -> list[tuple[dict, int]]:
     """Bins for ``counts[n]`` pieces of each length n: what is in a bin, and
     how many such bins there are.
 
@@ -116,6 +165,8 @@ def plan_bins(counts: np.ndarray, capacity: int, max_nodes: int = 20_000) -> lis
     The first descent is a best-fit packing; it is the solution to beat.
     A branch ends when its waste so far rules out a better packing.  The
     search stops at the lower bound or after ``max_nodes`` bins considered.
+    If it ends above the bound, the emptiest bins, with ``together`` pieces
+    at most, are packed anew by a complete search as long as that saves one.
     """
     sizes = np.arange(len(counts))
     total = int((counts * sizes).sum())
@@ -145,7 +196,24 @@ def plan_bins(counts: np.ndarray, capacity: int, max_nodes: int = 20_000) -> lis
     while best:
         best, need, copies = best
         plan.append((need, copies))
-    return plan[::-1]
+    plan = plan[::-1]
+    size = lambda need: sum(n * k for n, k in need.items())
+    while fewest > bound:
+        plan.sort(key=lambda bin: -size(bin[0]))
+        opened, pieces = [], 0
+        while plan and (pieces := pieces + sum(plan[-1][0].values())) <= together:  # one bin at a time
+            need, copies = plan.pop()
+            opened.append(need)
+            if copies > 1:
+                plan.append((need, copies - 1))
+        if len(opened) < 2:
+            return plan + [(need, 1) for need in opened]
+        found = complete_search([n for need in opened for n, k in need.items() for _ in range(k)], capacity, len(opened) - 1)
+        plan += [(dict(Counter(items)), 1) for items in found] if found else [(need, 1) for need in opened]
+        if not found:
+            break
+        fewest -= 1
+    return plan
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,12 @@ _PIECES = re.compile(r"[ \n]*\S+|[ \n]+")
 _ENDS = frozenset(".,;:!?")
 
 
+@lru_cache(maxsize=10_000)
+def _plain(character: str) -> bool:
+    """A letter or digit that stays one when it is normalised."""
+    return character.isalnum() and len(unicodedata.normalize("NFC", character).lower()) == 1
+
+
 class Encoder:
     """Encodes texts piece by piece, and each distinct piece only once.
 
@@ -65,7 +72,7 @@ class Encoder:
             if after[:1].isalnum() and (not before or not before[-1].isspace()):
                 return [*(Encoder._atoms(before) if before else []), "\n", *Encoder._atoms(after)]
             return [piece]
-        if piece[-1] in _ENDS and piece[-2:-1].isalnum():
+        if piece[-1] in _ENDS and _plain(piece[-2:-1]):
             return [piece[:-1], piece[-1]]
         return [piece]
 
