@@ -11,6 +11,7 @@ uncovers the ones written differently.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
@@ -88,11 +89,36 @@ def _marked_words(text: str) -> list[tuple[int, int]]:
 
 
 def _shape(word: str) -> str:
-    """A word's form: digits as 9, runs of letters as a.  Numbers as long as
-    a card's show whether their check digit is right."""
-    if 14 <= len(word) <= 19 and word.isascii() and word.isdigit():
-        return f"{len(word)} digits, {'right' if _luhn(word) else 'wrong'}"
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word[:40]))
+    """A word's form: digits as 9, runs of letters as a, and pairs of parts
+    that repeat as two of them.  Words with as many digits as a card show
+    whether their check digit is right."""
+    form = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word))
+    digits = "".join(c for c in word if "0" <= c <= "9") if 14 <= form.count("9") <= 19 else ""
+    if digits and "a" not in form:
+        return f"{len(digits)} digits, {'right' if _luhn(digits) else 'wrong'}, {'apart' if len(form) > len(digits) else 'joined'}"
+    parts: list[str] = []
+    for part in re.findall(r"9+|[^9]a?", form):
+        parts.append(part)
+        if parts[-2:] == parts[-4:-2] == parts[-6:-4]:
+            del parts[-2:]
+    return "".join(parts)
+
+
+def _written_otherwise(text: str, spans: list, every: int = 4) -> tuple[str, list]:
+    """The text with one in ``every`` spans written again at its end, in a
+    form that the patterns don't know, and the spans of those mentions."""
+    added = []
+    for start, kind, end in spans[zlib.crc32(text.encode()) % every::every]:
+        found = text[start:end]
+        digits = "".join(c for c in found if "0" <= c <= "9")
+        again = {"email": lambda: found.split("@")[0] + "@" + found.split("@")[1].replace(".", "-dot-"),
+                 "ip": lambda: found.replace(".", "-"),
+                 "card": lambda: ".".join(digits[i:i + 4] for i in range(0, len(digits), 4)),
+                 "phone": lambda: f"{digits[:-7]}/{digits[-7:-4]}/{digits[-4:]}"}[KINDS[kind]]()
+        text += "\n\n\n"  # too far away to be a neighbour
+        added.append((len(text), kind, len(text) + len(again)))
+        text += again
+    return text, added
 
 
 def _repeats(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -180,6 +206,9 @@ def _pair_potential(counts: np.ndarray) -> np.ndarray:
 def learn_field(docs: DataFrame, max_docs: int = 10_000) -> Field:
     """Fit the potentials one by one, with the exact patterns as labels.
 
+    Some of what the patterns find is written once more in another form, so
+    that the field learns which forms and repeats they miss.
+
     Uses whole texts of at most ``max_docs`` documents that hold a digit or
     an at sign, chosen by a hash of ``doc_id``.
     """
@@ -192,7 +221,9 @@ def learn_field(docs: DataFrame, max_docs: int = 10_000) -> Field:
         seen = Counter()
         for batch in batches:
             for text in batch["text"]:
-                words, known, chain, repeats = _graph(text, pattern_spans(text))
+                spans = pattern_spans(text)
+                text, added = _written_otherwise(text, spans)
+                words, known, chain, repeats = _graph(text, spans + added)
                 seen.update((_shape(text[a:b]), 0, int(k)) for (a, b), k in zip(words, known))
                 seen.update(("chain", int(known[i]), int(known[j])) for i, j in chain)
                 seen.update(("repeats", int(known[i]), int(known[j])) for i, j in repeats)

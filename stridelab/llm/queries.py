@@ -95,7 +95,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(exact, s -> s.kind = '{k}')) as long)").alias(f"n_{k}")
               for k in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("exact")), 256).alias("base_sha256"),
-                        joined(every).alias("spans"))
+                        joined(every).alias("spans"), F.size("added").cast("long").alias("n_added"),
+                        (F.size("exact") + F.size("added")).cast("long").alias("n_spans"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

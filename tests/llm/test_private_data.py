@@ -3,7 +3,7 @@ import re
 
 from plain import sentences
 
-from stridelab.llm.private_data import KINDS, learn_field, pattern_spans, private_spans
+from stridelab.llm.private_data import KINDS, _shape, learn_field, pattern_spans, private_spans
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -52,3 +52,30 @@ def test_repeats_are_found_and_clean_text_is_left_alone(spark, odd_docs, no_docs
     assert not any(got[i].added for i in range(400))
     assert private_spans(odd_docs, model).count() == odd_docs.count()
     assert private_spans(no_docs, learn_field(no_docs)).count() == 0
+
+
+def test_mentions_in_other_forms_are_found(spark):
+    """Made-up cards, addresses and numbers, written exactly and otherwise."""
+    r = random.Random(8)
+    rows, hidden = [], {}
+    for i in range(900):
+        digits = "".join(r.choices("0123456789", k=15))
+        check = next(c for c in "0123456789" if plain_spans(digits + c))
+        card, ip = digits + check, ".".join(str(r.randint(1, 255)) for _ in range(4))
+        exact, other = r.choice([(card, ".".join(card[k:k + 4] for k in range(0, 16, 4))), (ip, ip.replace(".", "-")),
+                                 (f"joe{i}@mail.example.com", f"joe{i}@mail-dot-example-dot-com")])
+        rows.append((i, f"{sentences(i, 9)} {exact} {sentences(i + 1, 9)} since {1900 + i % 99}, 3.5 of 2-3"))
+        if i >= 600:
+            text = f"{rows[-1][1]} {sentences(i, 5)} "
+            hidden[i] = (len(text), len(text + other))
+            rows[-1] = (i, text + other)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = learn_field(docs.where("doc_id < 600"))
+    got = {x.doc_id: [(s.start, s.end) for s in x.added] for x in private_spans(docs, model).collect()}
+    assert sum(hidden[i] in got[i] for i in hidden) >= 0.9 * len(hidden)
+    assert sum(len(got[i]) for i in range(600)) <= 6
+
+
+def test_shapes_show_whole_words():
+    link = "https://example.com/" + "path/" * 5000
+    assert _shape(link + "index") != _shape(link + "joe@mail.example.com") and len(_shape(link)) < 40
