@@ -12,6 +12,7 @@ so one pass over each gives the counts of all parts.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from stridelab.sources.storage import materialise
 
 LONGEST = 3
 #: Bytes of text, and words, that are counted in one go.
-CHUNK, SLICE = 12_000_000, 2_000_000
+CHUNK, SLICE = 6_000_000, 1_000_000
+#: Bytes of text that are split into words in one go.
+TEXTS = 500_000
 #: Bits of the bitmaps.  A fuller one lets more rare phrases through, which
 #: are then counted in vain.
 BITS = 1 << 27
@@ -39,21 +42,36 @@ def words_of(texts: list[bytes]) -> list[bytes]:
     return [w for w in b"\n".join(texts).translate(_TABLE).replace(b"\n", b" \n ").split(b" ") if w]
 
 
+class Words:
+    """Words of many texts as numbers.  Their texts come a few at a time, so
+    only distinct words are kept as text."""
+
+    def __init__(self):
+        self.places = defaultdict(count().__next__)
+        self.end = self.places[b"\n"]
+        self.runs = []
+
+    def add(self, texts: list[bytes]) -> None:
+        words = words_of(texts)
+        self.runs += [np.fromiter(map(self.places.__getitem__, words), "i4", len(words)), np.array([self.end], "i4")]
+
+
 def _known(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     bits = bits & np.uint64(BITS - 1)
     return bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype("u1") & 1 > 0
 
 
-def count_slice(words: list[bytes], size: int, bitmap: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
-    """Distinct phrases of ``size`` words and how often they occur."""
-    places = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    vocabulary = list(places)
-    ids = np.fromiter(map(places.__getitem__, words), "i8", len(words))
+def count_slice(vocabulary: list[bytes], ids: np.ndarray, size: int,
+                bitmap: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
+    """Distinct phrases of ``size`` words and how often they occur.  ``ids``
+    are places in the vocabulary, where a line end comes first."""
+    if len(vocabulary) > SLICE + LONGEST:  # a phrase of three places has to fit 63 bits
+        used, ids = np.unique(np.append(ids, 0), return_inverse=True)
+        vocabulary, ids = [vocabulary[i] for i in used.tolist()], ids[:-1]
     runs = [ids[i:len(ids) - size + 1 + i] for i in range(size)]
     keep = np.ones(len(runs[0]), bool)
-    if b"\n" in places:
-        for run in runs:
-            keep &= run != places[b"\n"]
+    for run in runs:
+        keep &= run != 0
     if size > 1:
         hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in vocabulary), "u8", len(vocabulary))
         for run, after in zip(runs, runs[1:] if size > 2 else [None] * size):
@@ -89,14 +107,22 @@ def _counts(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame:
     can be frequent; for single words also their total, without a phrase."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def count(batches):
-        waiting, held = defaultdict(list), 0
+    def phrases_of(batches):
+        waiting, fresh, held, new = defaultdict(Words), defaultdict(list), 0, 0
+
+        def number():
+            for lang, texts in fresh.items():
+                waiting[lang].add(texts)
+            fresh.clear()
 
         def rows():
-            for lang, texts in waiting.items():
-                words = words_of(texts)
-                for at in range(0, len(words), SLICE):
-                    phrases, n = count_slice(words[at:at + SLICE + size - 1], size, shared.value)
+            number()
+            for lang in list(waiting):
+                words = waiting.pop(lang)
+                vocabulary, ids = list(words.places), np.concatenate(words.runs)
+                del words
+                for at in range(0, len(ids), SLICE):
+                    phrases, n = count_slice(vocabulary, ids[at:at + SLICE + size - 1], size, shared.value)
                     phrases, n = phrases.cast(pa.string()), pa.array(n, pa.int64())
                     if size == 1:
                         yield pa.record_batch([pa.array([lang]), pa.array([None], pa.string()), pa.array([pc.sum(n).as_py() or 0])],
@@ -105,20 +131,22 @@ def _counts(docs: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame:
                         part = n[i:i + 100_000]
                         yield pa.record_batch([pa.array([lang] * len(part), pa.string()), phrases[i:i + 100_000], part],
                                               ["lang", "phrase", "n"])
-            waiting.clear()
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
                 text = text.as_py()
-                waiting[lang].append(text)
-                held += len(text)
+                fresh[lang].append(text)
+                held, new = held + len(text), new + len(text)
+                if new > TEXTS:
+                    number()
+                    new = 0
                 if held > CHUNK:
                     yield from rows()
                     held = 0
         yield from rows()
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return (texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase")
+    return (texts.mapInArrow(phrases_of, "lang string, phrase string, n long").groupBy("lang", "phrase")
             .agg(F.sum("n").alias("n")))
 
 
