@@ -62,6 +62,28 @@ def shape(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return mean / mean.std()
 
 
+def nearest_strides(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stride between steps, the place in order of the stride most
+    like it, and their root mean square difference.
+
+    Strides are read at ``POINTS`` points and brought to mean 0 and standard
+    deviation 1 (constant ones to zeros), so only their form counts.  Of equal
+    ones the first is the nearest.  Empty for fewer than two strides.
+    """
+    lengths = np.diff(places)
+    if len(lengths) < 2:
+        return np.zeros(0, np.int64), np.zeros(0)
+    at = places[:-1, None] + lengths[:, None] * np.arange(POINTS) / POINTS
+    curves = np.interp(at, np.arange(len(values)), values)
+    curves -= curves.mean(axis=1, keepdims=True)
+    spread = curves.std(axis=1, keepdims=True)
+    curves = np.where(spread > 1e-12, curves / np.maximum(spread, 1e-12), 0.0)
+    apart = np.stack([np.sqrt(((curves - own) ** 2).mean(axis=1)) for own in curves])
+    np.fill_diagonal(apart, np.inf)
+    nearest = apart.argmin(axis=1)
+    return nearest, apart[np.arange(len(nearest)), nearest]
+
+
 def shape_distance(a: np.ndarray, b: np.ndarray) -> float:
     """Smallest root mean square difference over all cyclic shifts."""
     shifts = (np.arange(len(b))[:, None] + np.arange(len(b))) % len(b)

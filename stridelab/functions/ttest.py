@@ -27,6 +27,13 @@ def two_sided_p(t: Column, dof: Column) -> Column:
     return F.when(t.isNotNull() & (d > 0), incomplete_beta(x, d / F.lit(2.0), F.lit(0.5)))
 
 
+def normal_p(z: Column) -> Column:
+    """Two-sided p-value of a standard normal value; null if it is null."""
+    call = F.call_function("java_method", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
+                           (F.abs(z) / F.sqrt(F.lit(2.0))).cast("double"))
+    return F.when(z.isNotNull(), call.cast("double"))
+
+
 def pooled_ttest(n_a: Column, mean_a: Column, var_a: Column,
                  n_b: Column, mean_b: Column, var_b: Column) -> dict[str, Column]:
     """dof, t_stat and p_value of the pooled-variance test from moments.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelab.config import AXES, REPORT_COLUMNS
-from stridelab.functions.ttest import pooled_ttest
+from stridelab.functions.ttest import normal_p, pooled_ttest
 from stridelab.sources.storage import materialise
 
 TTEST_COLUMNS = ("comparison", "pair_no", "axis", "a_recording", "b_recording", "n_a", "n_b",
@@ -156,6 +156,41 @@ def false_discovery_rates(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
                     (F.col("q_value") <= alpha).alias("holds")))
 
 
+def rank_tests(variances: DataFrame, cohorts: DataFrame, comparisons: DataFrame, axes=AXES) -> DataFrame:
+    """Rank test (Mann-Whitney) of the two cohorts of each comparison, per axis,
+    over all their segment variances.
+
+    ``share`` is the share of all combinations in which cohort a has the
+    larger variance; equal ones count half.  ``z`` and ``p_value`` (two-sided)
+    follow from the normal approximation, corrected for ties.  They are null
+    if a cohort is empty or all variances are equal.
+
+    The share follows from the counts at each distinct variance, which lie in
+    ranges over many tasks, so the combinations are never formed and no task
+    ranks a whole cohort.
+    """
+    comparisons = comparisons.select("comparison", "a_activity", "a_side", "b_activity", "b_side")
+    roles = [comparisons.select("comparison", F.col(f"{r}_activity").alias("activity"), F.col(f"{r}_side").alias("side"),
+                                F.lit(r).alias("role")) for r in "ab"]
+    count = lambda role: F.count(F.when(F.col("role") == role, 1)).alias(role)
+    each = (variances.where("variance is not null").select("recording", "axis", "variance").join(cohorts, "recording")
+            .join(roles[0].union(roles[1]), ["activity", "side"])
+            .groupBy("comparison", "axis", "variance").agg(count("a"), count("b")))
+    equal = (F.col("a") + F.col("b")).cast("double")
+    sums = (_sum_before(_in_ranges(each, "variance"), ["comparison", "axis"], "variance", "b", "smaller")
+            .groupBy("comparison", "axis")
+            .agg(F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), F.sum(equal * equal * equal - equal).alias("ties"),
+                 F.sum(F.col("a") * (F.col("smaller") + F.col("b") / 2)).alias("won")))
+    rows = comparisons.select("comparison", F.explode(F.array(*map(F.lit, axes))).alias("axis"))
+    size = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_a", "n_b")}
+    both, total = F.col("n_a").cast("double") * F.col("n_b"), F.col("n_a") + F.col("n_b")
+    spread = F.sqrt(both / 12 * (total + 1 - F.col("ties") / (total * (total - 1.0))))
+    z = F.when((both > 0) & (spread > 0), (F.col("won") - both / 2) / spread)
+    return (rows.join(sums, ["comparison", "axis"], "left")
+            .select("comparison", "axis", *[x.alias(c) for c, x in size.items()],
+                    F.when(both > 0, F.col("won") / both).alias("share"), z.alias("z"), normal_p(z).alias("p_value")))
+
+
 def detection_check(tests: DataFrame, injured: str, normal: str, axes, alpha: float = 0.05) -> DataFrame:
     """Per axis: tests and flagged tests of two comparisons, and the share of
     injured-normal combinations in which the injured one has the smaller

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType
 
 import stridelab.functions.strides as _strides
 from stridelab.config import DEFAULT, GaitParams
-from stridelab.functions.strides import shape, shape_distance, steps, usual_strides
+from stridelab.functions.strides import nearest_strides, shape, shape_distance, steps, usual_strides
 from stridelab.operators.signals import map_recordings
 
 cloudpickle.register_pickle_by_value(_strides)
@@ -63,6 +63,28 @@ def stride_shapes(trimmed: DataFrame, cutoffs: DataFrame, params: GaitParams = D
                           params=params)
 
 
+def odd_strides(trimmed: DataFrame, cutoffs: DataFrame, params: GaitParams = DEFAULT, factor: float = 3.0) -> DataFrame:
+    """One row per stride: its ``axis``, where it starts (``pos``), its
+    ``length``, the ``nearest`` other stride of the recording by form, their
+    ``distance``, and whether it is ``odd``: further from its nearest than
+    ``factor`` times the median of the recording.
+
+    Strides run from step to step and are numbered from 1.  Recordings of
+    fewer than two strides have no rows.
+    """
+    def read(recording: pd.DataFrame, filtered: dict) -> pd.DataFrame:
+        axis, places = steps(filtered)
+        nearest, apart = nearest_strides(filtered[axis], places) if axis else (places, places)
+        n = len(nearest)
+        return pd.DataFrame({"recording": recording["recording"].iat[0], "stride": np.arange(1, n + 1), "axis": axis,
+                             "pos": recording["pos"].to_numpy()[places[:n]], "length": np.diff(places)[:n],
+                             "nearest": nearest + 1, "distance": apart.astype("f8"),
+                             "odd": apart > factor * np.median(apart) if n else np.zeros(0, bool)})
+
+    return map_recordings(trimmed, cutoffs, read, "recording string, stride long, axis string, pos long, length long, "
+                                                  "nearest long, distance double, odd boolean", params=params)
+
+
 @F.pandas_udf(DoubleType())
 def _distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([None if x is None or y is None else shape_distance(x, y) for x, y in zip(a, b)], dtype="Float64")

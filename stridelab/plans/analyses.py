@@ -332,6 +332,13 @@ def permutation_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return permutation_pvalues(st.pairs, variances, st.params.axes)
 
 
+def cohort_rank_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohorts of each comparison by the ranks of their segment variances,
+    so that outliers weigh no more than other segments."""
+    st = _study(spark, tables_dir)
+    return significance.rank_tests(st.variances(), st.cohorts, st.tables.comparisons, st.params.axes)
+
+
 def adjusted_pvalues(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """The per-pair tests, corrected together for their number."""
     return significance.false_discovery_rates(_study(spark, tables_dir).tests(), alpha)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelab.operators import bouts, quality, spectra, strides
+from stridelab.operators import bouts, quality, simultaneous, spectra, strides
+from stridelab.operators.resampling import resample
 from stridelab.plans.study import GaitStudy
 from stridelab.sources.storage import materialise
 from stridelab.sources.tables import Tables
@@ -38,3 +39,27 @@ def stride_shape_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = GaitStudy(Tables(spark, tables_dir))
     shapes = materialise(strides.stride_shapes(study.trimmed, study.tables.cutoffs, study.params))  # both sides read it
     return strides.stride_shape_distance(study.pairs, shapes, study.params.axes)
+
+
+def odd_strides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strides that look like no other stride of their recording: a stumble, a
+    turn or a slipped sensor."""
+    study = GaitStudy(Tables(spark, tables_dir))
+    return strides.odd_strides(study.trimmed, study.tables.cutoffs, study.params)
+
+
+def simultaneous_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What both recordings of each pair measured at the same moment of their
+    clocks, inside the trim."""
+    study = GaitStudy(Tables(spark, tables_dir))
+    return simultaneous.simultaneous_samples(study.pairs, study.trimmed)
+
+
+def left_right_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the second recording of each pair trails the first, in samples
+    of 10 milliseconds by their own clocks."""
+    study = GaitStudy(Tables(spark, tables_dir))
+    params = study.params
+    samples = materialise(resample(study.written, (params.lo, params.hi)))  # pairs and signals read it
+    timed = GaitStudy(study.tables, params, trimmed=samples)
+    return simultaneous.pair_lags(timed.pairs, samples, study.tables.cutoffs, params)

@@ -13,6 +13,7 @@ import pytest
 
 from stridelab.functions.labelling import labels
 from stridelab.functions.permutations import permutation_pvalue
+from stridelab.functions.strides import nearest_strides
 from stridelab.operators.bouts import walking_bouts
 from stridelab.plans import analyses, checks, movement
 from tests.helpers import assert_same_rows, spark_rows
@@ -152,6 +153,33 @@ def test_stride_shapes(spark, folder, plain):
                      rel=1e-7)
 
 
+def test_odd_strides(spark, folder, plain):
+    want = []
+    for name in {r for r, _ in plain.signals}:
+        axis, places = plain_steps(plain.signals, name)
+        curves = []
+        for a, b in zip(places, places[1:]):
+            curve = np.interp([a + (b - a) * i / 100 for i in range(100)], range(len(plain.signals[name, axis][1])),
+                              plain.signals[name, axis][1])
+            curves.append((curve - curve.mean()) / curve.std())
+        if len(curves) < 2:
+            continue
+        near = [min((math.sqrt(np.mean((x - y) ** 2)), k) for k, y in enumerate(curves) if k != i) for i, x in enumerate(curves)]
+        want += [{"recording": name, "stride": i + 1, "axis": axis, "pos": places[i], "length": places[i + 1] - places[i],
+                  "nearest": k + 1, "distance": d, "odd": bool(d > 3 * median(x for x, _ in near))}
+                 for i, (d, k) in enumerate(near)]
+    assert len(want) > 100
+    assert_same_rows(spark_rows(movement.odd_strides(spark, folder)), want, ["recording", "stride"], rel=1e-7)
+
+
+def test_one_stride_unlike_the_others():
+    beat = np.sin(np.arange(100) * 2 * np.pi / 100)
+    walk = np.concatenate([beat, 2 * beat, np.abs(beat), beat])  # the third has another form
+    nearest, apart = nearest_strides(walk, np.array([0, 100, 200, 300, 399]))
+    assert nearest.tolist()[:2] == [1, 0] and apart[2] > 10 * apart[[0, 1, 3]].max()
+    assert len(nearest_strides(walk, np.array([0, 100]))[0]) == 0
+
+
 def test_cadence(spark, folder, plain):
     hz = {r["recording"]: r["measured_hz"] for r in spark_rows(checks.sampling_rate_check(spark, folder))}
     want = []
