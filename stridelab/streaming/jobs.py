@@ -380,10 +380,13 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, files_per_ba
              .where((F.abs("time") < F.lit(float("inf"))) & F.col("started_at").isNotNull())
              .withColumn("event_time", F.timestamp_micros(
                  F.unix_micros("started_at") + (F.col("time") * F.lit(1e6)).cast("long"))))
-    counts = (timed.withWatermark("event_time", watermark)
-              .dropDuplicates(["file_path", "line_no", "event_time"])
-              .groupBy(recording_name("file_path").alias("recording"), F.window("event_time", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("samples"))
+    # The lines of a minute are the bits of one number for every 64 of them, so
+    # that lines sent again change nothing and the state stays small.
+    lines = (timed.withWatermark("event_time", watermark)
+             .groupBy("file_path", F.window("event_time", "1 minute").alias("w"), F.shiftright("line_no", 6).alias("lines"))
+             .agg(F.expr("bit_count(bit_or(shiftleft(1L, cast(line_no & 63 as int))))").alias("samples")))
+    counts = (lines.groupBy(recording_name("file_path").alias("recording"), "w")
+              .agg(F.sum("samples").alias("samples"))
               .select("recording", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "samples"))
     out_path = f"{root}/windows"

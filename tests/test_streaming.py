@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stridelab.functions.sessions import merge_sessions
 from stridelab.plans import analyses, checks
+from stridelab.sources.storage import job_dir
 from stridelab.streaming import jobs as streams
 from stridelab.streaming.state import LineStore, PartitionedTable
 from tests.helpers import assert_same_rows, spark_rows
@@ -227,3 +228,22 @@ def test_minutes_of_recording_time(spark, split_dir):
     got = {(r["recording"], r["window_start"]): r["samples"]
            for r in spark_rows(streams.stream_event_time_windows(spark, f"{split_dir}/whole"))}
     assert want and got == want
+
+
+def test_open_minutes_keep_little_state(spark, scratch_dir):
+    """Lines sent twice count once, and open windows don't keep every line.
+    The recordings are made up for the test."""
+    def lines(path, seconds):
+        return spark.range(1, seconds * 100 + 1).select(
+            F.lit(path).alias("file_path"), F.explode(F.expr("array(1L, 2L)")).alias("chunk_id"),
+            F.col("id").alias("line_no"), ((F.col("id") - 1) / 100).alias("time"),
+            *[F.lit(0.5).alias(c) for c in ("ax", "ay", "az", "atotal")], F.lit("2026-01-05 12:00:00").cast("timestamp").alias("received_at"))
+
+    lines("a/first.csv", 90).union(lines("a/last.csv", 60)).write.parquet(f"{scratch_dir}/accel_samples.parquet")
+    (spark.createDataFrame([("a/first.csv", "2026-01-05 08:00:00"), ("a/last.csv", "2026-01-05 08:11:00")], "file_path string, at string")
+     .select("file_path", F.col("at").cast("timestamp").alias("started_at")).write.parquet(f"{scratch_dir}/recording_files.parquet"))
+    got = streams.stream_event_time_windows(spark, scratch_dir).collect()
+    assert [(r.recording, r.samples) for r in got] == [("first", 6000)]
+    place = f"{job_dir(spark, 'stream_event_time_windows', scratch_dir)}/checkpoint"
+    kept = [spark.read.format("statestore").option("operatorId", i).load(place).count() for i in (0, 1)]
+    assert 0 < sum(kept) < 500  # 9,000 lines
