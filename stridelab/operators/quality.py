@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelab.config import AXES, STANDARD_FIELDS
 from stridelab.functions.names import header_names, recording_name
-from stridelab.operators.cleaning import NUMBER_BLOCK
+from stridelab.operators.cleaning import NUMBER_BLOCK, line_set, line_words
 from stridelab.sources.storage import materialise
 
 
@@ -96,10 +96,11 @@ def scan_named(current: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFra
 def file_reconciliation(samples: DataFrame, files: DataFrame) -> DataFrame:
     """Listing against received lines: unlisted files, files without lines
     and line numbers never received."""
-    lines = samples.select("file_path", "line_no").distinct()
-    per_file = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("received"), F.max("line_no").alias("max_line"),
-        F.count(F.when(F.col("line_no") >= 1, 1)).alias("_positive"))
+    words = samples.groupBy("file_path", line_words().alias("word")).agg(
+        F.bit_count(line_set()).alias("lines"), F.bit_count(line_set("line_no >= 1")).alias("positive"),
+        F.max("line_no").alias("max_line"))
+    per_file = words.groupBy("file_path").agg(
+        F.sum("lines").alias("received"), F.max("max_line").alias("max_line"), F.sum("positive").alias("_positive"))
     per_file = per_file.withColumn("has_lines", F.lit(True))
     listed = files.select("file_path", (F.col("line_count") - 1).alias("declared"),
                           F.lit(True).alias("listed"))
@@ -133,14 +134,15 @@ def chunk_completeness(samples: DataFrame, chunks: DataFrame) -> DataFrame:
         "resend")
 
 
-def shared_stem_recordings(samples: DataFrame, files: DataFrame, current: DataFrame) -> DataFrame:
-    """Recordings made of two or more files that share a name."""
+def shared_stem_recordings(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """Recordings made of two or more files that share a name, with their
+    number of distinct lines."""
     paths = samples.select("file_path").union(files.select("file_path")).distinct()
     stems = (paths.withColumn("recording", recording_name("file_path"))
              .groupBy("recording").agg(F.array_sort(F.collect_list("file_path")).alias("file_paths"))
              .where(F.size("file_paths") >= 2))
-    lines = current.groupBy(recording_name("file_path").alias("recording")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    words = samples.groupBy("file_path", line_words().alias("word")).agg(F.bit_count(line_set()).alias("lines"))
+    lines = words.groupBy(recording_name("file_path").alias("recording")).agg(F.sum("lines").alias("lines"))
     return stems.join(lines, "recording", "left").select(
         "recording", "file_paths", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
 

@@ -55,7 +55,7 @@ def chunk_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_stem_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _study(spark, tables_dir)
-    return quality.shared_stem_recordings(st.samples, st.tables.files, st.current)
+    return quality.shared_stem_recordings(st.samples, st.tables.files)
 
 
 def sampling_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
