@@ -317,12 +317,15 @@ def axis_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide export: for each axis a row per position and a column per
     recording (sorted by name), shorter recordings padded with nulls.
 
-    A wide table needs its column names first: the recordings' names.
+    A wide table needs its column names first: the recordings' names.  The
+    values are dealt by position before they become rows, since every part of
+    a wide row is as wide as the whole.
     """
     st = _study(spark, tables_dir)
     filtered = st.filtered
     names = [r["recording"] for r in st.recordings.orderBy("recording").collect()]
-    return filtered.groupBy("axis", "pos").pivot("recording", names).agg(F.first("filtered"))
+    values = filtered.select("recording", "axis", "pos", "filtered").repartition("axis", "pos")
+    return values.groupBy("axis", "pos").pivot("recording", names).agg(F.first("filtered"))
 
 
 def permutation_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
