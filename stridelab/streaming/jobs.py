@@ -25,7 +25,7 @@ from stridelab.config import AXES, DEFAULT, GaitParams
 from stridelab.functions.names import recording_name
 from stridelab.functions.sessions import merge_sessions
 from stridelab.operators import cohorts, signals, significance
-from stridelab.operators.cleaning import quarantine_incomplete
+from stridelab.operators.cleaning import line_set, line_words, quarantine_incomplete
 from stridelab.plans.jobs import report_file
 from stridelab.sources.storage import job_dir, replace_table
 from stridelab.sources.tables import CHUNKS_SCHEMA, FILES_SCHEMA, SAMPLES_SCHEMA, Tables
@@ -91,7 +91,7 @@ def _sample_stream(spark: SparkSession, folder: str, name_glob: str, files_per_b
 
 def divert_incomplete(store: LineStore, quarantine: PartitionedTable, touched: DataFrame) -> None:
     """Bring the quarantine table up to date for the touched recordings."""
-    lines = store.current_lines(touched)
+    lines = store.gaps(touched)
     if lines is not None:
         rows = quarantine_incomplete(lines).withColumn("part", part_of("recording"))
         quarantine.merge_groups(rows, touched, ["recording"])
@@ -383,8 +383,8 @@ def stream_event_time_windows(spark: SparkSession, tables_dir: str, files_per_ba
     # The lines of a minute are the bits of one number for every 64 of them, so
     # that lines sent again change nothing and the state stays small.
     lines = (timed.withWatermark("event_time", watermark)
-             .groupBy("file_path", F.window("event_time", "1 minute").alias("w"), F.shiftright("line_no", 6).alias("lines"))
-             .agg(F.expr("bit_count(bit_or(shiftleft(1L, cast(line_no & 63 as int))))").alias("samples")))
+             .groupBy("file_path", F.window("event_time", "1 minute").alias("w"), line_words().alias("word"))
+             .agg(F.bit_count(line_set()).alias("samples")))
     counts = (lines.groupBy(recording_name("file_path").alias("recording"), "w")
               .agg(F.sum("samples").alias("samples"))
               .select("recording", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

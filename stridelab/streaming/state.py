@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab.functions.names import recording_name
-from stridelab.operators.cleaning import MEASURES, NUMBER_BLOCK, drop_incomplete, number_samples
+from stridelab.operators.cleaning import MEASURES, NUMBER_BLOCK, drop_incomplete, line_block, number_samples, place_lines
 from stridelab.sources.storage import materialise
 
 NUM_PARTS = 64
@@ -56,8 +56,10 @@ class PartitionedTable:
     """A table of parts (column ``part``) that changes as a whole.
 
     ``merge`` makes one row of all rows of a key, whatever their order and
-    however often it has been applied to some of them; without it, rows are
-    read as they were written.
+    however often it has been applied to some of them.  The rows of a batch
+    are merged before they are added, so it is left out where no part has
+    more than one folder; without ``merge``, rows are read as they were
+    written.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
@@ -109,12 +111,17 @@ class PartitionedTable:
             reader = reader if found is None else reader.schema(found.schema)
             rows = reader.parquet(*[f"{top}/part={p}" for p in own])
             found = rows if found is None else found.unionByName(rows)
-        return found if found is None or self.merge is None else self.merge(found)
+        several = any(len(names) > 1 for part, names in state["parts"].items() if wanted is None or part in wanted)
+        return self.merge(found) if several and self.merge else found
 
     def read(self, parts: list[int] | None = None) -> DataFrame | None:
         """The table, or some of its parts; None if there is nothing."""
         return self._rows(self._state()[1], parts)
 
+    def merged(self) -> bool:
+        """Whether the table can be read as it is written."""
+        return all(len(names) == 1 for names in self._state()[1]["parts"].values())
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows.  A numbered ``batch`` counts once, also if it is sent
         again after a stop."""
@@ -157,13 +164,22 @@ class PartitionedTable:
         self.replace_parts(new_rows, parts)
 
 
-LINE = ("chunk_id", "received_at", *MEASURES, "part")
+LINE = ("chunk_id", "received_at", *MEASURES)
+#: Lines are dealt by these, so that merging and numbering share a shuffle.
+DEAL = ("part", "_blk", "file_path")
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The last received version of every file line."""
-    kept = lines.groupBy("file_path", "line_no").agg(F.max(F.struct("received_at", "chunk_id", *MEASURES, "part")).alias("k"))
-    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in LINE])
+    kept = (lines.repartition("part", "_blk").groupBy(*DEAL, "line_no")
+            .agg(F.max(F.struct("received_at", "chunk_id", *MEASURES)).alias("k")))
+    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in LINE], "_blk", "part")
+
+
+def only_gaps(lines: DataFrame) -> DataFrame:
+    """The lines with 0 for every number: enough to tell which are missing,
+    and quickly moved."""
+    return lines.withColumns({c: F.when(F.isnan(c), F.col(c)).when(F.col(c).isNotNull(), F.lit(0.0)) for c in MEASURES})
 
 
 class LineStore:
@@ -184,17 +200,23 @@ class LineStore:
         rows = samples.withColumn("part", part_of(recording_name("file_path")))
         touched = materialise(rows.select(recording_name("file_path").alias("recording"), "part").distinct())
         if not touched.isEmpty():
-            rows = rows.select("file_path", "line_no", *LINE)
-            self.lines.append(rows.repartition("part", F.floor(F.col("line_no") / self.block)))
+            self.lines.append(latest_lines(rows.withColumn("_blk", line_block(self.block))))
         return touched
 
-    def current_lines(self, touched: DataFrame | None = None) -> DataFrame | None:
-        """Current lines of all or only the ``touched`` recordings."""
+    def _read(self, table: PartitionedTable, touched: DataFrame | None) -> DataFrame | None:
         if touched is None:
-            return self.lines.read()
-        lines = self.lines.read([r["part"] for r in touched.select("part").distinct().collect()])
+            return table.read()
+        lines = table.read([r["part"] for r in touched.select("part").distinct().collect()])
         names = touched.select(F.col("recording").alias("_touched"))
-        return lines and lines.join(names, recording_name("file_path") == F.col("_touched"), "left_semi")
+        return lines and lines.join(F.broadcast(names), recording_name("file_path") == F.col("_touched"), "left_semi")
+
+    def current_lines(self, touched: DataFrame | None = None) -> DataFrame | None:
+        """Current lines of all or only the ``touched`` recordings."""
+        return self._read(self.lines, touched)
+
+    def gaps(self, touched: DataFrame) -> DataFrame | None:
+        """Current lines of the ``touched`` recordings, see only_gaps."""
+        return self._read(PartitionedTable(self.spark, self.lines.path, lambda rows: latest_lines(only_gaps(rows))), touched)
 
     def samples(self, touched: DataFrame | None = None) -> DataFrame:
         """Numbered complete samples, as number_samples over these lines."""
@@ -203,4 +225,6 @@ class LineStore:
             return self.spark.createDataFrame(
                 [], "recording string, sample_no long, file_path string, line_no long, "
                     "time double, ax double, ay double, az double")
-        return number_samples(materialise(drop_incomplete(lines)))
+        if self.lines.merged():
+            return number_samples(drop_incomplete(lines))
+        return number_samples(materialise(place_lines(lines, DEAL)))
