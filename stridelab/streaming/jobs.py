@@ -149,10 +149,8 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int
 def touched_moments(store: LineStore, touched: DataFrame, cutoffs: DataFrame,
                     params: GaitParams = DEFAULT) -> DataFrame:
     """Per-signal moments of the touched recordings only."""
-    samples = store.samples(touched)
-    trimmed = signals.trim_samples(samples, params.lo, params.hi)
-    split = signals.split_axes(trimmed, params.lo, params.axes)
-    filtered = signals.lowpass_filter(split, cutoffs, params)
+    trimmed = store.samples(touched, keep=(params.lo, params.hi))
+    filtered = signals.lowpass_recordings(trimmed, cutoffs, params)
     moments = signals.signal_moments(signals.segment_variance(signals.segment_samples(filtered, params.segment_size)))
     return moments.withColumn("part", part_of(F.col("recording")))
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelab.functions.names import recording_name
-from stridelab.operators.cleaning import MEASURES, NUMBER_BLOCK, drop_incomplete, line_block, number_samples, place_lines
+from stridelab.operators.cleaning import (MEASURES, NUMBER_BLOCK, complete_condition, drop_incomplete, first_lines,
+                                          line_block, number_samples, place_lines)
 from stridelab.sources.storage import materialise
 
 NUM_PARTS = 64
@@ -118,9 +119,10 @@ class PartitionedTable:
         """The table, or some of its parts; None if there is nothing."""
         return self._rows(self._state()[1], parts)
 
-    def merged(self) -> bool:
-        """Whether the table can be read as it is written."""
-        return all(len(names) == 1 for names in self._state()[1]["parts"].values())
+    def merged(self, parts: list[int] | None = None) -> bool:
+        """Whether the table, or some of its parts, can be read as written."""
+        wanted = None if parts is None else {str(p) for p in parts}
+        return all(len(names) == 1 for part, names in self._state()[1]["parts"].items() if wanted is None or part in wanted)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows.  A numbered ``batch`` counts once, also if it is sent
@@ -164,22 +166,27 @@ class PartitionedTable:
         self.replace_parts(new_rows, parts)
 
 
-LINE = ("chunk_id", "received_at", *MEASURES)
 #: Lines are dealt by these, so that merging and numbering share a shuffle.
 DEAL = ("part", "_blk", "file_path")
 
 
+def measures(lines: DataFrame) -> list[str]:
+    return [c for c in MEASURES if c in lines.columns]
+
+
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """The last received version of every file line."""
+    """The last received version of every file line, with the measures that
+    ``lines`` has."""
+    line = ["received_at", "chunk_id", *measures(lines)]
     kept = (lines.repartition("part", "_blk").groupBy(*DEAL, "line_no")
-            .agg(F.max(F.struct("received_at", "chunk_id", *MEASURES)).alias("k")))
-    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in LINE], "_blk", "part")
+            .agg(F.max(F.struct(*line)).alias("k")))
+    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in line], "_blk", "part")
 
 
 def only_gaps(lines: DataFrame) -> DataFrame:
     """The lines with 0 for every number: enough to tell which are missing,
     and quickly moved."""
-    return lines.withColumns({c: F.when(F.isnan(c), F.col(c)).when(F.col(c).isNotNull(), F.lit(0.0)) for c in MEASURES})
+    return lines.withColumns({c: F.when(F.isnan(c), F.col(c)).when(F.col(c).isNotNull(), F.lit(0.0)) for c in measures(lines)})
 
 
 class LineStore:
@@ -203,28 +210,44 @@ class LineStore:
             self.lines.append(latest_lines(rows.withColumn("_blk", line_block(self.block))))
         return touched
 
-    def _read(self, table: PartitionedTable, touched: DataFrame | None) -> DataFrame | None:
-        if touched is None:
-            return table.read()
-        lines = table.read([r["part"] for r in touched.select("part").distinct().collect()])
-        names = touched.select(F.col("recording").alias("_touched"))
-        return lines and lines.join(F.broadcast(names), recording_name("file_path") == F.col("_touched"), "left_semi")
+    def _received(self, touched: DataFrame | None) -> tuple[DataFrame | None, Callable[[DataFrame], DataFrame] | None]:
+        """Lines of all or only the ``touched`` recordings as they are kept,
+        and what merges their versions (None if there is only one of each)."""
+        parts = None if touched is None else [r["part"] for r in touched.select("part").distinct().collect()]
+        lines = PartitionedTable(self.spark, self.lines.path).read(parts)
+        if lines is not None and touched is not None:
+            names = touched.select(F.col("recording").alias("_touched"))
+            lines = lines.join(F.broadcast(names), recording_name("file_path") == F.col("_touched"), "left_semi")
+        return lines, None if self.lines.merged(parts) else latest_lines
 
     def current_lines(self, touched: DataFrame | None = None) -> DataFrame | None:
         """Current lines of all or only the ``touched`` recordings."""
-        return self._read(self.lines, touched)
+        lines, merge = self._received(touched)
+        return merge(lines) if merge and lines else lines
 
     def gaps(self, touched: DataFrame) -> DataFrame | None:
         """Current lines of the ``touched`` recordings, see only_gaps."""
-        return self._read(PartitionedTable(self.spark, self.lines.path, lambda rows: latest_lines(only_gaps(rows))), touched)
+        lines, merge = self._received(touched)
+        return merge(only_gaps(lines)) if merge and lines else lines
 
-    def samples(self, touched: DataFrame | None = None) -> DataFrame:
-        """Numbered complete samples, as number_samples over these lines."""
-        lines = self.current_lines(touched)
+    def samples(self, touched: DataFrame | None = None,
+                keep: tuple[int | None, int | None] | None = None) -> DataFrame:
+        """Numbered complete samples, as number_samples over these lines.
+
+        With an upper bound in ``keep``, the rest of long recordings is left
+        out before versions are merged.  The lines of a block are counted by
+        their gaps, so that the lines themselves are moved only once.
+        """
+        lines, merge = self._received(touched)
         if lines is None:
             return self.spark.createDataFrame(
                 [], "recording string, sample_no long, file_path string, line_no long, "
                     "time double, ax double, ay double, az double")
-        if self.lines.merged():
-            return number_samples(drop_incomplete(lines))
-        return number_samples(materialise(place_lines(lines, DEAL)))
+        lines = lines.drop("atotal")  # never in samples
+        if keep and keep[1] is not None:
+            lines = first_lines(lines, keep[1] - 1)
+        if merge is None:
+            return number_samples(drop_incomplete(lines), keep)
+        counted = merge(only_gaps(lines)).where(complete_condition()).select(
+            recording_name("file_path").alias("recording"), "file_path", "_blk")
+        return number_samples(place_lines(merge(lines), DEAL), keep, counted)

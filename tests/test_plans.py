@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stridelab.config import DEFAULT
-from stridelab.operators import quality
+from stridelab.operators import cleaning, quality
 from stridelab.plans import analyses
 from stridelab.plans.study import GaitStudy
 from stridelab.sources.tables import Tables
+from stridelab.streaming.jobs import touched_moments
 from stridelab.streaming.state import LineStore
 
 
@@ -63,3 +65,39 @@ def test_lines_of_one_batch_are_read_as_they_are(spark, tables, scratch_dir):
     touched = store.apply(tables.samples)
     assert "hashpartitioning" not in plan(store.current_lines())
     assert "hashpartitioning" not in plan(store.gaps(touched))
+
+
+def test_only_the_start_of_long_recordings_is_moved(spark, tables, scratch_dir):
+    """Made-up recordings: one of two files with gaps, partly sent again."""
+    def lines(path, chunk, first, last):
+        value = F.when(F.col("id") % 10 > 0, F.lit(0.5))
+        return spark.range(first, last + 1).select(
+            F.lit(path).alias("file_path"), F.lit(chunk).cast("long").alias("chunk_id"), F.col("id").alias("line_no"),
+            *[value.alias(c) for c in cleaning.MEASURES], F.timestamp_seconds(F.lit(chunk)).alias("received_at"))
+
+    first = lines("a/long.csv", 1, 1, 3000).union(lines("b/long.csv", 2, 1, 50_000)).union(lines("short.csv", 3, 1, 900))
+    again = lines("b/long.csv", 4, 1001, 2000)
+    store = LineStore(spark, scratch_dir)
+    for part in (first, again):
+        touched = store.apply(part)
+    kept = cleaning.first_lines(first.union(again), 4000)
+    assert kept.where("file_path = 'short.csv'").count() == 900
+    assert 4000 < kept.where("file_path = 'b/long.csv' OR file_path = 'a/long.csv'").count() < 8000
+    want = [tuple(r) for r in cleaning.number_samples(cleaning.drop_incomplete(cleaning.dedupe_samples(first.union(again))), (400, 4001))
+            .where("recording = 'long'").orderBy("sample_no").collect()]
+    got = store.samples(touched, (400, 4001))
+    assert [tuple(r) for r in got.orderBy("sample_no").collect()] == want and len(want) == 3600
+
+
+def test_numbering_kept_lines_moves_them_once(spark, tables, scratch_dir):
+    store = LineStore(spark, scratch_dir)
+    store.apply(tables.samples.where("chunk_id % 2 = 0"))
+    store.apply(tables.samples.where("chunk_id % 2 = 1"))
+    steps = plan(store.samples())
+    assert steps.count("hashpartitioning") == 1 and "atotal" not in steps[:steps.index("hashpartitioning")]
+
+
+def test_axes_of_changed_recordings_are_filtered_together(spark, tables, scratch_dir):
+    store = LineStore(spark, scratch_dir)
+    steps = plan(touched_moments(store, store.apply(tables.samples), tables.cutoffs))
+    assert not re.search(r"hashpartitioning\(recording#\d+, axis#\d+, _chunk#", steps)
