@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridelab.config import DEFAULT
 from stridelab.operators import cleaning, quality
-from stridelab.plans import analyses
+from stridelab.plans import analyses, jobs
 from stridelab.plans.study import GaitStudy
 from stridelab.sources.tables import Tables
 from stridelab.streaming.jobs import touched_moments
@@ -101,3 +101,11 @@ def test_axes_of_changed_recordings_are_filtered_together(spark, tables, scratch
     store = LineStore(spark, scratch_dir)
     steps = plan(touched_moments(store, store.apply(tables.samples), tables.cutoffs))
     assert not re.search(r"hashpartitioning\(recording#\d+, axis#\d+, _chunk#", steps)
+
+
+def test_positional_report_merges_only_the_lines_before_the_trim(spark, data_dir, monkeypatch):
+    merge, seen = cleaning.dedupe_samples, []
+    monkeypatch.setattr(cleaning, "dedupe_samples", lambda lines, *args, **more: seen.append(lines) or merge(lines, *args, **more))
+    folder = str(data_dir / "sf0.01")
+    jobs.reference_binding_report(spark, folder, DEFAULT.with_(hi=1500))
+    assert 0 < seen[0].count() < Tables(spark, folder).samples.count()
