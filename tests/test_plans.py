@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,11 @@ def test_positional_report_merges_only_the_lines_before_the_trim(spark, data_dir
     folder = str(data_dir / "sf0.01")
     jobs.reference_binding_report(spark, folder, DEFAULT.with_(hi=1500))
     assert 0 < seen[0].count() < Tables(spark, folder).samples.count()
+
+
+def test_folder_study_keeps_only_the_lines_before_the_trim(spark, tables, scratch_dir):
+    """A made-up recording of 20,000 lines."""
+    Path(f"{scratch_dir}/files").mkdir()
+    Path(f"{scratch_dir}/files/long.csv").write_text("time,ax,ay,az,atotal\n" + "0.01,1,2,3,4\n" * 20_000)
+    study = jobs.folder_study(spark, f"{scratch_dir}/files", tables.base_dir, f"{scratch_dir}/out")
+    assert 6399 <= study.current.count() < 8000
