@@ -167,20 +167,28 @@ class PartitionedTable:
 
 
 #: Lines are dealt by these, so that merging and numbering share a shuffle.
-DEAL = ("part", "_blk", "file_path")
+DEAL = ("part", "_slice", "_blk", "file_path")
 
 
 def measures(lines: DataFrame) -> list[str]:
     return [c for c in MEASURES if c in lines.columns]
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
+def latest_lines(lines: DataFrame, dealt: bool = False) -> DataFrame:
     """The last received version of every file line, with the measures that
-    ``lines`` has."""
+    ``lines`` has.  With ``dealt`` the result keeps all columns of DEAL, by
+    which place_lines goes on without another shuffle.
+
+    The number of parts is fixed, so each is cut into slices, the more the
+    more shuffle partitions the session has: a task's lines then don't grow
+    with the table, and it still writes to few parts.
+    """
     line = ["received_at", "chunk_id", *measures(lines)]
-    kept = (lines.repartition("part", "_blk").groupBy(*DEAL, "line_no")
-            .agg(F.max(F.struct(*line)).alias("k")))
-    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in line], "_blk", "part")
+    slices = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
+    kept = (lines.withColumn("_slice", part_of("file_path", "_blk", parts=slices)).repartition("part", "_slice")
+            .groupBy(*DEAL, "line_no").agg(F.max(F.struct(*line)).alias("k")))
+    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in line], "_blk", "part",
+                       *["_slice"] * dealt)
 
 
 def only_gaps(lines: DataFrame) -> DataFrame:
@@ -250,4 +258,4 @@ class LineStore:
             return number_samples(drop_incomplete(lines), keep)
         counted = merge(only_gaps(lines)).where(complete_condition()).select(
             recording_name("file_path").alias("recording"), "file_path", "_blk")
-        return number_samples(place_lines(merge(lines), DEAL), keep, counted)
+        return number_samples(place_lines(latest_lines(lines, dealt=True), DEAL), keep, counted)

@@ -18,7 +18,7 @@ from stridelab.functions.sessions import merge_sessions
 from stridelab.plans import analyses, checks
 from stridelab.sources.storage import job_dir
 from stridelab.streaming import jobs as streams
-from stridelab.streaming.state import LineStore, PartitionedTable
+from stridelab.streaming.state import LineStore, PartitionedTable, latest_lines
 from tests.helpers import assert_same_rows, spark_rows
 
 QUARANTINE = ("recording", "file_path", "line_no", "missing", "all_empty")
@@ -113,6 +113,29 @@ def test_stream_live_segment_variance(spark, split_dir):
     assert_same_rows(spark_rows(got), spark_rows(want), ["recording", "axis", "segment"])
 
 
+def test_many_tasks_share_a_part(spark, scratch_dir):
+    """With many shuffle partitions, the files of one part are merged by several tasks."""
+    lines = spark.range(4000).selectExpr(
+        "concat('u/', id % 40, '/a.csv') as file_path", "1L as chunk_id", "id div 40 as line_no", "1D as time",
+        "1D as ax", "1D as ay", "1D as az", "1D as atotal", "timestamp'2026-01-01' as received_at")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = latest_lines(lines.union(lines).withColumns({"part": F.lit(3), "_blk": F.lit(0).cast("long")}))
+        tasks = [r["count"] for r in merged.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        store = LineStore(spark, scratch_dir)
+        store.apply(lines)
+        store.apply(lines)
+        numbers = store.samples().agg(F.count_distinct("sample_no"), F.max("sample_no")).first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 4000 and max(tasks) < 2000
+    assert tuple(numbers) == (4000, 4000)
+
+
 def test_upload_sessions_brute_force(spark, split_dir):
     got = spark_rows(streams.upload_sessions(spark, split_dir, 1))
     chunks = pd.read_parquet(f"{split_dir}/whole/upload_chunks.parquet")
