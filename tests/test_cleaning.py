@@ -64,3 +64,14 @@ def test_versions_and_conflicts_on_made_up_lines(spark):
     assert out[4]["conflicting"] and out[4]["ax"] == 7.0
     kept = {r["line_no"] for r in cleaning.drop_incomplete(cleaning.dedupe_samples(df)).collect()}
     assert kept == {1, 2, 4}
+
+
+def test_whole_files_in_one_task(spark):
+    """Dealt by file alone, the current lines of a file of several blocks stay together."""
+    lines = spark.range(600).selectExpr(
+        "concat('u/', id % 3, '.csv') as file_path", "1L as chunk_id", "id * 1000 as line_no", "1D as time",
+        "1D as ax", "1D as ay", "1D as az", "1D as atotal", "timestamp'2026-01-01' as received_at")
+    current = cleaning.dedupe_samples(lines.union(lines), deal=["file_path"])
+    places = current.withColumn("task", F.spark_partition_id()).groupBy("file_path").agg(
+        F.count_distinct("task").alias("tasks"), F.count("*").alias("lines"))
+    assert [tuple(r) for r in places.orderBy("file_path").collect()] == [(f"u/{i}.csv", 1, 200) for i in range(3)]
