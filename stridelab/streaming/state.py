@@ -13,12 +13,12 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelab.functions.names import recording_name
 from stridelab.operators.cleaning import (MEASURES, NUMBER_BLOCK, complete_condition, drop_incomplete, first_lines,
-                                          line_block, number_samples, place_lines)
+                                          line_block, number_samples)
 from stridelab.sources.storage import materialise
 
 NUM_PARTS = 64
@@ -174,10 +174,23 @@ def measures(lines: DataFrame) -> list[str]:
     return [c for c in MEASURES if c in lines.columns]
 
 
-def latest_lines(lines: DataFrame, dealt: bool = False) -> DataFrame:
+def deal(lines: DataFrame, *cols: str) -> DataFrame:
+    """Shuffle lines by ``cols``.
+
+    Spark writes the rows for few partitions straight to disk, but sorts those
+    for more in memory and spills what doesn't fit there: all lines, where a
+    task reads millions.
+    """
+    spark = lines.sparkSession
+    few = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    many = int(spark.conf.get("spark.sql.shuffle.partitions")) > few > 0
+    return lines.repartition(few, *cols) if many else lines.repartition(*cols)
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
     """The last received version of every file line, with the measures that
-    ``lines`` has.  With ``dealt`` the result keeps all columns of DEAL, by
-    which place_lines goes on without another shuffle.
+    ``lines`` has, and how far its number is above its place among the
+    complete lines of its file and block (``skipped``).
 
     The number of parts is fixed, so each is cut into slices, the more the
     more shuffle partitions the session has: a task's lines then don't grow
@@ -185,10 +198,12 @@ def latest_lines(lines: DataFrame, dealt: bool = False) -> DataFrame:
     """
     line = ["received_at", "chunk_id", *measures(lines)]
     slices = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
-    kept = (lines.withColumn("_slice", part_of("file_path", "_blk", parts=slices)).repartition("part", "_slice")
-            .groupBy(*DEAL, "line_no").agg(F.max(F.struct(*line)).alias("k")))
-    return kept.select("file_path", "line_no", *[F.col(f"k.{c}").alias(c) for c in line], "_blk", "part",
-                       *["_slice"] * dealt)
+    kept = (deal(lines.withColumn("_slice", part_of("file_path", "_blk", parts=slices)), "part", "_slice")
+            .groupBy(*DEAL, "line_no").agg(F.max(F.struct(*line)).alias("k"))
+            .select(*DEAL, "line_no", *[F.col(f"k.{c}").alias(c) for c in line]))
+    so_far = Window.partitionBy(*DEAL).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.count(F.when(complete_condition(), 1)).over(so_far)
+    return kept.select("file_path", "line_no", *line, (F.col("line_no") - place).alias("skipped"), "_blk", "part")
 
 
 def only_gaps(lines: DataFrame) -> DataFrame:
@@ -243,8 +258,8 @@ class LineStore:
         """Numbered complete samples, as number_samples over these lines.
 
         With an upper bound in ``keep``, the rest of long recordings is left
-        out before versions are merged.  The lines of a block are counted by
-        their gaps, so that the lines themselves are moved only once.
+        out before versions are merged.  Lines know their place in their
+        block, so they are moved only to merge versions.
         """
         lines, merge = self._received(touched)
         if lines is None:
@@ -254,8 +269,10 @@ class LineStore:
         lines = lines.drop("atotal")  # never in samples
         if keep and keep[1] is not None:
             lines = first_lines(lines, keep[1] - 1)
-        if merge is None:
-            return number_samples(drop_incomplete(lines), keep)
-        counted = merge(only_gaps(lines)).where(complete_condition()).select(
-            recording_name("file_path").alias("recording"), "file_path", "_blk")
-        return number_samples(place_lines(latest_lines(lines, dealt=True), DEAL), keep, counted)
+        counted = None
+        if merge:
+            counted = merge(only_gaps(lines)).where(complete_condition()).select(
+                recording_name("file_path").alias("recording"), "file_path", "_blk", F.lit(1).alias("_cnt"))
+            lines = merge(lines)
+        placed = drop_incomplete(lines, "_blk", (F.col("line_no") - F.col("skipped")).alias("_place"))
+        return number_samples(placed, keep, counted)

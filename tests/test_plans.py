@@ -14,7 +14,7 @@ from stridelab.plans import analyses, jobs
 from stridelab.plans.study import GaitStudy
 from stridelab.sources.tables import Tables
 from stridelab.streaming.jobs import touched_moments
-from stridelab.streaming.state import LineStore
+from stridelab.streaming.state import LineStore, latest_lines
 
 
 def plan(df) -> str:
@@ -98,6 +98,24 @@ def test_numbering_kept_lines_moves_them_once(spark, tables, scratch_dir):
     assert steps.count("hashpartitioning") == 1 and "atotal" not in steps[:steps.index("hashpartitioning")]
 
 
+def test_kept_lines_know_their_place(spark, tables, scratch_dir):
+    store = LineStore(spark, scratch_dir)
+    touched = store.apply(tables.samples)
+    assert "hashpartitioning" not in plan(store.samples(touched))
+
+
+def test_lines_are_dealt_to_few_tasks_without_sorting(spark, tables):
+    """With more, Spark sorts the lines in memory before it writes them."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = tables.samples.withColumns({"part": F.hash("file_path"), "_blk": cleaning.line_block()})
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "600")
+        steps = plan(latest_lines(lines))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", steps) == ["200"]
+
+
 def test_axes_of_changed_recordings_are_filtered_together(spark, tables, scratch_dir):
     store = LineStore(spark, scratch_dir)
     steps = plan(touched_moments(store, store.apply(tables.samples), tables.cutoffs))
