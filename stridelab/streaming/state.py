@@ -16,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelab.config import AXES
 from stridelab.functions.names import recording_name
-from stridelab.operators.cleaning import (MEASURES, NUMBER_BLOCK, complete_condition, drop_incomplete, first_lines,
-                                          line_block, number_samples)
+from stridelab.operators.cleaning import (MEASURES, NUMBER_BLOCK, complete_condition, current_words, drop_incomplete,
+                                          first_lines, line_block, number_samples)
 from stridelab.sources.storage import materialise
 
 NUM_PARTS = 64
@@ -206,10 +207,17 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return kept.select("file_path", "line_no", *line, (F.col("line_no") - place).alias("skipped"), "_blk", "part")
 
 
-def only_gaps(lines: DataFrame) -> DataFrame:
-    """The lines with 0 for every number: enough to tell which are missing,
-    and quickly moved."""
-    return lines.withColumns({c: F.when(F.isnan(c), F.col(c)).when(F.col(c).isNotNull(), F.lit(0.0)) for c in measures(lines)})
+def incomplete_lines(lines: DataFrame) -> DataFrame:
+    """The current lines that lack an axis, with null for what they lack and
+    0 for every other number; only these get a row of their own."""
+    lacks = lambda c: F.expr(f"getbit({c}, _bit) = 1")
+    either = F.col(AXES[0])
+    for a in AXES[1:]:
+        either = either.bitwiseOR(F.col(a))
+    found = (current_words(lines).withColumn("_any", either).where("_any != 0")
+             .withColumn("_bit", F.expr("explode(filter(sequence(0, 63), i -> getbit(_any, i) = 1))")))
+    number = lambda c: F.when(~lacks(c if c in AXES else "empty"), F.lit(0.0)).alias(c)
+    return found.select("file_path", (F.shiftleft("word", 6) + F.col("_bit")).alias("line_no"), *map(number, MEASURES))
 
 
 class LineStore:
@@ -249,9 +257,10 @@ class LineStore:
         return merge(lines) if merge and lines else lines
 
     def gaps(self, touched: DataFrame) -> DataFrame | None:
-        """Current lines of the ``touched`` recordings, see only_gaps."""
+        """At least the incomplete current lines of the ``touched`` recordings,
+        see incomplete_lines."""
         lines, merge = self._received(touched)
-        return merge(only_gaps(lines)) if merge and lines else lines
+        return incomplete_lines(lines) if merge and lines else lines
 
     def samples(self, touched: DataFrame | None = None,
                 keep: tuple[int | None, int | None] | None = None) -> DataFrame:
@@ -271,8 +280,11 @@ class LineStore:
             lines = first_lines(lines, keep[1] - 1)
         counted = None
         if merge:
-            counted = merge(only_gaps(lines)).where(complete_condition()).select(
-                recording_name("file_path").alias("recording"), "file_path", "_blk", F.lit(1).alias("_cnt"))
+            complete = F.col("live")
+            for a in AXES:
+                complete = complete.bitwiseAND(F.bitwise_not(a))
+            counted = current_words(lines).select(recording_name("file_path").alias("recording"), "file_path", "_blk",
+                                                  F.bit_count(complete).alias("_cnt")).where("_cnt > 0")
             lines = merge(lines)
         placed = drop_incomplete(lines, "_blk", (F.col("line_no") - F.col("skipped")).alias("_place"))
         return number_samples(placed, keep, counted)

@@ -116,6 +116,28 @@ def test_lines_are_dealt_to_few_tasks_without_sorting(spark, tables):
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", steps) == ["200"]
 
 
+def test_gaps_are_found_without_moving_every_line(spark, scratch_dir):
+    """Made-up lines, some sent again with other gaps."""
+    def lines(chunk, first, last, gap):
+        values = {c: F.when(F.col("line_no") % gap > i, F.lit(0.5)) for i, c in enumerate(("ax", "ay", "az"))}
+        rest = {c: F.when(F.col("line_no") % (2 * gap) > 0, F.lit(0.5)) for c in ("time", "atotal")}
+        return spark.range(first, last + 1).select(
+            F.lit("u/a.csv").alias("file_path"), F.lit(chunk).cast("long").alias("chunk_id"), F.col("id").alias("line_no"),
+            F.timestamp_seconds(F.lit(chunk)).alias("received_at")).withColumns(values | rest)
+
+    parts = [lines(2, 1, 500, 7), lines(3, 300, 70_000, 50), lines(1, 1, 400, 3)]  # the last one is late
+    store = LineStore(spark, scratch_dir)
+    for part in parts:
+        touched = store.apply(part)
+    steps = plan(store.gaps(touched))
+    assert "hashpartitioning" not in steps[steps.index("partial_bit_or"):]  # the steps before it
+    rows = lambda found: sorted(map(tuple, found.collect()))
+    current = cleaning.dedupe_samples(parts[0].union(parts[1]).union(parts[2]))
+    want = rows(cleaning.quarantine_incomplete(current))
+    assert rows(cleaning.quarantine_incomplete(store.gaps(touched))) == want and len(want) > 1000
+    assert rows(store.samples()) == rows(cleaning.number_samples(cleaning.drop_incomplete(current)))
+
+
 def test_axes_of_changed_recordings_are_filtered_together(spark, tables, scratch_dir):
     store = LineStore(spark, scratch_dir)
     steps = plan(touched_moments(store, store.apply(tables.samples), tables.cutoffs))
