@@ -180,7 +180,7 @@ def deal(lines: DataFrame, *cols: str) -> DataFrame:
 
     Spark writes the rows for few partitions straight to disk, but sorts those
     for more in memory and spills what doesn't fit there: all lines, where a
-    task reads millions.
+    task reads millions.  So there are never more than a few hundred tasks.
     """
     spark = lines.sparkSession
     few = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
@@ -194,8 +194,8 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     complete lines of its file and block (``skipped``).
 
     The number of parts is fixed, so each is cut into slices, the more the
-    more shuffle partitions the session has: a task's lines then don't grow
-    with the table, and it still writes to few parts.
+    more shuffle partitions the session has: lines are then spread over all
+    tasks, and each still writes to few parts.
     """
     line = ["received_at", "chunk_id", *measures(lines)]
     slices = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
